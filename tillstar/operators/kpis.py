@@ -125,7 +125,9 @@ def monthly_columns(m: DataFrame) -> DataFrame:
 
 def product_ranking(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per (stock_code, description) of joined members: units, revenues, sale invoices, dense rank."""
-    joined = facts.join(products.select("product_sk", "stock_code", "description"), "product_sk")
+    joined = facts.drop("stock_code", "description").join(
+        products.select("product_sk", "stock_code", "description"), "product_sk"
+    )
     m = sales_measures(joined, ["stock_code", "description"])
     ranked_keys = assign_sequence(
         m.select("units_cancelled", "units_sold", "stock_code")
@@ -208,7 +210,9 @@ def top_products(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFram
     Only the k best rows are taken (a distributed top-k); their dense rank is computed among
     themselves, which equals the global rank because every better row is among them.
     """
-    joined = facts.join(products.select("product_sk", "stock_code", "description"), "product_sk")
+    joined = facts.drop("stock_code", "description").join(
+        products.select("product_sk", "stock_code", "description"), "product_sk"
+    )
     m = sales_measures(joined, ["stock_code", "description"]).withColumn(
         "units_net", F.col("units_sold") - F.col("units_cancelled")
     )
@@ -303,7 +307,7 @@ def country_monthly_trend(facts: DataFrame, countries: DataFrame) -> DataFrame:
 
 def product_monthly_units(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units and net revenue per stock code and month (a key with several members counts per member)."""
-    joined = facts.join(products.select("product_sk", "stock_code"), "product_sk").withColumn("month_start", _month())
+    joined = facts.drop("stock_code").join(products.select("product_sk", "stock_code"), "product_sk").withColumn("month_start", _month())
     m = joined.groupBy("stock_code", "month_start").agg(
         F.coalesce(F.sum(F.when(_sale(), F.col("quantity").cast("bigint"))), F.lit(0)).cast("bigint").alias("units_gross"),
         F.coalesce(F.sum(F.when(_cancel(), F.abs(F.col("quantity").cast("bigint")))), F.lit(0)).cast("bigint").alias("units_cancelled"),
