@@ -16,6 +16,7 @@ from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.plans import load as loading
 from tillstar.plans import reports, scenarios
 from tillstar.session import configure, scratch_path
+from tillstar.sources import manifest, workbooks
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -434,3 +435,22 @@ def resume_after_failure(spark, folder):
         _read(spark, folder, "invoice_lines"),
         stop_after="fact",
     )
+
+
+# -- landing files ---------------------------------------------------------------------------
+
+
+def read_workbooks(spark, folder):
+    (files,) = _tables(spark, folder, "landing_files")
+    return workbooks.read_workbooks(files)
+
+
+def verify_manifest(spark, folder):
+    m, files = _tables(spark, folder, "file_manifest", "landing_files")
+    return manifest.verify_manifest(m, files)
+
+
+def load_from_workbooks(spark, folder):
+    """Parse every inbox workbook, then load the rows; unreadable files are reported, not loaded."""
+    wh = _warehouse(spark, folder, "workbooks")
+    return loading.load_workbooks(wh, f"{folder.rstrip('/')}/landing_files.parquet", raise_errors=False)

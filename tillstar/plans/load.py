@@ -14,6 +14,7 @@ log and the quarantine.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.operators.keys import assign_sequence, next_key
 from tillstar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STEPS = ["stage", "classify", "dimensions", "fact", "snapshot", "close"]
 
 # Constraints checked on the rows a load writes (pre-existing damage elsewhere is reported by the
@@ -223,3 +226,20 @@ def load_batch(
         if raise_errors:
             raise
         return row
+
+
+def load_workbooks(wh: Warehouse, inbox: str, clock=None, batch_id: str | None = None, raise_errors: bool = True) -> DataFrame:
+    """The whole load from spreadsheet files listed in the ``inbox`` table (path, content, ...).
+
+    Workbooks are parsed in parallel on the executors; files that are not readable workbooks add no
+    rows and are logged with their error. A missing inbox fails the run.
+    """
+    from tillstar.sources import workbooks
+
+    def source() -> DataFrame:
+        parsed = workbooks.parse_landing_files(wh.spark.read.parquet(inbox)).checkpoint(eager=True)
+        for err in workbooks.workbook_errors(parsed).collect():
+            log.warning("unreadable landing file %s: %s", err["path"], err["error"])
+        return parsed.where(F.col("error").isNull()).drop("error")
+
+    return load_batch(wh, source, source_path=inbox, batch_id=batch_id, clock=clock, raise_errors=raise_errors)
