@@ -145,11 +145,13 @@ MERGED_COLUMNS = [
 ]
 
 
-def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock) -> DataFrame:
+def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, withdraw: bool = False) -> DataFrame:
     """Merge keyed lines into the fact on the natural key; facts are never deleted.
 
     A match overwrites the merged columns and ``updated_at``; ``sale_sk`` and ``created_at`` stay.
-    Unmatched lines are inserted with unused keys above the current maximum.
+    Unmatched lines are inserted with unused keys above the current maximum. With ``withdraw`` (a run
+    that re-merges a growing input under one batch id) the facts that this same run inserted and that
+    are no longer among the lines are withdrawn; no other fact is ever removed.
     """
     ts = F.lit(clock).cast("timestamp")
     incoming = lines.select(
@@ -165,6 +167,9 @@ def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock) -> Dat
     new_side = incoming.select(*sales.FACT_KEY, *[F.col(c).alias(f"_n_{c}") for c in MERGED_COLUMNS], F.lit(True).alias("_hit"))
     merged_touched = touched.join(new_side, sales.FACT_KEY, "left")
     hit = F.col("_hit").isNotNull()
+    if withdraw:
+        own = (F.col("batch_id") == F.lit(batch_id)) & (F.col("created_at") == ts)
+        merged_touched = merged_touched.where(hit | ~own)
     updated = merged_touched.select(
         "sale_sk",
         *sales.FACT_KEY,

@@ -17,6 +17,7 @@ from tillstar.plans import load as loading
 from tillstar.plans import reports, scenarios
 from tillstar.session import configure, scratch_path
 from tillstar.sources import manifest, workbooks
+from tillstar.streaming import landing
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -454,3 +455,29 @@ def load_from_workbooks(spark, folder):
     """Parse every inbox workbook, then load the rows; unreadable files are reported, not loaded."""
     wh = _warehouse(spark, folder, "workbooks")
     return loading.load_workbooks(wh, f"{folder.rstrip('/')}/landing_files.parquet", raise_errors=False)
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+
+def _landing_glob(folder: str) -> str:
+    # A glob that matches exactly the landing table's file; a stream source needs a folder or glob.
+    return f"{folder.rstrip('/')}/invoice_lines.parq[u]et"
+
+
+def streaming_reject_counts(spark, folder):
+    configure(spark)
+    counts, _ = landing.run_landing_reports(spark, _landing_glob(folder), scratch_path(spark, "stream-counts"))
+    return counts
+
+
+def streaming_monthly_revenue(spark, folder):
+    configure(spark)
+    _, monthly = landing.run_landing_reports(spark, _landing_glob(folder), scratch_path(spark, "stream-monthly"))
+    return monthly
+
+
+def stream_load_landing(spark, folder):
+    wh = _warehouse(spark, folder, "stream-load")
+    run = landing.stream_load(wh, _landing_glob(folder))
+    return landing.outcome_counts(wh, run.first()["batch_id"])

@@ -171,61 +171,84 @@ def load_batch(
     inside the run and fails it. ``stop_after`` names a step of :data:`STEPS` after which the run is
     stopped with an error, as a crash there would. Returns the run's final log row.
     """
-    spark = wh.spark
     clock = clock or now()
     run = open_run(wh, source_path, clock, batch_id)
     batch_id = run.first()["batch_id"]
+    try:
+        raw = source() if callable(source) else source
+        publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names)
+        return close_run(wh, batch_id, max(now(), clock), facts=wh.table("sales_fact", batch_id))
+    except Exception as exc:  # any failure is logged on the run, then raised again
+        row = fail_run(wh, batch_id, f"{type(exc).__name__}: {exc}"[:4000], now())
+        if raise_errors:
+            raise
+        return row
+
+
+def publish_steps(
+    wh: Warehouse,
+    raw: DataFrame,
+    batch_id: str,
+    clock,
+    stop_after: str | None = None,
+    month_names=sales.MONTH_NAMES,
+    weekday_names=sales.WEEKDAY_NAMES,
+    withdraw: bool = False,
+) -> None:
+    """Every write of one run except the run-log rows, for an open run ``batch_id``.
+
+    Re-running the steps for the same batch over a larger input (a stream that keeps landing rows)
+    replaces the batch's staging, valid lines and quarantine; with ``withdraw`` the facts this run
+    inserted earlier and that are no longer valid lines are withdrawn.
+    """
+    spark = wh.spark
 
     def step_done(name: str) -> None:
         if stop_after == name:
             raise StopRequested(f"load stopped after step {name}")
 
-    try:
-        raw = source() if callable(source) else source
-        staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, clock))
-        source_rows = staged.count()
-        record_source_count(wh, batch_id, source_rows, source_rows)
-        step_done("stage")
-
-        classified = quality.classify_staged(staged).checkpoint(eager=True)
-        valid = wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
-        rejects = quality.quarantine_rows(classified, batch_id, clock)
-        history = wh.quarantine().where(F.col("batch_id") != batch_id)
-        rejects = assign_sequence(
-            rejects.drop("reject_id"), ["source_file", "row_seq", "reason"], "reject_id", start=next_key(history, "reject_id")
-        )
-        wh.write_batch("reject_history", batch_id, rejects.select(*sales.QUARANTINE_SCHEMA.fieldNames()))
-        _require_members(valid)
-        step_done("classify")
+    staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, clock))
+    source_rows = staged.count()
+    record_source_count(wh, batch_id, source_rows, source_rows)
+    step_done("stage")
+
+    classified = quality.classify_staged(staged).checkpoint(eager=True)
+    valid = wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
+    rejects = quality.quarantine_rows(classified, batch_id, clock)
+    history = wh.quarantine().where(F.col("batch_id") != batch_id)
+    rejects = assign_sequence(
+        rejects.drop("reject_id"), ["source_file", "row_seq", "reason"], "reject_id", start=next_key(history, "reject_id")
+    )
+    wh.write_batch("reject_history", batch_id, rejects.select(*sales.QUARANTINE_SCHEMA.fieldNames()))
+    _require_members(valid)
+    step_done("classify")
+
+    base = wh.published_batch("sales_fact")
+    products = wh.write_version("product_dim", batch_id, star.upsert_products(wh.table("product_dim"), valid, clock))
+    countries = wh.write_version("country_dim", batch_id, star.insert_countries(wh.table("country_dim"), valid, clock))
+    dates = wh.write_version(
+        "date_dim", batch_id, star.upsert_dates(wh.table("date_dim"), valid, clock, month_names, weekday_names)
+    )
+    step_done("dimensions")
 
-        products = wh.write_version(
-            "product_dim", batch_id, star.upsert_products(wh.table("product_dim"), valid, clock)
-        )
-        countries = wh.write_version(
-            "country_dim", batch_id, star.insert_countries(wh.table("country_dim"), valid, clock)
-        )
-        dates = wh.write_version(
-            "date_dim", batch_id, star.upsert_dates(wh.table("date_dim"), valid, clock, month_names, weekday_names)
-        )
-        step_done("dimensions")
+    keyed = star.resolve_keys(valid, products, countries, dates)
+    current = wh.table("sales_fact", batch_id) if withdraw and _has_version(wh, "sales_fact", batch_id) else wh.table("sales_fact", base)
+    merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
+    facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True))
+    _check_batch(facts, products, countries, dates, batch_id)
+    step_done("fact")
 
-        keyed = star.resolve_keys(valid, products, countries, dates)
-        facts = wh.write_version("sales_fact", batch_id, star.merge_facts(wh.table("sales_fact"), keyed, batch_id, clock))
-        _check_batch(facts, products, countries, dates, batch_id)
-        step_done("fact")
+    previous = wh.table("kpi_snapshot")
+    previous = previous if previous is not None else _empty_kpis(spark)
+    snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
+    wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
+    step_done("snapshot")
 
-        previous = wh.table("kpi_snapshot")
-        previous = previous if previous is not None else _empty_kpis(spark)
-        snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
-        wh.write_version("kpi_snapshot", batch_id, snapshot)
-        step_done("snapshot")
 
-        return close_run(wh, batch_id, max(now(), clock), facts=facts)
-    except Exception as exc:  # any failure is logged on the run, then raised again
-        row = fail_run(wh, batch_id, f"{type(exc).__name__}: {exc}"[:4000], now())
-        if raise_errors:
-            raise
-        return row
+def _has_version(wh: Warehouse, name: str, batch_id: str) -> bool:
+    from tillstar.sources.warehouse import path_exists
+
+    return path_exists(wh.spark, f"{wh.root}/{name}/version={batch_id}/_SUCCESS")
 
 
 def load_workbooks(wh: Warehouse, inbox: str, clock=None, batch_id: str | None = None, raise_errors: bool = True) -> DataFrame:

@@ -7,8 +7,10 @@ has none, as in local runs and tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +32,37 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (Arrow-batched operators run there).
+
+    The package's modules are zipped once per Spark application and added with ``addPyFile``, which
+    distributes them to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    fd, archive = tempfile.mkstemp(prefix="tillstar-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tillstar") -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
