@@ -16,7 +16,8 @@ from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.plans import load as loading
 from tillstar.plans import reports, scenarios
 from tillstar.session import configure, scratch_path
-from tillstar.sources import manifest, workbooks
+from tillstar.plans import views
+from tillstar.sources import jdbc, manifest, workbooks
 from tillstar.streaming import landing
 from tillstar.sources.warehouse import Warehouse
 
@@ -481,3 +482,34 @@ def stream_load_landing(spark, folder):
     wh = _warehouse(spark, folder, "stream-load")
     run = landing.stream_load(wh, _landing_glob(folder))
     return landing.outcome_counts(wh, run.first()["batch_id"])
+
+
+# -- ad-hoc SQL and external databases -------------------------------------------------------
+
+
+def register_views(spark, folder):
+    tables = dict(zip(views.TABLES, _tables(spark, folder, *views.TABLES)))
+    return views.view_catalog(spark, views.register_views(spark, tables))
+
+
+def export_to_database(spark, folder):
+    """Round trip of the warehouse tables through the configured database.
+
+    Without a configured URL an embedded Derby database under the checkpoint folder is used; it runs
+    inside the Spark process and needs no server.
+    """
+    f, p, c, d = _tables(spark, folder, "sales_fact", "product_dim", "country_dim", "date_dim")
+    url = None
+    if spark.conf.get(jdbc.CONF_PREFIX + "url", None) is None:
+        url = f"jdbc:derby:{scratch_path(spark, 'derby').replace('file:', '')};create=true"
+    options = jdbc.connection_options(spark, url)
+    return jdbc.round_trip(
+        {
+            "sales_fact": (f, "sale_sk"),
+            "product_dim": (p, "product_sk"),
+            "country_dim": (c, "country_sk"),
+            "date_dim": (d, "date_sk"),
+        },
+        options,
+        prefix="WH_",
+    )
