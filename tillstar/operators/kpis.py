@@ -432,3 +432,84 @@ def rejects_all_time(quarantine: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .orderBy(F.desc("row_count"), F.asc("reason"))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), used by the tests as independent statements of the measures.
+# Ratios are rounded half up in scaled integers, because DuckDB divides decimals in floating point.
+
+
+def _monthly_sql(source: str) -> str:
+    return f"""
+WITH m AS (
+  SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month_start,
+    COALESCE(SUM(line_total) FILTER (WHERE NOT is_cancellation), 0) AS gross,
+    COALESCE(SUM(abs(line_total)) FILTER (WHERE is_cancellation), 0) AS cancelled,
+    COALESCE(SUM(quantity) FILTER (WHERE NOT is_cancellation), 0) AS units,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS sale_inv,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE is_cancellation) AS canc_inv,
+    COUNT(DISTINCT invoice_no) AS all_inv
+  FROM ({source}) t GROUP BY 1
+)
+SELECT month_start, strftime(month_start, '%Y-%m') AS year_month,
+  CAST(gross AS DECIMAL(20,4)) AS gross_revenue,
+  CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value,
+  CAST(gross - cancelled AS DECIMAL(20,4)) AS net_revenue,
+  CAST(units AS BIGINT) AS units_sold,
+  CAST(sale_inv AS BIGINT) AS sale_invoices,
+  CAST(canc_inv AS BIGINT) AS cancelled_invoices,
+  CAST(CASE WHEN all_inv = 0 THEN 0
+       ELSE CAST((2 * canc_inv * 1000000 + all_inv) // (2 * all_inv) AS DECIMAL(18,0)) * 0.0001 END AS DECIMAL(9,4))
+    AS cancellation_rate_pct
+FROM m
+"""
+
+
+MONTHLY_TREND_SQL = _monthly_sql("SELECT * FROM sales_fact")
+
+def dirty_lines_monthly_revenue_sql(classified_sql: str) -> str:
+    """Monthly revenue over the valid rows of a classification query."""
+    return _monthly_sql(f"SELECT * FROM ({classified_sql}) c WHERE reason IS NULL")
+
+OVERALL_KPIS_SQL = """
+WITH a AS (
+  SELECT
+    COALESCE(SUM(line_total) FILTER (WHERE NOT is_cancellation), 0) AS gross,
+    COALESCE(SUM(abs(line_total)) FILTER (WHERE is_cancellation), 0) AS cancelled,
+    COALESCE(SUM(quantity) FILTER (WHERE NOT is_cancellation), 0) AS units,
+    COALESCE(SUM(abs(quantity)) FILTER (WHERE is_cancellation), 0) AS units_c,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS sale_inv,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE is_cancellation) AS canc_inv,
+    COUNT(DISTINCT invoice_no) AS all_inv,
+    COUNT(*) FILTER (WHERE is_cancellation) AS canc_lines,
+    COUNT(*) FILTER (WHERE customer_id IS NULL) AS null_cust,
+    COUNT(*) AS lines,
+    MIN(invoice_date) AS first_at, MAX(invoice_date) AS last_at
+  FROM sales_fact
+), n AS (SELECT *, CAST((gross - cancelled) * 10000 AS HUGEINT) AS net_units FROM a)
+SELECT CAST(gross AS DECIMAL(20,4)) AS gross_revenue,
+  CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value,
+  CAST(gross - cancelled AS DECIMAL(20,4)) AS net_revenue,
+  CAST(units AS BIGINT) AS units_sold,
+  CAST(units_c AS BIGINT) AS units_cancelled,
+  CAST(units - units_c AS BIGINT) AS units_net,
+  CAST(CASE WHEN sale_inv = 0 THEN 0
+       WHEN net_units >= 0 THEN CAST((2 * net_units + sale_inv) // (2 * sale_inv) AS DECIMAL(38,0)) * 0.0001
+       ELSE -CAST((-2 * net_units + sale_inv) // (2 * sale_inv) AS DECIMAL(38,0)) * 0.0001 END AS DECIMAL(20,4)) AS avg_ticket,
+  CAST(CASE WHEN all_inv = 0 THEN 0
+       ELSE CAST((2 * canc_inv * 1000000 + all_inv) // (2 * all_inv) AS DECIMAL(18,0)) * 0.0001 END AS DECIMAL(9,4))
+    AS cancellation_rate_pct,
+  CAST(sale_inv AS BIGINT) AS sale_invoices, CAST(canc_inv AS BIGINT) AS cancelled_invoices,
+  CAST(all_inv AS BIGINT) AS total_invoices, CAST(canc_lines AS BIGINT) AS cancellation_lines,
+  CAST(null_cust AS BIGINT) AS null_customer_lines, CAST(lines AS BIGINT) AS fact_lines,
+  first_at AS first_invoice_at, last_at AS last_invoice_at
+FROM n
+"""
+
+REJECTS_BY_REASON_SQL = """
+SELECT batch_id, reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM reject_history GROUP BY batch_id, reason
+"""
+
+REJECTS_ALL_TIME_SQL = """
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM reject_history GROUP BY reason
+"""

@@ -339,3 +339,60 @@ def top_duplicate_groups(staged: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("copies"), F.asc("kept_source_file"), F.asc("kept_row_seq"))
         .limit(k)
     )
+
+
+# Reference SQL (DuckDB dialect) for the classification of the ``invoice_lines`` table, used by the
+# tests as an independent statement of the rules: trim, strict shape checks before casts, dedup by
+# window over the eight fields, then the two business rules.
+CLASSIFIED_LINES_SQL = r"""
+WITH cleaned AS (
+  SELECT source_file, row_seq,
+    NULLIF(trim(invoice_no,   chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS invoice_no,
+    NULLIF(trim(stock_code,   chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS stock_code,
+    NULLIF(trim(description,  chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS description,
+    NULLIF(trim(quantity,     chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS quantity,
+    NULLIF(trim(invoice_date, chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS invoice_date,
+    NULLIF(trim(unit_price,   chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS unit_price,
+    NULLIF(trim(customer_id,  chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS customer_id,
+    NULLIF(trim(country,      chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS country
+  FROM invoice_lines
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS qty,
+    CASE WHEN regexp_full_match(unit_price, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(unit_price AS DECIMAL(18,4)) END AS price,
+    CASE WHEN regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+         THEN TRY_CAST(invoice_date AS TIMESTAMP) END AS ts,
+    CASE WHEN regexp_full_match(customer_id, '[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS cust,
+    COALESCE(upper(left(invoice_no, 1)) = 'C', false) AS is_cancel
+  FROM cleaned
+), flagged AS (
+  SELECT *,
+    (quantity IS NOT NULL AND qty IS NULL) OR (unit_price IS NOT NULL AND price IS NULL)
+    OR (invoice_date IS NOT NULL AND ts IS NULL) OR (customer_id IS NOT NULL AND cust IS NULL) AS type_error
+  FROM parsed
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY type_error, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+      ORDER BY source_file, row_seq) AS rn
+  FROM flagged
+), reasoned AS (
+  SELECT *, CASE
+      WHEN type_error THEN 'TYPE_ERROR'
+      WHEN rn > 1 THEN 'DUPLICATE'
+      WHEN qty IS NULL OR (NOT is_cancel AND qty <= 0) THEN 'BAD_QUANTITY'
+      WHEN price IS NULL OR price <= 0 THEN 'BAD_PRICE'
+    END AS reason
+  FROM ranked
+)
+SELECT source_file, row_seq, invoice_no, stock_code,
+  CASE WHEN reason IS NULL THEN COALESCE(description, 'NO_DESCRIPTION') ELSE description END AS description,
+  CASE WHEN reason IS NULL THEN qty END AS quantity,
+  CASE WHEN reason IS NULL THEN ts END AS invoice_date,
+  CASE WHEN reason IS NULL THEN price END AS unit_price,
+  CASE WHEN reason IS NULL THEN cust END AS customer_id,
+  CASE WHEN reason IS NULL THEN COALESCE(country, 'UNKNOWN') ELSE country END AS country,
+  CASE WHEN reason IS NULL THEN is_cancel END AS is_cancellation,
+  CASE WHEN reason IS NULL THEN CAST(price * qty AS DECIMAL(20,4)) END AS line_total,
+  reason
+FROM reasoned
+"""
