@@ -144,16 +144,6 @@ def _check_batch(facts: DataFrame, products, countries, dates, batch_id: str) ->
         raise LoadError("constraint violations: " + ", ".join(f"{r['constraint_name']}={r['violations']}" for r in bad))
 
 
-def _empty_kpis(spark):
-    return spark.createDataFrame(
-        [],
-        "batch_id string, computed_at timestamp, gross_revenue decimal(20,4), cancelled_value decimal(20,4), "
-        "net_revenue decimal(20,4), units_sold bigint, units_cancelled bigint, sale_invoices bigint, "
-        "cancelled_invoices bigint, avg_ticket decimal(20,4), cancellation_rate_pct decimal(9,4), fact_lines bigint, "
-        "null_customer_lines bigint",
-    )
-
-
 def load_batch(
     wh: Warehouse,
     source: DataFrame | Callable[[], DataFrame],
@@ -201,8 +191,6 @@ def publish_steps(
     replaces the batch's staging, valid lines and quarantine; with ``withdraw`` the facts this run
     inserted earlier and that are no longer valid lines are withdrawn.
     """
-    spark = wh.spark
-
     def step_done(name: str) -> None:
         if stop_after == name:
             raise StopRequested(f"load stopped after step {name}")
@@ -239,7 +227,6 @@ def publish_steps(
     step_done("fact")
 
     previous = wh.table("kpi_snapshot")
-    previous = previous if previous is not None else _empty_kpis(spark)
     snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
     wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
     step_done("snapshot")

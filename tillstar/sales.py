@@ -115,3 +115,25 @@ KPI_COLUMNS = [
     "units_cancelled", "sale_invoices", "cancelled_invoices", "avg_ticket", "cancellation_rate_pct",
     "fact_lines", "null_customer_lines",
 ]
+
+# Empty-table schemas of the versioned warehouse tables (a warehouse without earlier loads).
+TABLE_DDL = {
+    "sales_fact": (
+        "sale_sk bigint, invoice_no string, stock_code string, source_file string, row_seq bigint, "
+        "product_sk bigint, country_sk bigint, date_sk bigint, customer_id bigint, quantity int, "
+        "unit_price decimal(18,4), line_total decimal(20,4), is_cancellation boolean, "
+        "invoice_date timestamp_ntz, batch_id string, created_at timestamp, updated_at timestamp"
+    ),
+    "product_dim": "product_sk bigint, stock_code string, description string, created_at timestamp, updated_at timestamp",
+    "country_dim": "country_sk bigint, country string, created_at timestamp, updated_at timestamp",
+    "date_dim": (
+        "date_sk bigint, day_date date, day smallint, month smallint, month_name string, quarter smallint, "
+        "year smallint, weekday_name string, created_at timestamp, updated_at timestamp"
+    ),
+    "kpi_snapshot": (
+        "batch_id string, computed_at timestamp, gross_revenue decimal(20,4), cancelled_value decimal(20,4), "
+        "net_revenue decimal(20,4), units_sold bigint, units_cancelled bigint, sale_invoices bigint, "
+        "cancelled_invoices bigint, avg_ticket decimal(20,4), cancellation_rate_pct decimal(9,4), "
+        "fact_lines bigint, null_customer_lines bigint"
+    ),
+}

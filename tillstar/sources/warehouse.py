@@ -149,7 +149,10 @@ class Warehouse:
         version = batch_id or self.published_batch(name)
         if version is not None:
             return self.spark.read.parquet(f"{self.root}/{name}/version={version}")
-        return self._seed_table(name)
+        seed = self._seed_table(name)
+        if seed is None and name in sales.TABLE_DDL:
+            return self.spark.createDataFrame([], sales.TABLE_DDL[name])
+        return seed
 
     # -- writing -----------------------------------------------------------------------------
 
