@@ -149,6 +149,6 @@ def test_stage_fingerprint_is_null_aware(spark):
 
 def test_waterfall_laws(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/odd/invoice_lines.parquet")
-    w = {r["step"]: r["row_count"] for r in quality.quality_waterfall(quality.classify_staged(quality.stage_lines(raw, "", None))).collect()}
+    w = {r["step"]: r["row_count"] for r in quality.quality_waterfall(quality.classify_staged(quality.stage_lines(raw, "", None, row_ids=True))).collect()}
     assert w["type_error"] + w["duplicate"] + w["bad_quantity"] + w["bad_price"] == w["rejected"]
     assert w["rejected"] + w["valid"] == w["source_rows"] == raw.count()

@@ -19,6 +19,10 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
+# Inputs with at most this many rows (checked with a bounded count) are numbered in one task.
+SMALL_INPUT_ROWS = 200_000
+
+
 def assign_sequence(
     df: DataFrame,
     order: list[Column | str],
@@ -28,9 +32,13 @@ def assign_sequence(
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order`` (ties in any fixed order).
 
-    ``start`` may be a literal or a one-row aggregate column expression already joined into ``df``
-    as a column name; use :func:`offset_from` to pass the maximum of an existing key.
+    A bounded count (``limit(SMALL_INPUT_ROWS + 1)``) proves whether the input is small; a small
+    input is numbered with one window in a single task, anything larger with the distributed scheme.
     """
+    start_col = F.lit(start) if isinstance(start, int) else start
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (start_col - 1 + F.row_number().over(w)).cast("bigint"))
     checkpoint_root(df.sparkSession)
     n = partitions or _partitions(df)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
@@ -45,7 +53,6 @@ def assign_sequence(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
-    start_col = F.lit(start) if isinstance(start, int) else start
     return (
         indexed.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (start_col + F.col("_off") + F.col("_pos")).cast("bigint"))

@@ -23,7 +23,7 @@ by that position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import sales
@@ -46,20 +46,44 @@ TYPED_FIELDS = {
 TYPED_NAMES = {"quantity": "qty", "unit_price": "price", "invoice_date": "ts", "customer_id": "cust"}
 
 
-def clean_lines(raw: DataFrame, fields: list[str] = sales.RAW_FIELDS) -> DataFrame:
+def spread_input(raw: DataFrame, keys: list[str] = sales.POSITION) -> DataFrame:
+    """Spread an input with fewer splits than the session's cores over all of them.
+
+    A landing batch that arrives as one large file with one row group is read by a single task, and
+    every row-local step (cleaning, parsing, fingerprints) would run there. Hashing on the row position
+    spreads it; inputs that already have enough splits, as on a cluster, are left alone, so no shuffle
+    is added at scale.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores, *keys)
+
+
+def clean_lines(raw: DataFrame, fields: list[str] = sales.RAW_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keep the position and the raw fields, each cleaned."""
-    return raw.select(*sales.POSITION, *[clean_text(F.col(c)).alias(c) for c in fields])
+    return raw.select(*sales.POSITION, *[clean_text(F.col(c)).alias(c) for c in fields], *extra)
+
 
+def stage_lines(raw: DataFrame, batch_id: str, loaded_at, row_ids: bool = False) -> DataFrame:
+    """Staging rows: cleaned text, fingerprint, batch id and load time; one row per input row.
 
-def stage_lines(raw: DataFrame, batch_id: str, loaded_at) -> DataFrame:
-    """Staging rows: cleaned text, fingerprint, batch id and load time; one row per input row."""
-    cleaned = clean_lines(raw)
+    With ``row_ids`` an internal ``_rowid`` is taken from the input before anything moves rows
+    between partitions, so it is the same on every recomputation of a file scan; classification uses
+    it only to keep exactly one of several identical re-reads of the same sheet row.
+    """
+    if row_ids:
+        raw = raw.withColumn("_rowid", F.monotonically_increasing_id())
+    cleaned = clean_lines(spread_input(raw), extra=("_rowid",) if row_ids else ())
     return cleaned.select(
         F.lit(batch_id).cast("string").alias("batch_id"),
         *sales.POSITION,
         *sales.RAW_FIELDS,
         row_fingerprint(sales.RAW_FIELDS).alias("row_hash"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        *(["_rowid"] if row_ids else []),
     )
 
 
@@ -97,15 +121,23 @@ def rule_detail(qty: Column, price: Column, is_cancel: Column) -> Column:
 
 
 def _position() -> Column:
-    return F.struct(F.col("source_file"), F.col("row_seq"))
+    return F.struct(F.col("source_file"), F.col("row_seq"), F.col("_rowid"))
 
 
 def classify_staged(staged: DataFrame) -> DataFrame:
     """Give every staged row its reason (NULL when valid), detail and typed values.
 
-    Input: staging rows (cleaned text and ``row_hash``). Output: one row per input row with the
-    staging columns plus ``qty, price, ts, cust, is_cancel, reason, detail, line_total``.
+    Input: staging rows (cleaned text and ``row_hash``), read from files or carrying ``_rowid`` from
+    :func:`stage_lines`. Output: one row per input row with the staging columns plus
+    ``qty, price, ts, cust, is_cancel, reason, detail, line_total``.
+
+    Plan: one partial/final aggregate over the fingerprints of the rows without type errors keeps the
+    groups with more than one row and their least (source_file, row_seq, row id); the rows are matched
+    to those groups with a left join that adaptive execution broadcasts when the repeated groups are
+    small. No window and no sort of all rows.
     """
+    if "_rowid" not in staged.columns:
+        staged = staged.withColumn("_rowid", F.monotonically_increasing_id())
     parsed = with_parsed(staged)
     repeated = (
         parsed.where(~F.col("type_error"))
@@ -115,18 +147,9 @@ def classify_staged(staged: DataFrame) -> DataFrame:
     )
     joined = parsed.join(repeated, "row_hash", "left")
     in_group = ~F.col("type_error") & F.col("_kept").isNotNull()
-    at_kept = in_group & (_position() == F.col("_kept"))
-
-    # Exact re-reads of the kept position (same file and row): keep one of the identical copies.
-    rereads = joined.where(at_kept).withColumn(
-        "_copy",
-        F.row_number().over(Window.partitionBy("source_file", "row_seq").orderBy("row_hash")),
-    )
-    others = joined.where(~at_kept).withColumn("_copy", F.when(in_group, F.lit(2)).otherwise(F.lit(1)))
-    marked = others.unionByName(rereads)
+    duplicate = in_group & (_position() != F.col("_kept"))
 
     qty, price, cancel = F.col("qty"), F.col("price"), F.col("is_cancel")
-    duplicate = in_group & ~((_position() == F.col("_kept")) & (F.col("_copy") == 1))
     reason = (
         F.when(F.col("type_error"), F.lit(sales.TYPE_ERROR))
         .when(duplicate, F.lit(sales.DUPLICATE))
@@ -140,11 +163,11 @@ def classify_staged(staged: DataFrame) -> DataFrame:
         .when(duplicate, dup_detail)
         .otherwise(rule_detail(qty, price, cancel))
     )
-    out = marked.withColumns({"reason": reason, "detail": detail})
+    out = joined.withColumns({"reason": reason, "detail": detail})
     valid = F.col("reason").isNull()
     return out.withColumn(
         "line_total", F.when(valid, (price * qty).try_cast("decimal(20,4)"))
-    ).drop("_copies", "_kept", "_copy", "type_error", "type_detail")
+    ).drop("_copies", "_kept", "type_error", "type_detail", "_rowid")
 
 
 CLASSIFIED_COLUMNS = [
@@ -176,7 +199,7 @@ def typed_view(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Classify raw lines: typed valid lines and rejects with exactly one reason each."""
-    staged = stage_lines(raw, "", None)
+    staged = stage_lines(raw, "", None, row_ids=True)
     return typed_view(classify_staged(staged))
 
 

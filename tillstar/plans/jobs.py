@@ -33,7 +33,7 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     (raw,) = _tables(spark, folder, "invoice_lines")
-    return quality.classify_staged(quality.stage_lines(raw, "", None))
+    return quality.classify_staged(quality.stage_lines(raw, "", None, row_ids=True))
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:

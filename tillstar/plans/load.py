@@ -29,13 +29,6 @@ log = logging.getLogger(__name__)
 
 STEPS = ["stage", "classify", "dimensions", "fact", "snapshot", "close"]
 
-# Constraints checked on the rows a load writes (pre-existing damage elsewhere is reported by the
-# checks, not used to block new loads).
-BATCH_CONSTRAINTS = [
-    "fact_not_null", "fact_pk", "fact_natural_key", "invoice_no_length", "stock_code_length",
-    "batch_id_length", "fk_product", "fk_country", "fk_date", "row_seq_positive", "price_positive",
-    "sale_quantity_positive", "date_ranges",
-]
 
 
 class LoadError(RuntimeError):
@@ -59,9 +52,11 @@ def open_run(wh: Warehouse, source_path: str | None, clock=None, batch_id: str |
     return row
 
 
-def record_source_count(wh: Warehouse, batch_id: str, source_rows: int, staged_rows: int) -> None:
+def record_source_count(
+    wh: Warehouse, batch_id: str, source_rows: int, staged_rows: int, state: dict | None = None
+) -> None:
     """Store the rows read on the run as an updated RUNNING state row."""
-    state = audit.latest_state(wh.run_log(), batch_id) or {}
+    state = state or audit.latest_state(wh.run_log(), batch_id) or {}
     wh.append_run(
         audit.state_row(
             wh.spark,
@@ -75,9 +70,18 @@ def record_source_count(wh: Warehouse, batch_id: str, source_rows: int, staged_r
     )
 
 
-def close_run(wh: Warehouse, batch_id: str, clock=None, facts: DataFrame | None = None) -> DataFrame:
-    """Recount the batch's tables and append its SUCCESS row; return that row."""
+def close_run(
+    wh: Warehouse, batch_id: str, clock=None, facts: DataFrame | None = None, counts: dict | None = None
+) -> DataFrame:
+    """Recount the batch's tables and append its SUCCESS row; return that row.
+
+    ``counts`` (state and counters the run already holds) skips the recount.
+    """
     clock = clock or now()
+    if counts is not None:
+        row = audit.state_row(wh.spark, ended_at=clock, status=sales.SUCCESS, **counts)
+        wh.append_run(row)
+        return row
     state = audit.latest_state(wh.run_log(), batch_id)
     staged = wh.batch("staging", batch_id)
     valid = wh.batch("valid_lines", batch_id)
@@ -128,20 +132,57 @@ def fail_run(wh: Warehouse, batch_id: str, message: str, clock=None) -> DataFram
     return row
 
 
-def _require_members(valid: DataFrame) -> None:
+MEMBER_FIELDS = {"invoice_no": "invoice_no", "stock_code": "stock_code", "invoice_date": "ts"}
+
+
+def _run_counts(classified: DataFrame) -> dict:
+    """All counters of a run and the first valid line lacking a fact member, in one aggregate."""
+    r = F.col("reason")
+    valid = r.isNull()
+    aggs = [
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_if(r.isNotNull()).alias("rejected_rows"),
+        F.count_if(r == sales.DUPLICATE).alias("duplicate_rows"),
+    ]
+    for name, col in MEMBER_FIELDS.items():
+        aggs.append(F.min(F.when(valid & F.col(col).isNull(), F.struct("source_file", "row_seq"))).alias(f"null_{name}"))
+    return classified.agg(*aggs).first().asDict()
+
+
+def _require_members(counts: dict) -> None:
     """No rule rejects a NULL invoice, product or date, but the fact cannot hold one: fail the run."""
-    for c in ("invoice_no", "stock_code", "invoice_date"):
-        bad = valid.where(F.col(c).isNull()).select("source_file", "row_seq").limit(1).collect()
-        if bad:
-            raise LoadError(f"NOT NULL violation on {c} at {bad[0]['source_file']} row {bad[0]['row_seq']}")
+    for name in MEMBER_FIELDS:
+        bad = counts[f"null_{name}"]
+        if bad is not None:
+            raise LoadError(f"NOT NULL violation on {name} at {bad['source_file']} row {bad['row_seq']}")
 
 
-def _check_batch(facts: DataFrame, products, countries, dates, batch_id: str) -> None:
-    batch_facts = facts.where(F.col("batch_id") == batch_id)
-    v = checks.constraint_violations(batch_facts, products, countries, dates)
-    bad = v.where(F.col("constraint_name").isin(BATCH_CONSTRAINTS) & (F.col("violations") > 0)).collect()
+def _check_batch(facts: DataFrame, batch_id: str) -> None:
+    """Constraints on the facts this run wrote, before anything is published.
+
+    The run resolved every dimension key itself with left joins, so a missing member shows up as a
+    NULL key and the foreign-key checks reduce to the NOT NULL check. One aggregate counts the
+    row-level violations; one grouped count checks the natural key and the surrogate key.
+    """
+    batch = facts.where(F.col("batch_id") == batch_id)
+    not_null = F.lit(False)
+    for c in sales.FACT_COLUMNS:
+        if c != "customer_id":
+            not_null = not_null | F.col(c).isNull()
+    rows = batch.agg(
+        F.count_if(not_null).alias("fact_not_null"),
+        *[F.count_if(F.length(c) > n).alias(f"{c}_length") for c, n in sales.MAX_LENGTHS.items()],
+        F.count_if(F.col("row_seq") <= 0).alias("row_seq_positive"),
+        F.count_if(F.col("unit_price") <= 0).alias("price_positive"),
+        F.count_if(~F.col("is_cancellation") & (F.col("quantity") <= 0)).alias("sale_quantity_positive"),
+    )
+    keys = checks.key_repeats(batch, sales.FACT_KEY).select(F.col("rows_in_repeats").alias("fact_natural_key"))
+    sks = checks.key_repeats(batch, ["sale_sk"]).select(F.col("rows_in_repeats").alias("fact_pk"))
+    found = rows.crossJoin(keys).crossJoin(sks).first().asDict()
+    bad = {k: v for k, v in found.items() if v}
     if bad:
-        raise LoadError("constraint violations: " + ", ".join(f"{r['constraint_name']}={r['violations']}" for r in bad))
+        raise LoadError("constraint violations: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items())))
 
 
 def load_batch(
@@ -166,8 +207,9 @@ def load_batch(
     batch_id = run.first()["batch_id"]
     try:
         raw = source() if callable(source) else source
-        publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names)
-        return close_run(wh, batch_id, max(now(), clock), facts=wh.table("sales_fact", batch_id))
+        state = run.first().asDict()
+        counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state=state)
+        return close_run(wh, batch_id, max(now(), clock), counts=counts)
     except Exception as exc:  # any failure is logged on the run, then raised again
         row = fail_run(wh, batch_id, f"{type(exc).__name__}: {exc}"[:4000], now())
         if raise_errors:
@@ -184,7 +226,8 @@ def publish_steps(
     month_names=sales.MONTH_NAMES,
     weekday_names=sales.WEEKDAY_NAMES,
     withdraw: bool = False,
-) -> None:
+    state: dict | None = None,
+) -> dict:
     """Every write of one run except the run-log rows, for an open run ``batch_id``.
 
     Re-running the steps for the same batch over a larger input (a stream that keeps landing rows)
@@ -195,12 +238,13 @@ def publish_steps(
         if stop_after == name:
             raise StopRequested(f"load stopped after step {name}")
 
+    state = state or audit.latest_state(wh.run_log(), batch_id) or {}
     staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, clock))
-    source_rows = staged.count()
-    record_source_count(wh, batch_id, source_rows, source_rows)
+    classified = quality.classify_staged(staged).checkpoint(eager=True)
+    counts = _run_counts(classified)
+    record_source_count(wh, batch_id, counts["source_rows"], counts["source_rows"], state)
     step_done("stage")
 
-    classified = quality.classify_staged(staged).checkpoint(eager=True)
     valid = wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
     rejects = quality.quarantine_rows(classified, batch_id, clock)
     history = wh.quarantine().where(F.col("batch_id") != batch_id)
@@ -208,7 +252,7 @@ def publish_steps(
         rejects.drop("reject_id"), ["source_file", "row_seq", "reason"], "reject_id", start=next_key(history, "reject_id")
     )
     wh.write_batch("reject_history", batch_id, rejects.select(*sales.QUARANTINE_SCHEMA.fieldNames()))
-    _require_members(valid)
+    _require_members(counts)
     step_done("classify")
 
     base = wh.published_batch("sales_fact")
@@ -223,13 +267,25 @@ def publish_steps(
     current = wh.table("sales_fact", batch_id) if withdraw and _has_version(wh, "sales_fact", batch_id) else wh.table("sales_fact", base)
     merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
     facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True))
-    _check_batch(facts, products, countries, dates, batch_id)
+    _check_batch(facts, batch_id)
+    fact_rows = facts.where(F.col("batch_id") == batch_id).count()
     step_done("fact")
 
     previous = wh.table("kpi_snapshot")
     snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
     wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
     step_done("snapshot")
+    return {
+        "batch_id": batch_id,
+        "started_at": state.get("started_at"),
+        "source_path": state.get("source_path"),
+        "source_rows": counts["source_rows"],
+        "staged_rows": counts["source_rows"],
+        "valid_rows": counts["valid_rows"],
+        "rejected_rows": counts["rejected_rows"],
+        "duplicate_rows": counts["duplicate_rows"],
+        "fact_rows": fact_rows,
+    }
 
 
 def _has_version(wh: Warehouse, name: str, batch_id: str) -> bool:

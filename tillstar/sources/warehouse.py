@@ -58,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self._published: dict[str, str | None] = {}
 
     # -- reading -----------------------------------------------------------------------------
 
@@ -122,6 +123,11 @@ class Warehouse:
 
     def published_batch(self, name: str) -> str | None:
         """The batch whose version of ``name`` is current, None when the seed is current."""
+        if name not in self._published:
+            self._published[name] = self._find_published(name)
+        return self._published[name]
+
+    def _find_published(self, name: str) -> str | None:
         versions = {
             c.split("=", 1)[1]
             for c in child_names(self.spark, f"{self.root}/{name}")
@@ -157,6 +163,7 @@ class Warehouse:
     # -- writing -----------------------------------------------------------------------------
 
     def append_run(self, row: DataFrame) -> None:
+        self._published.clear()
         row.select(*sales.RUN_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(f"{self.root}/load_runs")
 
     def write_batch(self, name: str, batch_id: str, df: DataFrame) -> DataFrame:
