@@ -47,11 +47,19 @@ def _warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
 
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> tuple[Warehouse, DataFrame]:
-    """A fresh warehouse after one successful load of the folder's landing batch."""
+    """A fresh warehouse after one load of the folder's landing batch, and its latest successful run.
+
+    When the load fails (it is then logged FAILED), the latest successful run is an earlier one.
+    """
     wh = _warehouse(spark, folder, name)
     raw = _read(spark, folder, "invoice_lines")
-    run = loading.load_batch(wh, raw, source_path=f"{folder}/invoice_lines.parquet")
-    return wh, run
+    loading.load_batch(wh, raw, source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
+    return wh, audit.latest_success(wh.run_log())
+
+
+def _batch_or_empty(wh: Warehouse, name: str, batch_id: str | None, like: DataFrame) -> DataFrame:
+    df = wh.batch(name, batch_id) if batch_id else None
+    return df if df is not None else like.where(F.lit(False))
 
 
 # -- landing batch ---------------------------------------------------------------------------
@@ -325,7 +333,9 @@ def load_fact(spark, folder):
 
 
 def snapshot_batch_kpis(spark, folder):
-    wh, run = _loaded(spark, folder, "snapshot")
+    wh = _warehouse(spark, folder, "snapshot")
+    raw = _read(spark, folder, "invoice_lines")
+    run = loading.load_batch(wh, raw, source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
     batch_id = run.first()["batch_id"]
     return wh.table("kpi_snapshot").where(F.col("batch_id") == batch_id).select(*sales.KPI_COLUMNS)
 
@@ -364,13 +374,19 @@ def run_report(spark, folder):
 
 def reconcile_rows(spark, folder):
     wh, run = _loaded(spark, folder, "reconcile")
-    b = run.first()["batch_id"]
-    return checks.reconcile_rows(run, wh.batch("staging", b), wh.batch("valid_lines", b), _batch_rejects(wh, b))
+    staging, valid, rejects = _run_tables(spark, folder, wh, run)
+    return checks.reconcile_rows(run, staging, valid, rejects)
 
 
-def _batch_rejects(wh: Warehouse, batch_id: str) -> DataFrame:
-    q = wh.batch("reject_history", batch_id)
-    return q if q is not None else wh.quarantine().where(F.lit(False))
+def _run_tables(spark, folder, wh: Warehouse, run: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staging, valid lines and quarantine rows of a run (empty when the run left none here)."""
+    first = run.first()
+    b = first["batch_id"] if first else None
+    raw = _read(spark, folder, "invoice_lines")
+    staging = _batch_or_empty(wh, "staging", b, quality.stage_lines(raw, "", None))
+    valid = _batch_or_empty(wh, "valid_lines", b, quality.valid_lines(_classified(spark, folder), "", None))
+    rejects = wh.quarantine().where(F.col("batch_id") == F.lit(b))
+    return staging, valid, rejects
 
 
 def scorecard(spark, folder):
@@ -383,12 +399,12 @@ def scorecard(spark, folder):
     ).first()
     expected_facts = seed_fact.count() + counts["v"]
     wh, run = _loaded(spark, folder, "scorecard")
-    b = run.first()["batch_id"]
+    staging, valid, rejects = _run_tables(spark, folder, wh, run)
     return checks.scorecard(
         run,
-        wh.batch("staging", b),
-        wh.batch("valid_lines", b),
-        _batch_rejects(wh, b),
+        staging,
+        valid,
+        rejects,
         wh.table("sales_fact"),
         wh.table("product_dim"),
         wh.table("country_dim"),
@@ -422,8 +438,8 @@ def baseline_diff(spark, folder):
         ("type_errors", 0),
     ]
     wh, run = _loaded(spark, folder, "baseline")
-    b = run.first()["batch_id"]
-    return checks.baseline_diff(wh.batch("staging", b), _batch_rejects(wh, b), wh.table("sales_fact"), expected)
+    staging, _, rejects = _run_tables(spark, folder, wh, run)
+    return checks.baseline_diff(staging, rejects, wh.table("sales_fact"), expected)
 
 
 def reload_same_source(spark, folder):
@@ -479,9 +495,14 @@ def streaming_monthly_revenue(spark, folder):
 
 
 def stream_load_landing(spark, folder):
+    """Outcome counts of the continuous load (also when the run fails on data it must not publish)."""
     wh = _warehouse(spark, folder, "stream-load")
-    run = landing.stream_load(wh, _landing_glob(folder))
-    return landing.outcome_counts(wh, run.first()["batch_id"])
+    try:
+        landing.stream_load(wh, _landing_glob(folder))
+    except loading.LoadError:
+        pass
+    batch_id = wh.run_log().where(F.col("source_path") == _landing_glob(folder)).first()["batch_id"]
+    return landing.outcome_counts(wh, batch_id)
 
 
 # -- ad-hoc SQL and external databases -------------------------------------------------------

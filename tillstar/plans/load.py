@@ -113,8 +113,13 @@ def close_run(
     return row
 
 
-def fail_run(wh: Warehouse, batch_id: str, message: str, clock=None) -> DataFrame:
-    """Append a FAILED row (created from scratch when the batch has no row); return it."""
+def fail_run(
+    wh: Warehouse, batch_id: str, message: str, clock=None, error: BaseException | None = None
+) -> DataFrame:
+    """Append a FAILED row (created from scratch when the batch has no row); return it.
+
+    When ``error`` is given it is raised again after the row is written.
+    """
     clock = clock or now()
     state = audit.latest_state(wh.run_log(), batch_id) or {}
     counters = {c: state.get(c) or 0 for c in sales.RUN_COUNTERS}
@@ -129,6 +134,8 @@ def fail_run(wh: Warehouse, batch_id: str, message: str, clock=None) -> DataFram
         **counters,
     )
     wh.append_run(row)
+    if error is not None:
+        raise error
     return row
 
 
