@@ -484,14 +484,12 @@ def _landing_glob(folder: str) -> str:
 
 def streaming_reject_counts(spark, folder):
     configure(spark)
-    counts, _ = landing.run_landing_reports(spark, _landing_glob(folder), scratch_path(spark, "stream-counts"))
-    return counts
+    return landing.run_reject_counts(spark, _landing_glob(folder), scratch_path(spark, "stream-counts"))
 
 
 def streaming_monthly_revenue(spark, folder):
     configure(spark)
-    _, monthly = landing.run_landing_reports(spark, _landing_glob(folder), scratch_path(spark, "stream-monthly"))
-    return monthly
+    return landing.run_monthly_revenue(spark, _landing_glob(folder), scratch_path(spark, "stream-monthly"))
 
 
 def stream_load_landing(spark, folder):
