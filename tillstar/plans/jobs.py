@@ -333,11 +333,18 @@ def load_fact(spark, folder):
 
 
 def snapshot_batch_kpis(spark, folder):
+    """Snapshot the indicators of the batch that last wrote the fact and store them.
+
+    The batch is the one on the most recently updated fact row (ties: greatest batch id), found with
+    one partial/final aggregate; the snapshot reads only that batch's fact rows.
+    """
     wh = _warehouse(spark, folder, "snapshot")
-    raw = _read(spark, folder, "invoice_lines")
-    run = loading.load_batch(wh, raw, source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
-    batch_id = run.first()["batch_id"]
-    return wh.table("kpi_snapshot").where(F.col("batch_id") == batch_id).select(*sales.KPI_COLUMNS)
+    facts = wh.table("sales_fact")
+    latest = facts.agg(F.max_by("batch_id", F.struct("updated_at", "batch_id")).alias("b")).first()["b"]
+    if latest is None:
+        return spark.createDataFrame([], wh.table("kpi_snapshot").select(*sales.KPI_COLUMNS).schema)
+    stored = loading.snapshot_batch(wh, facts, latest, loading.now())
+    return stored.where(F.col("batch_id") == latest).select(*sales.KPI_COLUMNS)
 
 
 def open_run(spark, folder):

@@ -43,6 +43,16 @@ def now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def snapshot_batch(wh: Warehouse, facts: DataFrame, batch_id: str, clock) -> DataFrame:
+    """Upsert ``batch_id``'s KPI snapshot from ``facts``: its row is replaced, other batches' rows stay.
+
+    The new snapshot table is written as the batch's version and returned as read back.
+    """
+    previous = wh.table("kpi_snapshot")
+    snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
+    return wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
+
+
 def open_run(wh: Warehouse, source_path: str | None, clock=None, batch_id: str | None = None) -> DataFrame:
     """Append a RUNNING row with a fresh batch id and zero counters; return it."""
     clock = clock or now()
@@ -278,9 +288,7 @@ def publish_steps(
     fact_rows = facts.where(F.col("batch_id") == batch_id).count()
     step_done("fact")
 
-    previous = wh.table("kpi_snapshot")
-    snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
-    wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
+    snapshot_batch(wh, facts, batch_id, clock)
     step_done("snapshot")
     return {
         "batch_id": batch_id,
