@@ -276,3 +276,54 @@ def baseline_diff(
         (F.col("actual") - F.col("expected")).alias("difference"),
         F.when(F.col("actual") == F.col("expected"), F.lit("OK")).otherwise(F.lit("DIVERGENT")).alias("status"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), used by the tests as independent statements of the checks.
+
+FACT_KEY_DUPLICATES_SQL = """
+WITH k AS (
+  SELECT COUNT(*) AS n FROM sales_fact GROUP BY invoice_no, stock_code, source_file, row_seq HAVING COUNT(*) > 1
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS duplicated_keys, CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS surplus_rows FROM k
+"""
+
+IDEMPOTENCY_GAP_SQL = """
+WITH k AS (SELECT COUNT(*) AS n FROM sales_fact GROUP BY invoice_no, stock_code, source_file, row_seq)
+SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) AS fact_rows, CAST(COUNT(*) AS BIGINT) AS distinct_keys,
+  CAST(COALESCE(SUM(n), 0) - COUNT(*) AS BIGINT) AS gap
+FROM k
+"""
+
+ORPHAN_FACTS_SQL = """
+WITH f AS (
+  SELECT NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_sk = f.product_sk) AS mp,
+    NOT EXISTS (SELECT 1 FROM country_dim c WHERE c.country_sk = f.country_sk) AS mc,
+    NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.date_sk = f.date_sk) AS md
+  FROM sales_fact f
+)
+SELECT CAST(COUNT(*) FILTER (WHERE mp) AS BIGINT) AS missing_product,
+  CAST(COUNT(*) FILTER (WHERE mc) AS BIGINT) AS missing_country,
+  CAST(COUNT(*) FILTER (WHERE md) AS BIGINT) AS missing_date,
+  CAST(COUNT(*) FILTER (WHERE mp OR mc OR md) AS BIGINT) AS any_missing
+FROM f
+"""
+
+DIMENSION_KEY_DUPLICATES_SQL = """
+SELECT 'product' AS dimension, CAST(COUNT(*) AS BIGINT) AS duplicated_keys
+FROM (SELECT stock_code FROM product_dim GROUP BY stock_code HAVING COUNT(*) > 1) p
+UNION ALL
+SELECT 'country', CAST(COUNT(*) AS BIGINT) FROM (SELECT country FROM country_dim GROUP BY country HAVING COUNT(*) > 1) c
+UNION ALL
+SELECT 'date', CAST(COUNT(*) AS BIGINT) FROM (SELECT day_date FROM date_dim GROUP BY day_date HAVING COUNT(*) > 1) d
+"""
+
+RULE_VIOLATIONS_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE unit_price <= 0) AS BIGINT) AS bad_price,
+  CAST(COUNT(*) FILTER (WHERE NOT is_cancellation AND quantity <= 0) AS BIGINT) AS bad_sale_quantity,
+  CAST(COUNT(*) FILTER (WHERE is_cancellation IS DISTINCT FROM COALESCE(upper(left(invoice_no, 1)) = 'C', false))
+    AS BIGINT) AS flag_mismatch,
+  CAST(COUNT(*) FILTER (WHERE line_total IS DISTINCT FROM CAST(quantity AS DECIMAL(10,0)) * unit_price)
+    AS BIGINT) AS total_mismatch
+FROM sales_fact
+"""

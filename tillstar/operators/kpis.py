@@ -513,3 +513,147 @@ SELECT batch_id, reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM reject_histo
 REJECTS_ALL_TIME_SQL = """
 SELECT reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM reject_history GROUP BY reason
 """
+
+
+def _pct_sql(part: str, whole: str) -> str:
+    """100 x part / whole, 4 places half up, 0 when whole is 0 (counts only)."""
+    return (
+        f"CAST(CASE WHEN {whole} = 0 THEN 0 ELSE CAST((2 * {part} * 1000000 + {whole}) // (2 * {whole}) "
+        f"AS DECIMAL(18,0)) * 0.0001 END AS DECIMAL(9,4))"
+    )
+
+
+def _money_ratio_sql(money: str, count: str) -> str:
+    """money / count, 4 places half up (away from zero for negatives), 0 when count is 0."""
+    v = f"CAST(({money}) * 10000 AS HUGEINT)"
+    return (
+        f"CAST(CASE WHEN {count} = 0 THEN 0 "
+        f"WHEN {v} >= 0 THEN CAST((2 * {v} + {count}) // (2 * {count}) AS DECIMAL(38,0)) * 0.0001 "
+        f"ELSE -CAST((-2 * {v} + {count}) // (2 * {count}) AS DECIMAL(38,0)) * 0.0001 END AS DECIMAL(20,4))"
+    )
+
+
+# Sums over sales and cancellations shared by the grouped reports below.
+_SALE_SUMS_SQL = """
+    COALESCE(SUM(line_total) FILTER (WHERE NOT is_cancellation), 0) AS gross,
+    COALESCE(SUM(abs(line_total)) FILTER (WHERE is_cancellation), 0) AS cancelled,
+    COALESCE(SUM(quantity) FILTER (WHERE NOT is_cancellation), 0) AS units,
+    COALESCE(SUM(abs(quantity)) FILTER (WHERE is_cancellation), 0) AS units_c,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS sale_inv,
+    COUNT(DISTINCT invoice_no) FILTER (WHERE is_cancellation) AS canc_inv,
+    COUNT(DISTINCT invoice_no) AS all_inv"""
+
+_MONEY_SQL = """CAST(gross AS DECIMAL(20,4)) AS gross_revenue, CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value,
+  CAST(gross - cancelled AS DECIMAL(20,4)) AS net_revenue"""
+
+COUNTRY_RANKING_SQL = f"""
+WITH g AS (
+  SELECT d.country, {_SALE_SUMS_SQL}, COUNT(DISTINCT f.customer_id) AS customers
+  FROM sales_fact f JOIN country_dim d ON f.country_sk = d.country_sk GROUP BY d.country
+)
+SELECT country, {_MONEY_SQL}, CAST(units AS BIGINT) AS units_sold, CAST(sale_inv AS BIGINT) AS sale_invoices,
+  CAST(customers AS BIGINT) AS known_customers,
+  CAST(DENSE_RANK() OVER (ORDER BY gross - cancelled DESC, country ASC) AS BIGINT) AS rank_revenue
+FROM g
+"""
+
+TOP_COUNTRIES_SQL = f"SELECT * FROM ({COUNTRY_RANKING_SQL}) r WHERE rank_revenue <= 10"
+
+PRODUCT_RANKING_SQL = f"""
+WITH g AS (
+  SELECT p.stock_code, p.description, {_SALE_SUMS_SQL}
+  FROM sales_fact f JOIN product_dim p ON f.product_sk = p.product_sk GROUP BY p.stock_code, p.description
+)
+SELECT stock_code, description, CAST(units AS BIGINT) AS units_gross, CAST(units_c AS BIGINT) AS units_cancelled,
+  CAST(units - units_c AS BIGINT) AS units_net, CAST(gross - cancelled AS DECIMAL(20,4)) AS net_revenue,
+  CAST(gross AS DECIMAL(20,4)) AS gross_revenue, CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value,
+  CAST(sale_inv AS BIGINT) AS sale_invoices,
+  CAST(DENSE_RANK() OVER (ORDER BY units - units_c DESC, stock_code ASC) AS BIGINT) AS rank_units
+FROM g
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT * FROM ({PRODUCT_RANKING_SQL}) r ORDER BY rank_units ASC, description ASC NULLS FIRST LIMIT 10
+"""
+
+CUSTOMER_RANKING_SQL = f"""
+WITH g AS (
+  SELECT customer_id, {_SALE_SUMS_SQL}, COUNT(DISTINCT country_sk) AS countries
+  FROM sales_fact WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, {_MONEY_SQL}, CAST(units AS BIGINT) AS units_sold, CAST(sale_inv AS BIGINT) AS sale_invoices,
+  CAST(canc_inv AS BIGINT) AS cancelled_invoices, CAST(countries AS BIGINT) AS countries,
+  CAST(DENSE_RANK() OVER (ORDER BY gross - cancelled DESC, customer_id ASC) AS BIGINT) AS rank_revenue
+FROM g
+"""
+
+FACT_PROFILE_SQL = f"""
+WITH a AS (
+  SELECT COUNT(DISTINCT invoice_no) AS inv, COUNT(DISTINCT product_sk) AS p, COUNT(DISTINCT country_sk) AS c,
+    COUNT(DISTINCT date_sk) AS d, COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS sale_inv,
+    COALESCE(SUM(line_total) FILTER (WHERE NOT is_cancellation), 0) AS gross
+  FROM sales_fact
+)
+SELECT CAST(inv AS BIGINT) AS invoices, CAST(p AS BIGINT) AS products, CAST(c AS BIGINT) AS countries,
+  CAST(d AS BIGINT) AS dates, CAST(sale_inv AS BIGINT) AS sale_invoices, CAST(gross AS DECIMAL(20,4)) AS gross_revenue,
+  {_money_ratio_sql("gross", "sale_inv")} AS gross_ticket
+FROM a
+"""
+
+INVOICE_TOTALS_SQL = """
+SELECT invoice_no, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(quantity) AS BIGINT) AS net_quantity,
+  CAST(SUM(line_total) AS DECIMAL(20,4)) AS net_value, bool_or(is_cancellation) AS is_cancellation,
+  CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers,
+  MIN(invoice_date) AS first_invoice_at, MAX(invoice_date) AS last_invoice_at
+FROM sales_fact GROUP BY invoice_no
+"""
+
+COUNTRY_MONTHLY_TREND_SQL = f"""
+WITH g AS (
+  SELECT d.country, CAST(date_trunc('month', f.invoice_date) AS DATE) AS month_start, {_SALE_SUMS_SQL}
+  FROM sales_fact f JOIN country_dim d ON f.country_sk = d.country_sk GROUP BY 1, 2
+)
+SELECT country, month_start, {_MONEY_SQL}, CAST(sale_inv AS BIGINT) AS sale_invoices,
+  CAST(canc_inv AS BIGINT) AS cancelled_invoices, {_pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct
+FROM g
+"""
+
+PRODUCT_MONTHLY_UNITS_SQL = f"""
+WITH g AS (
+  SELECT p.stock_code, CAST(date_trunc('month', f.invoice_date) AS DATE) AS month_start, {_SALE_SUMS_SQL}
+  FROM sales_fact f JOIN product_dim p ON f.product_sk = p.product_sk GROUP BY 1, 2
+)
+SELECT stock_code, month_start, CAST(units AS BIGINT) AS units_gross, CAST(units_c AS BIGINT) AS units_cancelled,
+  CAST(units - units_c AS BIGINT) AS units_net, CAST(gross - cancelled AS DECIMAL(20,4)) AS net_revenue
+FROM g
+"""
+
+WEEKDAY_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT d.weekday_name, {_SALE_SUMS_SQL}, COUNT(*) AS lines
+  FROM sales_fact f JOIN date_dim d ON f.date_sk = d.date_sk GROUP BY d.weekday_name
+)
+SELECT weekday_name, {_MONEY_SQL}, CAST(sale_inv AS BIGINT) AS sale_invoices, CAST(lines AS BIGINT) AS fact_lines
+FROM g
+"""
+
+QUARTERLY_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT d.year, d.quarter, {_SALE_SUMS_SQL}
+  FROM sales_fact f JOIN date_dim d ON f.date_sk = d.date_sk GROUP BY d.year, d.quarter
+)
+SELECT CAST(year AS SMALLINT) AS year, CAST(quarter AS SMALLINT) AS quarter, {_MONEY_SQL},
+  CAST(units AS BIGINT) AS units_sold, CAST(sale_inv AS BIGINT) AS sale_invoices
+FROM g
+"""
+
+COUNTRY_CANCELLATION_RATES_SQL = f"""
+WITH g AS (
+  SELECT d.country, {_SALE_SUMS_SQL}, COUNT(*) FILTER (WHERE is_cancellation) AS canc_lines
+  FROM sales_fact f JOIN country_dim d ON f.country_sk = d.country_sk GROUP BY d.country
+)
+SELECT country, CAST(all_inv AS BIGINT) AS total_invoices, CAST(canc_inv AS BIGINT) AS cancelled_invoices,
+  {_pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct, CAST(canc_lines AS BIGINT) AS cancellation_lines,
+  CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value
+FROM g
+"""
