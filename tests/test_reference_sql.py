@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tillstar.operators import checks, kpis
+from tillstar.operators import audit, checks, kpis, quality
 from tillstar.plans import jobs
 
 CASES = {
@@ -30,6 +30,18 @@ CASES = {
     "orphan_facts": (jobs.orphan_facts, checks.ORPHAN_FACTS_SQL),
     "dimension_key_duplicates": (jobs.dimension_key_duplicates, checks.DIMENSION_KEY_DUPLICATES_SQL),
     "rule_violations": (jobs.rule_violations, checks.RULE_VIOLATIONS_SQL),
+    "rejects_by_source_file": (jobs.rejects_by_source_file, quality.REJECTS_BY_SOURCE_FILE_SQL),
+    "quality_waterfall": (jobs.quality_waterfall, quality.QUALITY_WATERFALL_SQL),
+    "profile_source": (jobs.profile_source, quality.PROFILE_SOURCE_SQL),
+    "duplicate_crosscheck": (jobs.duplicate_crosscheck, quality.DUPLICATE_CROSSCHECK_SQL),
+    "latest_run": (jobs.latest_run, audit.LATEST_RUN_SQL),
+    "run_summary": (jobs.run_summary, audit.RUN_SUMMARY_SQL),
+    "run_throughput": (jobs.run_throughput, audit.RUN_THROUGHPUT_SQL),
+    "unfinished_runs": (jobs.unfinished_runs, audit.UNFINISHED_RUNS_SQL),
+    "compare_runs": (jobs.compare_runs, audit.COMPARE_RUNS_SQL),
+    "reject_trend_by_run": (jobs.reject_trend_by_run, audit.REJECT_TREND_BY_RUN_SQL),
+    "reject_shares": (jobs.reject_shares, audit.REJECT_SHARES_SQL),
+    "reject_samples": (jobs.reject_samples, audit.REJECT_SAMPLES_SQL),
 }
 
 

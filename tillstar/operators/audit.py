@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar import sales
 from tillstar.functions.money import percent
+from tillstar.operators import kpis
 
 def _final() -> Column:
     return F.col("status").isin(sales.SUCCESS, sales.FAILED)
@@ -181,3 +182,101 @@ def latest_state(run_log: DataFrame, batch_id: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), used by the tests as independent statements of the reports.
+# Run-log times are stored with a time zone; reports show them as UTC wall-clock times, as Spark does.
+
+_LATEST_SUCCESS_SQL = """
+SELECT * FROM load_runs WHERE status = 'SUCCESS' ORDER BY started_at DESC, batch_id DESC LIMIT 1
+"""
+
+LATEST_RUN_SQL = f"SELECT batch_id, started_at AT TIME ZONE 'UTC' AS started_at FROM ({_LATEST_SUCCESS_SQL}) l"
+
+RUN_SUMMARY_SQL = f"""
+SELECT batch_id, started_at AT TIME ZONE 'UTC' AS started_at, ended_at AT TIME ZONE 'UTC' AS ended_at, status,
+  source_path, source_rows, staged_rows, valid_rows, rejected_rows,
+  duplicate_rows, fact_rows, error_message
+FROM ({_LATEST_SUCCESS_SQL}) l
+"""
+
+RUN_THROUGHPUT_SQL = """
+WITH s AS (
+  SELECT DISTINCT batch_id, started_at, ended_at, source_rows FROM load_runs WHERE status = 'SUCCESS'
+), r AS (
+  SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS dur,
+    ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY ended_at DESC NULLS LAST) AS rn
+  FROM s
+)
+SELECT batch_id, started_at AT TIME ZONE 'UTC' AS started_at, source_rows, dur AS duration_seconds,
+  CASE WHEN dur > 0 THEN source_rows / dur END AS rows_per_second
+FROM r WHERE rn = 1
+"""
+
+UNFINISHED_RUNS_SQL = """
+WITH b AS (
+  SELECT batch_id, MIN(started_at) AS started_at, MIN(source_path) AS source_path,
+    bool_or(status = 'SUCCESS') AS has_success, bool_or(status = 'FAILED') AS has_failed
+  FROM load_runs GROUP BY batch_id
+)
+SELECT batch_id, 'UNFINISHED' AS kind, started_at AT TIME ZONE 'UTC' AS started_at, source_path FROM b WHERE NOT has_success AND NOT has_failed
+UNION ALL
+SELECT batch_id, 'FAILED_NOT_RETRIED', started_at AT TIME ZONE 'UTC', source_path FROM b
+WHERE has_failed AND NOT has_success AND NOT EXISTS (
+  SELECT 1 FROM load_runs o
+  WHERE o.status = 'SUCCESS' AND o.batch_id <> b.batch_id AND o.source_path IS NOT DISTINCT FROM b.source_path
+    AND o.started_at > b.started_at
+)
+"""
+
+COMPARE_RUNS_SQL = """
+WITH s AS (
+  SELECT batch_id, started_at, fact_rows,
+    LAG(fact_rows) OVER (ORDER BY started_at, batch_id) AS prev,
+    ROW_NUMBER() OVER (ORDER BY started_at DESC, batch_id DESC) AS from_end
+  FROM load_runs WHERE status = 'SUCCESS'
+)
+SELECT batch_id, started_at AT TIME ZONE 'UTC' AS started_at, fact_rows, prev AS previous_fact_rows, fact_rows - prev AS delta FROM s WHERE from_end <= 2
+"""
+
+REJECT_TREND_BY_RUN_SQL = f"""
+WITH f AS (
+  SELECT batch_id, started_at, status, source_rows,
+    ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY ended_at DESC NULLS LAST) AS rn
+  FROM load_runs WHERE status IN ('SUCCESS', 'FAILED')
+), r AS (
+  SELECT batch_id, COUNT(*) AS n,
+    COUNT(*) FILTER (WHERE reason = 'TYPE_ERROR') AS te, COUNT(*) FILTER (WHERE reason = 'DUPLICATE') AS dup,
+    COUNT(*) FILTER (WHERE reason = 'BAD_QUANTITY') AS bq, COUNT(*) FILTER (WHERE reason = 'BAD_PRICE') AS bp
+  FROM reject_history GROUP BY batch_id
+), j AS (
+  SELECT f.batch_id, f.started_at, f.status, f.source_rows, COALESCE(n, 0) AS n, COALESCE(te, 0) AS te,
+    COALESCE(dup, 0) AS dup, COALESCE(bq, 0) AS bq, COALESCE(bp, 0) AS bp
+  FROM f LEFT JOIN r ON f.batch_id = r.batch_id WHERE f.rn = 1
+)
+SELECT batch_id, started_at AT TIME ZONE 'UTC' AS started_at, status, source_rows, CAST(n AS BIGINT) AS rejects, CAST(te AS BIGINT) AS type_errors,
+  CAST(dup AS BIGINT) AS duplicates, CAST(bq AS BIGINT) AS bad_quantity, CAST(bp AS BIGINT) AS bad_price,
+  CASE WHEN source_rows = 0 THEN NULL ELSE {kpis.pct_sql("n", "source_rows")} END AS rejected_pct
+FROM j
+"""
+
+REJECT_SHARES_SQL = f"""
+WITH l AS ({_LATEST_SUCCESS_SQL}), g AS (
+  SELECT r.reason, COUNT(*) AS n, MIN(l.source_rows) AS src FROM reject_history r JOIN l ON r.batch_id = l.batch_id
+  GROUP BY r.reason
+)
+SELECT reason, CAST(n AS BIGINT) AS row_count,
+  CASE WHEN src = 0 THEN NULL ELSE {kpis.pct_sql("n", "src")} END AS pct_of_source
+FROM g
+"""
+
+REJECT_SAMPLES_SQL = f"""
+WITH l AS ({_LATEST_SUCCESS_SQL}), r AS (
+  SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.reason ORDER BY r.row_seq, r.source_file, r.reject_id) AS rk
+  FROM reject_history r JOIN l ON r.batch_id = l.batch_id
+)
+SELECT reason, CAST(rk AS INTEGER) AS sample_rank, reject_id, source_file, row_seq, invoice_no, stock_code,
+  description, quantity, unit_price, detail
+FROM r WHERE rk <= 7
+"""

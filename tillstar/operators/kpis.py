@@ -515,7 +515,7 @@ SELECT reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM reject_history GROUP B
 """
 
 
-def _pct_sql(part: str, whole: str) -> str:
+def pct_sql(part: str, whole: str) -> str:
     """100 x part / whole, 4 places half up, 0 when whole is 0 (counts only)."""
     return (
         f"CAST(CASE WHEN {whole} = 0 THEN 0 ELSE CAST((2 * {part} * 1000000 + {whole}) // (2 * {whole}) "
@@ -614,7 +614,7 @@ WITH g AS (
   FROM sales_fact f JOIN country_dim d ON f.country_sk = d.country_sk GROUP BY 1, 2
 )
 SELECT country, month_start, {_MONEY_SQL}, CAST(sale_inv AS BIGINT) AS sale_invoices,
-  CAST(canc_inv AS BIGINT) AS cancelled_invoices, {_pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct
+  CAST(canc_inv AS BIGINT) AS cancelled_invoices, {pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct
 FROM g
 """
 
@@ -653,7 +653,7 @@ WITH g AS (
   FROM sales_fact f JOIN country_dim d ON f.country_sk = d.country_sk GROUP BY d.country
 )
 SELECT country, CAST(all_inv AS BIGINT) AS total_invoices, CAST(canc_inv AS BIGINT) AS cancelled_invoices,
-  {_pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct, CAST(canc_lines AS BIGINT) AS cancellation_lines,
+  {pct_sql("canc_inv", "all_inv")} AS cancellation_rate_pct, CAST(canc_lines AS BIGINT) AS cancellation_lines,
   CAST(cancelled AS DECIMAL(20,4)) AS cancelled_value
 FROM g
 """

@@ -367,7 +367,9 @@ def top_duplicate_groups(staged: DataFrame, k: int = 10) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the classification of the ``invoice_lines`` table, used by the
 # tests as an independent statement of the rules: trim, strict shape checks before casts, dedup by
 # window over the eight fields, then the two business rules.
-CLASSIFIED_LINES_SQL = r"""
+# Every raw line with its cleaned fields, parsed values (qty, price, ts, cust, is_cancel), type_error flag
+# and reason, in DuckDB SQL; the reports below build on it.
+REASONED_LINES_SQL = r"""
 WITH cleaned AS (
   SELECT source_file, row_seq,
     NULLIF(trim(invoice_no,   chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)), '') AS invoice_no,
@@ -407,6 +409,10 @@ WITH cleaned AS (
     END AS reason
   FROM ranked
 )
+SELECT * FROM reasoned
+"""
+
+CLASSIFIED_LINES_SQL = """
 SELECT source_file, row_seq, invoice_no, stock_code,
   CASE WHEN reason IS NULL THEN COALESCE(description, 'NO_DESCRIPTION') ELSE description END AS description,
   CASE WHEN reason IS NULL THEN qty END AS quantity,
@@ -417,5 +423,77 @@ SELECT source_file, row_seq, invoice_no, stock_code,
   CASE WHEN reason IS NULL THEN is_cancel END AS is_cancellation,
   CASE WHEN reason IS NULL THEN CAST(price * qty AS DECIMAL(20,4)) END AS line_total,
   reason
-FROM reasoned
+FROM ({REASONED_LINES_SQL}) r
+"""
+CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.format(REASONED_LINES_SQL=REASONED_LINES_SQL)
+
+
+
+# Reports over the classified lines, DuckDB SQL.
+
+REJECTS_BY_SOURCE_FILE_SQL = f"""
+SELECT source_file, CAST(COUNT(*) AS BIGINT) AS row_count,
+  CAST(COUNT(*) FILTER (WHERE reason = 'TYPE_ERROR') AS BIGINT) AS type_errors,
+  CAST(COUNT(*) FILTER (WHERE reason = 'DUPLICATE') AS BIGINT) AS duplicates,
+  CAST(COUNT(*) FILTER (WHERE reason = 'BAD_QUANTITY') AS BIGINT) AS bad_quantity,
+  CAST(COUNT(*) FILTER (WHERE reason = 'BAD_PRICE') AS BIGINT) AS bad_price,
+  CAST(COUNT(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS valid
+FROM ({REASONED_LINES_SQL}) r GROUP BY source_file
+"""
+
+QUALITY_WATERFALL_SQL = f"""
+WITH c AS (
+  SELECT COUNT(*) AS src, COUNT(*) FILTER (WHERE reason = 'TYPE_ERROR') AS te,
+    COUNT(*) FILTER (WHERE reason = 'DUPLICATE') AS dup, COUNT(*) FILTER (WHERE reason = 'BAD_QUANTITY') AS bq,
+    COUNT(*) FILTER (WHERE reason = 'BAD_PRICE') AS bp, COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rej,
+    COUNT(*) FILTER (WHERE reason IS NULL) AS ok,
+    COUNT(*) FILTER (WHERE reason = 'BAD_QUANTITY' AND (price IS NULL OR price <= 0)) AS qp
+  FROM ({REASONED_LINES_SQL}) r
+), s AS (
+  SELECT 10 AS position, 'source_rows' AS step, src AS n, src FROM c
+  UNION ALL SELECT 20, 'type_error', te, src FROM c
+  UNION ALL SELECT 30, 'duplicate', dup, src FROM c
+  UNION ALL SELECT 40, 'bad_quantity', bq, src FROM c
+  UNION ALL SELECT 50, 'bad_price', bp, src FROM c
+  UNION ALL SELECT 60, 'rejected', rej, src FROM c
+  UNION ALL SELECT 70, 'valid', ok, src FROM c
+  UNION ALL SELECT 80, 'quantity_and_price', qp, src FROM c
+)
+SELECT CAST(position AS INTEGER) AS position, step, CAST(n AS BIGINT) AS row_count,
+  CAST(CASE WHEN src = 0 THEN 0 ELSE CAST((2 * n * 1000000 + src) // (2 * src) AS DECIMAL(18,0)) * 0.0001 END
+    AS DECIMAL(9,4)) AS pct
+FROM s
+"""
+
+PROFILE_SOURCE_SQL = f"""
+WITH r AS ({REASONED_LINES_SQL}), d AS (
+  SELECT COUNT(*) AS n FROM (
+    SELECT DISTINCT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country FROM r
+  ) t
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS source_rows, MIN(ts) AS first_invoice_at, MAX(ts) AS last_invoice_at,
+  CAST(COUNT(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customers,
+  CAST(COUNT(*) FILTER (WHERE description IS NULL) AS BIGINT) AS null_descriptions,
+  CAST(COUNT(*) FILTER (WHERE is_cancel) AS BIGINT) AS cancellation_rows,
+  CAST(COUNT(*) FILTER (WHERE qty <= 0) AS BIGINT) AS qty_nonpositive,
+  CAST(COUNT(*) FILTER (WHERE qty <= 0 AND NOT is_cancel) AS BIGINT) AS qty_nonpositive_sales,
+  CAST(COUNT(*) FILTER (WHERE price = 0) AS BIGINT) AS price_zero,
+  CAST(COUNT(*) FILTER (WHERE price < 0) AS BIGINT) AS price_negative,
+  CAST(COUNT(*) FILTER (WHERE price <= 0) AS BIGINT) AS price_nonpositive,
+  CAST(COUNT(*) - MIN(d.n) AS BIGINT) AS duplicate_surplus, CAST(MIN(d.n) AS BIGINT) AS rows_after_dedup
+FROM r, d
+"""
+
+DUPLICATE_CROSSCHECK_SQL = f"""
+WITH r AS ({REASONED_LINES_SQL}), g AS (
+  SELECT COUNT(*) AS n FROM r
+  GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+  HAVING COUNT(*) > 1
+), t AS (
+  SELECT (SELECT COUNT(*) FROM g) AS groups, (SELECT COALESCE(SUM(n - 1), 0) FROM g) AS surplus,
+    (SELECT COUNT(*) FROM r WHERE reason = 'DUPLICATE') AS dups
+)
+SELECT CAST(groups AS BIGINT) AS repeated_groups, CAST(surplus AS BIGINT) AS surplus, CAST(dups AS BIGINT) AS duplicates,
+  CAST(surplus - dups AS BIGINT) AS difference
+FROM t
 """
