@@ -175,12 +175,12 @@ def _require_members(counts: dict) -> None:
             raise LoadError(f"NOT NULL violation on {name} at {bad['source_file']} row {bad['row_seq']}")
 
 
-def _check_batch(facts: DataFrame, batch_id: str) -> None:
-    """Constraints on the facts this run wrote, before anything is published.
+def _check_batch(facts: DataFrame, batch_id: str) -> int:
+    """Constraints on the facts this run wrote, before anything is published; returns their number.
 
     The run resolved every dimension key itself with left joins, so a missing member shows up as a
-    NULL key and the foreign-key checks reduce to the NOT NULL check. One aggregate counts the
-    row-level violations; one grouped count checks the natural key and the surrogate key.
+    NULL key and the foreign-key checks reduce to the NOT NULL check. One aggregate counts the batch's
+    facts and the row-level violations; one grouped count checks the natural key and the surrogate key.
     """
     batch = facts.where(F.col("batch_id") == batch_id)
     not_null = F.lit(False)
@@ -188,6 +188,7 @@ def _check_batch(facts: DataFrame, batch_id: str) -> None:
         if c != "customer_id":
             not_null = not_null | F.col(c).isNull()
     rows = batch.agg(
+        F.count(F.lit(1)).alias("_batch_rows"),
         F.count_if(not_null).alias("fact_not_null"),
         *[F.count_if(F.length(c) > n).alias(f"{c}_length") for c, n in sales.MAX_LENGTHS.items()],
         F.count_if(F.col("row_seq") <= 0).alias("row_seq_positive"),
@@ -197,9 +198,11 @@ def _check_batch(facts: DataFrame, batch_id: str) -> None:
     keys = checks.key_repeats(batch, sales.FACT_KEY).select(F.col("rows_in_repeats").alias("fact_natural_key"))
     sks = checks.key_repeats(batch, ["sale_sk"]).select(F.col("rows_in_repeats").alias("fact_pk"))
     found = rows.crossJoin(keys).crossJoin(sks).first().asDict()
+    batch_rows = found.pop("_batch_rows")
     bad = {k: v for k, v in found.items() if v}
     if bad:
         raise LoadError("constraint violations: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items())))
+    return batch_rows
 
 
 def load_batch(
@@ -281,11 +284,13 @@ def publish_steps(
     step_done("dimensions")
 
     keyed = star.resolve_keys(valid, products, countries, dates)
-    current = wh.table("sales_fact", batch_id) if withdraw and _has_version(wh, "sales_fact", batch_id) else wh.table("sales_fact", base)
+    # A run that re-merges under its own batch id reads the version it is about to replace; only then
+    # is the merge materialised first. Otherwise the merge is written once, straight to the version.
+    rereads_own = (withdraw and _has_version(wh, "sales_fact", batch_id)) or base == batch_id
+    current = wh.table("sales_fact", batch_id if rereads_own else base)
     merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
-    facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True))
-    _check_batch(facts, batch_id)
-    fact_rows = facts.where(F.col("batch_id") == batch_id).count()
+    facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True) if rereads_own else merged)
+    fact_rows = _check_batch(facts, batch_id)
     step_done("fact")
 
     snapshot_batch(wh, facts, batch_id, clock)
