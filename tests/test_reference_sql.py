@@ -34,6 +34,7 @@ CASES = {
     "quality_waterfall": (jobs.quality_waterfall, quality.QUALITY_WATERFALL_SQL),
     "profile_source": (jobs.profile_source, quality.PROFILE_SOURCE_SQL),
     "duplicate_crosscheck": (jobs.duplicate_crosscheck, quality.DUPLICATE_CROSSCHECK_SQL),
+    "top_duplicate_groups": (jobs.top_duplicate_groups, quality.TOP_DUPLICATE_GROUPS_SQL),
     "latest_run": (jobs.latest_run, audit.LATEST_RUN_SQL),
     "run_summary": (jobs.run_summary, audit.RUN_SUMMARY_SQL),
     "run_throughput": (jobs.run_throughput, audit.RUN_THROUGHPUT_SQL),

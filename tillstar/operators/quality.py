@@ -497,3 +497,19 @@ SELECT CAST(groups AS BIGINT) AS repeated_groups, CAST(surplus AS BIGINT) AS sur
   CAST(surplus - dups AS BIGINT) AS difference
 FROM t
 """
+
+TOP_DUPLICATE_GROUPS_SQL = f"""
+WITH h AS (
+  SELECT sha256(to_json([invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id,
+      country]::VARCHAR[])) AS row_hash, source_file, row_seq, invoice_no, stock_code
+  FROM ({REASONED_LINES_SQL}) r
+), g AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY row_hash) AS copies,
+    ROW_NUMBER() OVER (PARTITION BY row_hash ORDER BY source_file, row_seq) AS rn
+  FROM h
+)
+SELECT row_hash, CAST(copies AS BIGINT) AS copies, source_file AS kept_source_file, row_seq AS kept_row_seq,
+  invoice_no, stock_code
+FROM g WHERE rn = 1 AND copies >= 2
+ORDER BY copies DESC, kept_source_file, kept_row_seq LIMIT 10
+"""
