@@ -152,3 +152,24 @@ def test_waterfall_laws(spark, data_dir):
     w = {r["step"]: r["row_count"] for r in quality.quality_waterfall(quality.classify_staged(quality.stage_lines(raw, "", None, row_ids=True))).collect()}
     assert w["type_error"] + w["duplicate"] + w["bad_quantity"] + w["bad_price"] == w["rejected"]
     assert w["rejected"] + w["valid"] == w["source_rows"] == raw.count()
+
+
+def test_hot_fingerprint_holding_a_third_of_rows(spark):
+    # Made-up batch: one sheet row copied into a third of all rows, spread over two files and
+    # positioned so that the kept copy (least position) sits in the second file.
+    others = [
+        ("inbox/a.xlsx", 1000 + i, str(5000 + i), "P", "ITEM", "2", "2011-03-01 10:00:00", "1.5", "7", "Spain")
+        for i in range(2000)
+    ]
+    hot = [
+        (f, seq, "9001", "HOT", "MUG", "1", "2011-03-02 10:00:00", "2", None, "France")
+        for f, seq in [("inbox/b.xlsx", s) for s in range(2, 1002)] + [("inbox/a.xlsx", s) for s in range(5000, 5001)]
+    ]
+    rows = others + hot
+    raw = spark.createDataFrame(rows, sales.RAW_SCHEMA).repartition(8)
+    expected, _ = brute_force([dict(zip(sales.RAW_SCHEMA.fieldNames(), r)) for r in rows])
+    classified = quality.classify_lines(raw)
+    got = {r["reason"]: r["n"] for r in classified.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert got == expected == {None: 2001, "DUPLICATE": 1000}
+    kept = classified.where(F.col("invoice_no") == "9001").where(F.col("reason").isNull()).collect()
+    assert [(r["source_file"], r["row_seq"]) for r in kept] == [("inbox/a.xlsx", 5000)]
