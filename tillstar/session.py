@@ -7,6 +7,7 @@ has none, as in local runs and tests.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -46,8 +47,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers (Arrow-batched operators run there).
 
-    The package's modules are zipped once per Spark application and added with ``addPyFile``, which
-    distributes them to every executor.
+    The package's modules are zipped in memory once per Spark application, written under the
+    session's checkpoint folder (shared storage on a cluster) through Hadoop's file system, and added
+    with ``addPyFile``, which distributes the archive to every executor.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -55,14 +57,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    fd, archive = tempfile.mkstemp(prefix="tillstar-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(archive, "w") as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, parent))
+    archive = f"{checkpoint_root(spark)}/tillstar-package-{uuid.uuid4().hex[:12]}.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
