@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tillstar.operators import audit, checks, kpis, quality
+from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.plans import jobs
 
 CASES = {
@@ -30,6 +30,12 @@ CASES = {
     "orphan_facts": (jobs.orphan_facts, checks.ORPHAN_FACTS_SQL),
     "dimension_key_duplicates": (jobs.dimension_key_duplicates, checks.DIMENSION_KEY_DUPLICATES_SQL),
     "rule_violations": (jobs.rule_violations, checks.RULE_VIOLATIONS_SQL),
+    "fact_merge_summary": (jobs.fact_merge_summary, star.fact_merge_summary_sql(quality.CLASSIFIED_LINES_SQL)),
+    "check_constraints": (jobs.check_constraints, checks.CHECK_CONSTRAINTS_SQL),
+    "product_description_changes": (
+        jobs.product_description_changes, star.product_description_changes_sql(quality.CLASSIFIED_LINES_SQL)
+    ),
+    "new_dimension_members": (jobs.new_dimension_members, star.new_dimension_members_sql(quality.CLASSIFIED_LINES_SQL)),
     "rejects_by_source_file": (jobs.rejects_by_source_file, quality.REJECTS_BY_SOURCE_FILE_SQL),
     "quality_waterfall": (jobs.quality_waterfall, quality.QUALITY_WATERFALL_SQL),
     "profile_source": (jobs.profile_source, quality.PROFILE_SOURCE_SQL),

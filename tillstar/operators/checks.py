@@ -327,3 +327,46 @@ SELECT CAST(COUNT(*) FILTER (WHERE unit_price <= 0) AS BIGINT) AS bad_price,
     AS BIGINT) AS total_mismatch
 FROM sales_fact
 """
+
+
+def _rows_in_repeats_sql(table: str, keys: str) -> str:
+    return f"(SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM {table} GROUP BY {keys} HAVING COUNT(*) > 1) g)"
+
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH f AS (
+  SELECT COUNT(*) FILTER (WHERE sale_sk IS NULL OR invoice_no IS NULL OR stock_code IS NULL OR source_file IS NULL
+      OR row_seq IS NULL OR product_sk IS NULL OR country_sk IS NULL OR date_sk IS NULL OR quantity IS NULL
+      OR unit_price IS NULL OR line_total IS NULL OR is_cancellation IS NULL OR invoice_date IS NULL
+      OR batch_id IS NULL OR created_at IS NULL OR updated_at IS NULL) AS fact_not_null,
+    COUNT(*) FILTER (WHERE length(invoice_no) > 20) AS invoice_no_length,
+    COUNT(*) FILTER (WHERE length(stock_code) > 50) AS stock_code_length,
+    COUNT(*) FILTER (WHERE length(batch_id) > 64) AS batch_id_length,
+    COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_sk = s.product_sk)) AS fk_product,
+    COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM country_dim c WHERE c.country_sk = s.country_sk)) AS fk_country,
+    COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.date_sk = s.date_sk)) AS fk_date,
+    COUNT(*) FILTER (WHERE row_seq <= 0) AS row_seq_positive,
+    COUNT(*) FILTER (WHERE unit_price <= 0) AS price_positive,
+    COUNT(*) FILTER (WHERE NOT is_cancellation AND quantity <= 0) AS sale_quantity_positive
+  FROM sales_fact s
+), v AS (
+  SELECT 'fact_not_null' AS constraint_name, fact_not_null AS violations FROM f
+  UNION ALL SELECT 'fact_pk', {_rows_in_repeats_sql("sales_fact", "sale_sk")}
+  UNION ALL SELECT 'fact_natural_key', {_rows_in_repeats_sql("sales_fact", "invoice_no, stock_code, source_file, row_seq")}
+  UNION ALL SELECT 'invoice_no_length', invoice_no_length FROM f
+  UNION ALL SELECT 'stock_code_length', stock_code_length FROM f
+  UNION ALL SELECT 'batch_id_length', batch_id_length FROM f
+  UNION ALL SELECT 'fk_product', fk_product FROM f
+  UNION ALL SELECT 'fk_country', fk_country FROM f
+  UNION ALL SELECT 'fk_date', fk_date FROM f
+  UNION ALL SELECT 'row_seq_positive', row_seq_positive FROM f
+  UNION ALL SELECT 'price_positive', price_positive FROM f
+  UNION ALL SELECT 'sale_quantity_positive', sale_quantity_positive FROM f
+  UNION ALL SELECT 'product_code_unique', {_rows_in_repeats_sql("product_dim", "stock_code")}
+  UNION ALL SELECT 'country_unique', {_rows_in_repeats_sql("country_dim", "country")}
+  UNION ALL SELECT 'date_unique', {_rows_in_repeats_sql("date_dim", "day_date")}
+  UNION ALL SELECT 'date_ranges', (SELECT COUNT(*) FROM date_dim
+    WHERE day NOT BETWEEN 1 AND 31 OR month NOT BETWEEN 1 AND 12 OR quarter NOT BETWEEN 1 AND 4)
+)
+SELECT constraint_name, CAST(violations AS BIGINT) AS violations FROM v
+"""

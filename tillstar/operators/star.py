@@ -238,3 +238,81 @@ def fact_merge_summary(facts: DataFrame, lines: DataFrame) -> DataFrame:
     spark = facts.sparkSession
     all_actions = spark.createDataFrame([("INSERT",), ("UPDATE",), ("SAME",)], "action string")
     return all_actions.join(counts, "action", "left").select("action", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the previews, over the classification SQL's valid lines; the
+# tests use it as an independent statement of what the previews return.
+
+
+def _valid_lines_sql(classified_sql: str) -> str:
+    return f"SELECT * FROM ({classified_sql}) c WHERE reason IS NULL"
+
+
+def product_description_changes_sql(classified_sql: str) -> str:
+    return f"""
+WITH v AS ({_valid_lines_sql(classified_sql)}), incoming AS (
+  SELECT stock_code, description AS new_description FROM (
+    SELECT stock_code, description, ROW_NUMBER() OVER (
+        PARTITION BY stock_code ORDER BY invoice_date DESC NULLS LAST, source_file DESC, row_seq DESC) AS rn
+    FROM v
+  ) t WHERE rn = 1
+)
+SELECT p.product_sk, p.stock_code, p.description AS old_description, i.new_description
+FROM product_dim p JOIN incoming i ON p.stock_code = i.stock_code
+WHERE p.description IS DISTINCT FROM i.new_description
+"""
+
+
+def new_dimension_members_sql(classified_sql: str) -> str:
+    return f"""
+WITH v AS ({_valid_lines_sql(classified_sql)})
+SELECT 'product' AS dimension, stock_code AS member, CAST(COUNT(*) AS BIGINT) AS lines FROM v
+WHERE NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.stock_code = v.stock_code) GROUP BY stock_code
+UNION ALL
+SELECT 'country', country, CAST(COUNT(*) AS BIGINT) FROM v
+WHERE NOT EXISTS (SELECT 1 FROM country_dim c WHERE c.country = v.country) GROUP BY country
+UNION ALL
+SELECT 'date', strftime(CAST(invoice_date AS DATE), '%Y-%m-%d'), CAST(COUNT(*) AS BIGINT) FROM v
+WHERE NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.day_date = CAST(v.invoice_date AS DATE))
+GROUP BY CAST(invoice_date AS DATE)
+"""
+
+
+def _member_keys_sql(dim: str, key: str, sk: str, incoming: str) -> str:
+    """Smallest key per business key after the batch's absent members get max + 1, + 2, ... in key order."""
+    return f"""(
+  SELECT {key}, MIN({sk}) AS {sk} FROM (
+    SELECT {key}, {sk} FROM {dim}
+    UNION ALL
+    SELECT {key}, (SELECT COALESCE(MAX({sk}), 0) FROM {dim}) + ROW_NUMBER() OVER (ORDER BY {key} ASC NULLS FIRST)
+    FROM (SELECT DISTINCT {key} FROM ({incoming}) i WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = i.{key})) n
+  ) u GROUP BY {key}
+)"""
+
+
+def fact_merge_summary_sql(classified_sql: str) -> str:
+    valid = f"SELECT *, CAST(invoice_date AS DATE) AS day_date FROM ({_valid_lines_sql(classified_sql)}) c"
+    compared = [c for c in MERGED_COLUMNS if c != "batch_id"]
+    differs = " OR ".join(f"k.{c} IS DISTINCT FROM f.{c}" for c in compared)
+    return f"""
+WITH v AS ({valid}),
+pk AS {_member_keys_sql("product_dim", "stock_code", "product_sk", "SELECT stock_code FROM v")},
+ck AS {_member_keys_sql("country_dim", "country", "country_sk", "SELECT country FROM v")},
+dk AS {_member_keys_sql("date_dim", "day_date", "date_sk", "SELECT day_date FROM v")},
+k AS (
+  SELECT v.invoice_no, v.stock_code, v.source_file, v.row_seq, pk.product_sk, ck.country_sk, dk.date_sk,
+    v.customer_id, v.quantity, v.unit_price, v.line_total, v.is_cancellation, v.invoice_date
+  FROM v LEFT JOIN pk ON v.stock_code = pk.stock_code LEFT JOIN ck ON v.country = ck.country
+    LEFT JOIN dk ON v.day_date = dk.day_date
+), m AS (
+  SELECT bool_or(f.sale_sk IS NOT NULL) AS matched, bool_or(f.sale_sk IS NOT NULL AND ({differs})) AS any_diff
+  FROM k LEFT JOIN sales_fact f ON k.invoice_no = f.invoice_no AND k.stock_code = f.stock_code
+    AND k.source_file = f.source_file AND k.row_seq = f.row_seq
+  GROUP BY k.invoice_no, k.stock_code, k.source_file, k.row_seq
+), a AS (
+  SELECT CASE WHEN NOT matched THEN 'INSERT' WHEN any_diff THEN 'UPDATE' ELSE 'SAME' END AS action FROM m
+)
+SELECT x.action, CAST(COUNT(a.action) AS BIGINT) AS lines
+FROM (VALUES ('INSERT'), ('UPDATE'), ('SAME')) x(action) LEFT JOIN a ON a.action = x.action GROUP BY x.action
+"""
