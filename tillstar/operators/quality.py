@@ -421,7 +421,7 @@ SELECT source_file, row_seq, invoice_no, stock_code,
   CASE WHEN reason IS NULL THEN cust END AS customer_id,
   CASE WHEN reason IS NULL THEN COALESCE(country, 'UNKNOWN') ELSE country END AS country,
   CASE WHEN reason IS NULL THEN is_cancel END AS is_cancellation,
-  CASE WHEN reason IS NULL THEN CAST(price * qty AS DECIMAL(20,4)) END AS line_total,
+  CASE WHEN reason IS NULL THEN TRY_CAST(CAST(price AS DECIMAL(38,4)) * qty AS DECIMAL(20,4)) END AS line_total,
   reason
 FROM ({REASONED_LINES_SQL}) r
 """
