@@ -17,6 +17,7 @@ import datetime as _dt
 import logging
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -290,11 +291,17 @@ def publish_steps(
     current = wh.table("sales_fact", batch_id if rereads_own else base)
     merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
     facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True) if rereads_own else merged)
-    fact_rows = _check_batch(facts, batch_id)
-    step_done("fact")
+    # The check and the snapshot read only this batch's facts: one scan of the new version keeps them
+    # (batch-sized, memory then local disk); a lost block is recomputed from the written version.
+    batch_facts = facts.where(F.col("batch_id") == batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact_rows = _check_batch(batch_facts, batch_id)
+        step_done("fact")
 
-    snapshot_batch(wh, facts, batch_id, clock)
-    step_done("snapshot")
+        snapshot_batch(wh, batch_facts, batch_id, clock)
+        step_done("snapshot")
+    finally:
+        batch_facts.unpersist()
     return {
         "batch_id": batch_id,
         "started_at": state.get("started_at"),
