@@ -7,6 +7,7 @@ import pytest
 
 from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.plans import jobs
+from tillstar.sources import manifest
 
 CASES = {
     "overall_kpis": (jobs.overall_kpis, kpis.OVERALL_KPIS_SQL),
@@ -30,6 +31,7 @@ CASES = {
     "orphan_facts": (jobs.orphan_facts, checks.ORPHAN_FACTS_SQL),
     "dimension_key_duplicates": (jobs.dimension_key_duplicates, checks.DIMENSION_KEY_DUPLICATES_SQL),
     "rule_violations": (jobs.rule_violations, checks.RULE_VIOLATIONS_SQL),
+    "verify_manifest": (jobs.verify_manifest, manifest.VERIFY_MANIFEST_SQL),
     "fact_merge_summary": (jobs.fact_merge_summary, star.fact_merge_summary_sql(quality.CLASSIFIED_LINES_SQL)),
     "check_constraints": (jobs.check_constraints, checks.CHECK_CONSTRAINTS_SQL),
     "product_description_changes": (

@@ -25,3 +25,12 @@ def verify_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
         .otherwise(F.lit("MISMATCH"))
     )
     return j.select("path", "expected_sha256", "actual_sha256", "expected_bytes", "actual_bytes", status.alias("status"))
+
+
+# The manifest check in DuckDB SQL, used by the tests as an independent statement of its result.
+VERIFY_MANIFEST_SQL = """
+SELECT m.path, m.sha256 AS expected_sha256, sha256(f.content) AS actual_sha256, m.size_bytes AS expected_bytes,
+  CAST(octet_length(f.content) AS BIGINT) AS actual_bytes,
+  CASE WHEN f.path IS NULL THEN 'MISSING' WHEN lower(m.sha256) = sha256(f.content) THEN 'OK' ELSE 'MISMATCH' END AS status
+FROM file_manifest m LEFT JOIN landing_files f ON f.path = m.path
+"""
