@@ -139,10 +139,12 @@ def classify_staged(staged: DataFrame) -> DataFrame:
     if "_rowid" not in staged.columns:
         staged = staged.withColumn("_rowid", F.monotonically_increasing_id())
     parsed = with_parsed(staged)
+    # Type errors are left out inside the aggregate rather than by a filter before it, so both uses of
+    # the rows read the same input plan and a spread-out input is shuffled once, not twice.
+    typed_ok = ~F.col("type_error")
     repeated = (
-        parsed.where(~F.col("type_error"))
-        .groupBy("row_hash")
-        .agg(F.count(F.lit(1)).alias("_copies"), F.min(_position()).alias("_kept"))
+        parsed.groupBy("row_hash")
+        .agg(F.count_if(typed_ok).alias("_copies"), F.min(F.when(typed_ok, _position())).alias("_kept"))
         .where(F.col("_copies") > 1)
     )
     joined = parsed.join(repeated, "row_hash", "left")
