@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum, percent, ratio_4
 from tillstar.operators.keys import assign_sequence
+from tillstar.session import checkpoint_root
 
 def _sale() -> Column:
     return ~F.col("is_cancellation")
@@ -128,7 +129,9 @@ def product_ranking(facts: DataFrame, products: DataFrame) -> DataFrame:
     joined = facts.drop("stock_code", "description").join(
         products.select("product_sk", "stock_code", "description"), "product_sk"
     )
-    m = sales_measures(joined, ["stock_code", "description"])
+    # One row per product, used twice below: written once so the fact is aggregated once.
+    checkpoint_root(facts.sparkSession)
+    m = sales_measures(joined, ["stock_code", "description"]).checkpoint(eager=True)
     ranked_keys = assign_sequence(
         m.select("units_cancelled", "units_sold", "stock_code")
         .withColumn("units_net", F.col("units_sold") - F.col("units_cancelled"))
