@@ -31,6 +31,11 @@ CASES = {
     "orphan_facts": (jobs.orphan_facts, checks.ORPHAN_FACTS_SQL),
     "dimension_key_duplicates": (jobs.dimension_key_duplicates, checks.DIMENSION_KEY_DUPLICATES_SQL),
     "rule_violations": (jobs.rule_violations, checks.RULE_VIOLATIONS_SQL),
+    "streaming_monthly_revenue": (
+        jobs.streaming_monthly_revenue, kpis.dirty_lines_monthly_revenue_sql(quality.CLASSIFIED_LINES_SQL)
+    ),
+    "streaming_reject_counts": (jobs.streaming_reject_counts, quality.REJECTS_BY_SOURCE_FILE_SQL),
+    "stream_load_landing": (jobs.stream_load_landing, quality.OUTCOME_COUNTS_SQL),
     "verify_manifest": (jobs.verify_manifest, manifest.VERIFY_MANIFEST_SQL),
     "fact_merge_summary": (jobs.fact_merge_summary, star.fact_merge_summary_sql(quality.CLASSIFIED_LINES_SQL)),
     "check_constraints": (jobs.check_constraints, checks.CHECK_CONSTRAINTS_SQL),

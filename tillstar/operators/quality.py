@@ -515,3 +515,8 @@ SELECT row_hash, CAST(copies AS BIGINT) AS copies, source_file AS kept_source_fi
 FROM g WHERE rn = 1 AND copies >= 2
 ORDER BY copies DESC, kept_source_file, kept_row_seq LIMIT 10
 """
+
+# Rows per outcome of the classification (reason NULL for valid lines); outcomes without rows are absent.
+OUTCOME_COUNTS_SQL = f"""
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({REASONED_LINES_SQL}) r GROUP BY reason
+"""
