@@ -46,20 +46,53 @@ TYPED_FIELDS = {
 TYPED_NAMES = {"quantity": "qty", "unit_price": "price", "invoice_date": "ts", "customer_id": "cust"}
 
 
-def spread_input(raw: DataFrame, keys: list[str] = sales.POSITION) -> DataFrame:
-    """Spread an input with fewer splits than the session's cores over all of them.
+# Inputs up to this size are cheap to shuffle; larger ones are spread only when their splits are oversized.
+SMALL_SPREAD_BYTES = 1 << 30
+
 
-    A landing batch that arrives as one large file with one row group is read by a single task, and
-    every row-local step (cleaning, parsing, fingerprints) would run there. Hashing on the row position
-    spreads it; inputs that already have enough splits, as on a cluster, are left alone, so no shuffle
-    is added at scale.
+def spread_input(raw: DataFrame, keys: list[str] = sales.POSITION) -> DataFrame:
+    """Spread an input that arrives in too few, too large splits over more tasks.
+
+    A landing batch that arrives as one large file with one row group (or an unsplittable file) is
+    read by a single task, and every row-local step (cleaning, parsing, fingerprints) would run there.
+    Hashing on the row position spreads it. The input is left alone when it already has a split per
+    core, or when it is large and its splits are of normal size (as on a cluster, where a shuffle of
+    the whole batch would cost more than it gains); a large input with oversized splits is spread into
+    as many partitions as its size fills at ``spark.sql.files.maxPartitionBytes``.
     """
     if raw.isStreaming:
         return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = raw.rdd.getNumPartitions()
+    if splits >= cores:
+        return raw
+    size = _estimated_bytes(raw)
+    if size is None:
+        return raw
+    if size <= SMALL_SPREAD_BYTES:
+        return raw.repartition(cores, *keys)
+    target = max(1, _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")))
+    if size / splits <= 2 * target:
         return raw
-    return raw.repartition(cores, *keys)
+    return raw.repartition(min(cores, -(-size // target)), *keys)
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), or None where unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:  # no JVM-side plan (e.g. a remote session): treat the size as unknown
+        return None
+
+
+def _bytes_setting(value: str) -> int:
+    """A Spark size setting such as ``134217728``, ``128m`` or ``128MB`` in bytes."""
+    text = value.strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
 
 
 def clean_lines(raw: DataFrame, fields: list[str] = sales.RAW_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
