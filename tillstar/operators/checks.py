@@ -81,10 +81,16 @@ def rule_violations(facts: DataFrame) -> DataFrame:
 
 
 def idempotency_gap(facts: DataFrame) -> DataFrame:
-    """Fact rows against distinct natural keys (a key with a NULL still counts)."""
-    rows = facts.agg(F.count(F.lit(1)).alias("fact_rows"))
-    keys = facts.select(*sales.FACT_KEY).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-    return rows.crossJoin(keys).withColumn("gap", F.col("fact_rows") - F.col("distinct_keys"))
+    """Fact rows against distinct natural keys (a key with a NULL still counts), in one pass.
+
+    Rows are counted per key (partial aggregation absorbs repeated keys map-side); the key groups
+    then give both the number of rows and the number of distinct keys.
+    """
+    per_key = facts.groupBy(*sales.FACT_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+    ).withColumn("gap", F.col("fact_rows") - F.col("distinct_keys"))
 
 
 CONSTRAINTS = [
@@ -120,18 +126,24 @@ def constraint_violations(
             ~F.col("day").between(1, 31) | ~F.col("month").between(1, 12) | ~F.col("quarter").between(1, 4)
         ).alias("date_ranges")
     )
-    wide = (
-        row_level.crossJoin(fk)
-        .crossJoin(key_repeats(facts, ["sale_sk"]).select(F.col("rows_in_repeats").alias("fact_pk")))
-        .crossJoin(key_repeats(facts, sales.FACT_KEY).select(F.col("rows_in_repeats").alias("fact_natural_key")))
-        .crossJoin(key_repeats(products, ["stock_code"]).select(F.col("rows_in_repeats").alias("product_code_unique")))
-        .crossJoin(key_repeats(countries, ["country"]).select(F.col("rows_in_repeats").alias("country_unique")))
-        .crossJoin(key_repeats(dates, ["day_date"]).select(F.col("rows_in_repeats").alias("date_unique")))
-        .crossJoin(date_ranges)
-    )
-    return _stack(wide, [(c, c) for c in CONSTRAINTS], "constraint_name", "violations").select(
-        "constraint_name", F.col("violations").cast("bigint")
-    )
+    # Each part is one row of counts; as (constraint_name, violations) rows they stack with a union.
+    parts = [
+        _stack(row_level, [(c, c) for c in row_level.columns], "constraint_name", "violations"),
+        _stack(fk, [(c, c) for c in fk.columns], "constraint_name", "violations"),
+        _stack(date_ranges, [("date_ranges", "date_ranges")], "constraint_name", "violations"),
+    ]
+    for name, df, keys in [
+        ("fact_pk", facts, ["sale_sk"]),
+        ("fact_natural_key", facts, sales.FACT_KEY),
+        ("product_code_unique", products, ["stock_code"]),
+        ("country_unique", countries, ["country"]),
+        ("date_unique", dates, ["day_date"]),
+    ]:
+        parts.append(key_repeats(df, keys).select(F.lit(name).alias("constraint_name"), F.col("rows_in_repeats").alias("violations")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.select("constraint_name", F.col("violations").cast("bigint"))
 
 
 # ---------------------------------------------------------------------------------------------

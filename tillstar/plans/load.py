@@ -196,9 +196,9 @@ def _check_batch(facts: DataFrame, batch_id: str) -> int:
         F.count_if(F.col("unit_price") <= 0).alias("price_positive"),
         F.count_if(~F.col("is_cancellation") & (F.col("quantity") <= 0)).alias("sale_quantity_positive"),
     )
-    keys = checks.key_repeats(batch, sales.FACT_KEY).select(F.col("rows_in_repeats").alias("fact_natural_key"))
-    sks = checks.key_repeats(batch, ["sale_sk"]).select(F.col("rows_in_repeats").alias("fact_pk"))
-    found = rows.crossJoin(keys).crossJoin(sks).first().asDict()
+    found = rows.first().asDict()
+    for name, keys in [("fact_natural_key", sales.FACT_KEY), ("fact_pk", ["sale_sk"])]:
+        found[name] = checks.key_repeats(batch, keys).first()["rows_in_repeats"]
     batch_rows = found.pop("_batch_rows")
     bad = {k: v for k, v in found.items() if v}
     if bad:
