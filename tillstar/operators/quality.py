@@ -363,16 +363,15 @@ def rejects_by_source_file(classified: DataFrame) -> DataFrame:
 
 
 def duplicate_crosscheck(classified: DataFrame) -> DataFrame:
-    """Fingerprint-group surplus against rows rejected as duplicates."""
-    groups = classified.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n"))
-    hash_side = groups.agg(
+    """Fingerprint-group surplus against rows rejected as duplicates, in one pass over the rows."""
+    groups = classified.groupBy("row_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason") == sales.DUPLICATE).alias("d")
+    )
+    return groups.agg(
         F.count_if(F.col("n") > 1).alias("repeated_groups"),
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("surplus"),
-    )
-    dup_side = classified.agg(F.count_if(F.col("reason") == sales.DUPLICATE).alias("duplicates"))
-    return hash_side.crossJoin(dup_side).select(
-        "repeated_groups", "surplus", "duplicates", (F.col("surplus") - F.col("duplicates")).alias("difference")
-    )
+        F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("duplicates"),
+    ).withColumn("difference", F.col("surplus") - F.col("duplicates"))
 
 
 def top_duplicate_groups(staged: DataFrame, k: int = 10) -> DataFrame:
