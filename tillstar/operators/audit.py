@@ -118,8 +118,9 @@ def reject_samples(quarantine: DataFrame, run_log: DataFrame, n: int = 7) -> Dat
 def reject_shares(quarantine: DataFrame, run_log: DataFrame) -> DataFrame:
     """Rejects of the latest successful run per reason and their share of its source rows."""
     run = latest_success(run_log)
-    counts = _run_rejects(quarantine, run).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.crossJoin(F.broadcast(run.select("source_rows"))).select(
+    counts = _run_rejects(quarantine, run).groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+    # The run is one row (the latest success), so broadcasting it is bounded.
+    return counts.join(F.broadcast(run.select("batch_id", "source_rows")), "batch_id").select(
         "reason", "row_count", percent(F.col("row_count"), F.col("source_rows"), zero_when_empty=False).alias("pct_of_source")
     )
 
