@@ -38,21 +38,24 @@ def run_summary(run_log: DataFrame) -> DataFrame:
 
 
 def compare_runs(run_log: DataFrame) -> DataFrame:
-    """fact_rows of each SUCCESS row against the previous one; the last two rows are kept."""
+    """fact_rows of each SUCCESS row against the previous one; the last two rows are kept.
+
+    Only the last three rows matter (the last two and the one before them), so a distributed top-k
+    takes them and the lag is computed among those three.
+    """
     ok = run_log.where(F.col("status") == F.lit(sales.SUCCESS)).select("batch_id", "started_at", "fact_rows")
+    last3 = ok.orderBy(F.desc("started_at"), F.desc("batch_id")).limit(3)
     w = Window.orderBy(F.asc("started_at"), F.asc("batch_id"))
-    lagged = ok.withColumn("previous_fact_rows", F.lag("fact_rows").over(w)).withColumn("_n", F.row_number().over(w))
-    total = ok.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        lagged.crossJoin(total)
-        .where(F.col("_n") > F.col("_total") - 2)
-        .select(
-            "batch_id",
-            "started_at",
-            "fact_rows",
-            "previous_fact_rows",
-            (F.col("fact_rows") - F.col("previous_fact_rows")).alias("delta"),
-        )
+    from_end = Window.orderBy(F.desc("started_at"), F.desc("batch_id"))
+    lagged = last3.withColumn("previous_fact_rows", F.lag("fact_rows").over(w)).withColumn(
+        "_from_end", F.row_number().over(from_end)
+    )
+    return lagged.where(F.col("_from_end") <= 2).select(
+        "batch_id",
+        "started_at",
+        "fact_rows",
+        "previous_fact_rows",
+        (F.col("fact_rows") - F.col("previous_fact_rows")).alias("delta"),
     )
 
 
