@@ -25,7 +25,7 @@ from tillstar.llm.common import KEY, lists, only_keys, row_key, written
 from tillstar.llm.components import components
 
 #: Registers of a sketch; four 16-bit registers make one long.
-REGISTERS = 256
+REGISTERS = 512
 #: The first longs are the bands. Two sets of similarity 0.75 share no band with a chance of 0.000005.
 BANDS = 32
 #: Base and rate of the exponential scale.
