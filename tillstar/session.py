@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Rows handed to Python together: whole texts and workbooks are long.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state (kept copy per fingerprint, seen fingerprints) lives in RocksDB off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
