@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.session import scratch_path, ship_package
+from tillstar.session import configure, scratch_path
 
 #: Columns of ``row_key``.
 KEY = ["key_id", "key_text"]
@@ -34,7 +34,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a read of the table, not the work before it.
     """
     spark = df.sparkSession
-    ship_package(spark)
+    configure(spark)
     path = scratch_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import words as w
-from tillstar.session import ship_package
+from tillstar.session import configure
 
 #: Bytes read together, and units of each direction.
 WINDOW, UNITS = 64, 8
@@ -164,7 +164,7 @@ def identify_languages(
     returned; repeated rows get equal results and an empty table gives none.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    configure(spark)
     text = F.col(text_col)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(1))) + 1
     rows = (

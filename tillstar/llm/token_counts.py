@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import ship_package
+from tillstar.session import configure
 
 #: Distinct pre-tokens whose counts a Python worker remembers before it starts afresh.
 REMEMBERED = 700_000
@@ -95,6 +95,6 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     holds ``byte_bpe_50k.tiktoken`` on every executor and defaults to the environment's ``TOKENIZER_DIR``.
     Only the id and the results are returned; repeated rows get equal results and an empty table gives none.
     """
-    ship_package(docs.sparkSession)
+    configure(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.select(F.col(id_col), _count(path)(F.col(text_col)).alias("counts")).select(id_col, "counts.*")
