@@ -1,10 +1,8 @@
-"""Distributed sequence numbers: surrogate keys and ranks without a single-partition window.
+"""Surrogate keys and ranks without a single-partition window.
 
-A global ``row_number()`` moves every row into one task. Here the rows are range-partitioned on the
-ordering, sorted inside each partition and written to the checkpoint folder, so the partition of each
-row and its position inside the partition are fixed. The number of rows per partition (one small row
-per partition) gives each partition its offset, and a row's number is offset + position. Only the
-per-partition counts, a few hundred rows at most, meet in one place.
+A global ``row_number()`` moves every row into one task. Dense numbers are given here by range-partitioning
+the rows on the ordering and sorting each partition; the number of rows per partition gives each partition
+its offset. Keys that only need to be unused are given without any sort or count.
 """
 
 from __future__ import annotations
@@ -12,54 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.session import checkpoint_root
+from tillstar.session import written
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
-# Inputs with at most this many rows (checked with a bounded count) are numbered in one task.
-SMALL_INPUT_ROWS = 200_000
-
-
-def assign_sequence(
-    df: DataFrame,
-    order: list[Column | str],
-    name: str,
-    start: Column | int = 1,
-    partitions: int | None = None,
-) -> DataFrame:
+def assign_sequence(df: DataFrame, order: list[Column | str], name: str, start: Column | int = 1) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order`` (ties in any fixed order).
 
-    A bounded count (``limit(SMALL_INPUT_ROWS + 1)``) proves whether the input is small; a small
-    input is numbered with one window in a single task, anything larger with the distributed scheme.
+    The input is written once, so sampling its ranges doesn't run it again. The sorted rows are written with
+    their partition and position, which fixes both; only one count per partition meets in one place.
     """
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    ordered = written(df, "sequence-input").repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = written(ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}), "sequence")
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", F.coalesce(before, F.lit(0)).alias("_off"))
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     start_col = F.lit(start) if isinstance(start, int) else start
-    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (start_col - 1 + F.row_number().over(w)).cast("bigint"))
-    checkpoint_root(df.sparkSession)
-    n = partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    indexed = ordered.withColumns(
-        {
-            "_pid": F.spark_partition_id(),
-            "_mid": F.monotonically_increasing_id(),
-        }
-    ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
     return (
-        indexed.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (start_col + F.col("_off") + F.col("_pos")).cast("bigint"))
-        .drop("_pid", "_mid", "_pos", "_off")
+        placed.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (start_col + F.col("_off") + position).cast("bigint"))
+        .drop("_pid", "_mid", "_off")
     )
 
 
+def assign_unused(df: DataFrame, name: str, start: int) -> DataFrame:
+    """Add ``name`` with distinct values from ``start`` on, with gaps and in no order.
+
+    The result must be written before it is used more than once.
+    """
+    return df.withColumn(name, F.lit(start) + F.monotonically_increasing_id())
+
+
 def next_key(existing: DataFrame, key: str) -> int:
     """The first unused key above the maximum of ``existing[key]`` (1 on an empty table)."""
     row = existing.agg(F.max(key).alias("m")).first()

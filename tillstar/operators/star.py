@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import sales
-from tillstar.operators.keys import assign_sequence, next_key
+from tillstar.operators.keys import assign_sequence, assign_unused, next_key
 
 
 def _stamp(df: DataFrame, clock) -> DataFrame:
@@ -178,7 +178,7 @@ def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, withdr
         F.when(hit, ts).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     inserts = incoming.join(touched.select(*sales.FACT_KEY), sales.FACT_KEY, "left_anti")
-    inserts = assign_sequence(inserts, sales.FACT_KEY, "sale_sk", start=next_key(facts, "sale_sk"))
+    inserts = assign_unused(inserts, "sale_sk", next_key(facts, "sale_sk"))
     inserts = inserts.withColumns({"created_at": ts, "updated_at": ts})
     return (
         untouched.unionByName(updated.select(*sales.FACT_COLUMNS)).unionByName(inserts.select(*sales.FACT_COLUMNS))

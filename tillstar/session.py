@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package relies on: UTC audit times, adaptive execution (runtime
 # broadcast of small sides, skew-join splitting and partition coalescing), and ANSI casts.
@@ -95,7 +95,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "til
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only when none is configured."""
+    """The session's checkpoint folder; a local session without one gets a fresh temporary folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -104,6 +104,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -111,3 +113,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one job's written tables."""
     return f"{checkpoint_root(spark)}/tillstar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a read of the table, not the work before it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
