@@ -13,12 +13,10 @@ Rows without a reason are valid lines: placeholders fill blank description and c
 total is the exact product of price and quantity.
 
 Scale notes. Parsing and the rules are row-local projections. Duplicate detection never sorts all
-rows: the fingerprints of the batch are aggregated with a map-side partial aggregate, only fingerprint
-groups with more than one row are kept (a small fraction of the batch, which adaptive execution
-broadcasts when its measured size allows), and the rows are matched against them with a left join. A
-hot fingerprint (one content repeated a third of the batch) therefore never lands in a single task.
-Only exact re-reads of the kept position (same file and row number) go through a window, partitioned
-by that position.
+rows: the fingerprints of the batch are aggregated map-side first, and the groups with more than one row
+are written as a table. The rows are joined to that table, so its real size decides on a broadcast; if it
+is too large for one, both sides of the join are plain shuffles, whose hot fingerprints adaptive execution
+splits over several tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +34,7 @@ from tillstar.functions.text import (
     parse_quantity,
     row_fingerprint,
 )
+from tillstar.session import written
 
 TYPED_FIELDS = {
     "quantity": parse_quantity,
@@ -46,53 +45,12 @@ TYPED_FIELDS = {
 TYPED_NAMES = {"quantity": "qty", "unit_price": "price", "invoice_date": "ts", "customer_id": "cust"}
 
 
-# Inputs up to this size are cheap to shuffle; larger ones are spread only when their splits are oversized.
-SMALL_SPREAD_BYTES = 1 << 30
-
-
 def spread_input(raw: DataFrame, keys: list[str] = sales.POSITION) -> DataFrame:
-    """Spread an input that arrives in too few, too large splits over more tasks.
-
-    A landing batch that arrives as one large file with one row group (or an unsplittable file) is
-    read by a single task, and every row-local step (cleaning, parsing, fingerprints) would run there.
-    Hashing on the row position spreads it. The input is left alone when it already has a split per
-    core, or when it is large and its splits are of normal size (as on a cluster, where a shuffle of
-    the whole batch would cost more than it gains); a large input with oversized splits is spread into
-    as many partitions as its size fills at ``spark.sql.files.maxPartitionBytes``.
+    """Deal the rows out by their position, so that cleaning and parsing use all tasks.
+
+    A delivery often arrives as one file with one row group, which a single task would read and parse.
     """
-    if raw.isStreaming:
-        return raw
-    spark = raw.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = raw.rdd.getNumPartitions()
-    if splits >= cores:
-        return raw
-    size = _estimated_bytes(raw)
-    if size is None:
-        return raw
-    if size <= SMALL_SPREAD_BYTES:
-        return raw.repartition(cores, *keys)
-    target = max(1, _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")))
-    if size / splits <= 2 * target:
-        return raw
-    return raw.repartition(min(cores, -(-size // target)), *keys)
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan), or None where unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:  # no JVM-side plan (e.g. a remote session): treat the size as unknown
-        return None
-
-
-def _bytes_setting(value: str) -> int:
-    """A Spark size setting such as ``134217728``, ``128m`` or ``128MB`` in bytes."""
-    text = value.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
+    return raw if raw.isStreaming else raw.repartition(*keys)
 
 
 def clean_lines(raw: DataFrame, fields: list[str] = sales.RAW_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -164,23 +122,19 @@ def classify_staged(staged: DataFrame) -> DataFrame:
     :func:`stage_lines`. Output: one row per input row with the staging columns plus
     ``qty, price, ts, cust, is_cancel, reason, detail, line_total``.
 
-    Plan: one partial/final aggregate over the fingerprints of the rows without type errors keeps the
-    groups with more than one row and their least (source_file, row_seq, row id); the rows are matched
-    to those groups with a left join that adaptive execution broadcasts when the repeated groups are
-    small. No window and no sort of all rows.
+    Plan: one aggregate over the fingerprints of the rows without type errors gives the repeated groups
+    with their least (source_file, row_seq, row id); it is written, and the rows are joined to it.
     """
     if "_rowid" not in staged.columns:
         staged = staged.withColumn("_rowid", F.monotonically_increasing_id())
     parsed = with_parsed(staged)
-    # Type errors are left out inside the aggregate rather than by a filter before it, so both uses of
-    # the rows read the same input plan and a spread-out input is shuffled once, not twice.
     typed_ok = ~F.col("type_error")
     repeated = (
         parsed.groupBy("row_hash")
         .agg(F.count_if(typed_ok).alias("_copies"), F.min(F.when(typed_ok, _position())).alias("_kept"))
         .where(F.col("_copies") > 1)
     )
-    joined = parsed.join(repeated, "row_hash", "left")
+    joined = parsed.join(written(repeated, "repeated-lines"), "row_hash", "left")
     in_group = ~F.col("type_error") & F.col("_kept").isNotNull()
     duplicate = in_group & (_position() != F.col("_kept"))
 
