@@ -34,18 +34,17 @@ def write_table(
     options: dict[str, str],
     mode: str = "overwrite",
     batch_size: int = 1000,
-    partitions: int = 8,
+    partitions: int | None = None,
     truncate: bool = True,
 ) -> None:
-    """Write ``df`` to ``table`` in batches from up to ``partitions`` parallel connections."""
+    """Write ``df`` to ``table`` in batches, one connection per task; ``partitions`` limits the connections."""
     (
-        df.coalesce(partitions)
+        (df.coalesce(partitions) if partitions else df)
         .write.format("jdbc")
         .options(**options)
         .option("dbtable", table)
         .option("batchsize", str(batch_size))
         .option("truncate", "true" if truncate else "false")
-        .option("numPartitions", str(partitions))
         .mode(mode)
         .save()
     )

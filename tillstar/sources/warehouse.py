@@ -7,8 +7,9 @@ folder and a load publishes by appending one run-log row:
 ``reject_history/batch=<id>/``   quarantine rows of one batch; a retry of the batch replaces its folder.
 ``staging/batch=<id>/``          staging rows of one batch, replaced per batch.
 ``valid_lines/batch=<id>/``      valid typed lines of one batch, replaced per batch.
-``<table>/version=<id>/``        a full version of ``sales_fact``, ``product_dim``, ``country_dim``,
-                                 ``date_dim`` and ``kpi_snapshot`` written by load ``<id>``.
+``kpi_snapshot/batch=<id>/``     the indicators of one batch, visible once its run has succeeded.
+``<table>/version=<id>/``        a full version of ``sales_fact``, ``product_dim``, ``country_dim`` and
+                                 ``date_dim`` written by load ``<id>``.
 
 The current version of a table is the one written by the latest SUCCESS run of the run log; versions
 of unfinished or failed runs are never read, so a failed load changes only the run log and the
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tillstar import sales
 
-VERSIONED = ["sales_fact", "product_dim", "country_dim", "date_dim", "kpi_snapshot"]
-HISTORY = ["reject_history", "staging", "valid_lines"]
+VERSIONED = ["sales_fact", "product_dim", "country_dim", "date_dim"]
+HISTORY = ["reject_history", "staging", "valid_lines", "kpi_snapshot"]
 SCHEMAS = {
     "load_runs": sales.RUN_LOG_SCHEMA,
     "reject_history": sales.QUARANTINE_SCHEMA,
@@ -116,10 +117,7 @@ class Warehouse:
         path = f"{self.root}/{name}/batch={batch_id}"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             return None
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # an empty batch folder holds no data files
-            return None
+        return self.spark.read.parquet(path)
 
     def published_batch(self, name: str) -> str | None:
         """The batch whose version of ``name`` is current, None when the seed is current."""
@@ -133,25 +131,29 @@ class Warehouse:
             for c in child_names(self.spark, f"{self.root}/{name}")
             if c.startswith("version=")
         }
+        versions = [v for v in versions if path_exists(self.spark, f"{self.root}/{name}/version={v}/_SUCCESS")]
         if not versions:
             return None
-        ok = (
+        latest = (
             self.run_log()
-            .where(F.col("status") == sales.SUCCESS)
-            .select("batch_id", "started_at")
-            .distinct()
+            .where((F.col("status") == sales.SUCCESS) & F.col("batch_id").isin(versions))
             .orderBy(F.desc("started_at"), F.desc("batch_id"))
-            .collect()
+            .first()
         )
-        for row in ok:
-            if row["batch_id"] in versions and path_exists(
-                self.spark, f"{self.root}/{name}/version={row['batch_id']}/_SUCCESS"
-            ):
-                return row["batch_id"]
-        return None
+        return latest["batch_id"] if latest else None
+
+    def snapshots(self) -> DataFrame:
+        """The KPI snapshots of all batches whose run succeeded, one row per batch."""
+        stored = self.history("kpi_snapshot")
+        if stored is None:
+            return self.spark.createDataFrame([], sales.TABLE_DDL["kpi_snapshot"])
+        succeeded = self.run_log().where(F.col("status") == sales.SUCCESS).select("batch_id")
+        return stored.join(succeeded, "batch_id", "left_semi")
 
     def table(self, name: str, batch_id: str | None = None) -> DataFrame | None:
         """The current version of a versioned table, or the version written by ``batch_id``."""
+        if name == "kpi_snapshot":
+            return self.snapshots()
         version = batch_id or self.published_batch(name)
         if version is not None:
             return self.spark.read.parquet(f"{self.root}/{name}/version={version}")
@@ -170,7 +172,7 @@ class Warehouse:
         """Replace one batch of a history table and return the written rows."""
         path = f"{self.root}/{name}/batch={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        return self.batch(name, batch_id) or self.spark.createDataFrame([], df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_version(self, name: str, batch_id: str, df: DataFrame) -> DataFrame:
         """Write load ``batch_id``'s version of a table (unpublished until the run succeeds)."""

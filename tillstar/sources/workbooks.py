@@ -168,20 +168,18 @@ def parse_workbook(content: bytes, sheet: str = SHEET_NAME, width: int = len(sal
 def _parse_batches(batches):
     cols = ["source_file", "row_seq", *sales.RAW_FIELDS, "error"]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                for row_seq, values in parse_workbook(bytes(content)):
-                    out.append([path, row_seq, *values, None])
-            except Exception as exc:  # an unreadable file yields one error row and no data rows
-                out.append([path, None, *([None] * len(sales.RAW_FIELDS)), f"{type(exc).__name__}: {exc}"])
-        yield pd.DataFrame(out, columns=cols).astype({"row_seq": "Int64"})
+                out = [[path, row_seq, *values, None] for row_seq, values in parse_workbook(bytes(content))]
+            except Exception as exc:  # a file that isn't readable to its end yields one error row and no data rows
+                out = [[path, None, *([None] * len(sales.RAW_FIELDS)), f"{type(exc).__name__}: {exc}"]]
+            yield pd.DataFrame(out, columns=cols).astype({"row_seq": "Int64"})
 
 
 def parse_landing_files(files: DataFrame) -> DataFrame:
     """Data rows and per-file error rows (``error`` not NULL) of every landing workbook.
 
-    Files are spread one per task so large inboxes parse in parallel.
+    Files are dealt out by path so large inboxes parse in parallel; a task holds one file's rows at a time.
     """
     n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
     return files.select("path", "content").repartition(n, "path").mapInPandas(_parse_batches, PARSED_SCHEMA)
