@@ -65,16 +65,27 @@ def _batch_or_empty(wh: Warehouse, name: str, batch_id: str | None, like: DataFr
 # -- landing batch ---------------------------------------------------------------------------
 
 
+def _staged_run(spark, folder, name: str) -> tuple[Warehouse, str, DataFrame]:
+    """A fresh warehouse with an open run, its landing batch staged and the source rows on the run log."""
+    wh = _warehouse(spark, folder, name)
+    batch_id = loading.open_run(wh, f"{folder}/invoice_lines.parquet").first()["batch_id"]
+    raw = _read(spark, folder, "invoice_lines")
+    staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, loading.now()))
+    loading.record_source_count(wh, batch_id, raw.count(), staged.count())
+    return wh, batch_id, staged
+
+
 def classify_lines(spark, folder):
-    (raw,) = _tables(spark, folder, "invoice_lines")
-    return quality.classify_lines(raw)
+    """Classify the landing batch; its valid lines and quarantine rows are stored."""
+    wh, batch_id, staged = _staged_run(spark, folder, "classify")
+    classified, _ = loading.classify_batch(wh, staged, batch_id, loading.now())
+    return quality.typed_view(classified)
 
 
 def stage_lines(spark, folder):
-    (raw,) = _tables(spark, folder, "invoice_lines")
-    return quality.stage_lines(raw, "staging-preview", loading.now()).select(
-        "batch_id", *sales.POSITION, *sales.RAW_FIELDS, "row_hash", "loaded_at"
-    )
+    """Stage the landing batch and return the staging table's rows."""
+    _, _, staged = _staged_run(spark, folder, "stage")
+    return staged.select("batch_id", *sales.POSITION, *sales.RAW_FIELDS, "row_hash", "loaded_at")
 
 
 def dirty_lines_monthly_revenue(spark, folder):
@@ -307,29 +318,30 @@ def full_load(spark, folder):
     return loading.load_batch(wh, raw, source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
 
 
+def _dimensions(wh: Warehouse, valid: DataFrame, names: list[str]) -> list[DataFrame]:
+    """Upsert dimensions from valid lines and write them; returns the tables as read back."""
+    upserts = {"product_dim": star.upsert_products, "country_dim": star.insert_countries, "date_dim": star.upsert_dates}
+    return [wh.write_version(n, "dimension-load", upserts[n](wh.table(n), valid, loading.now())) for n in names]
+
+
 def load_product_dim(spark, folder):
-    (p,) = _tables(spark, folder, "product_dim")
-    return star.upsert_products(p, _valid(spark, folder), loading.now())
+    return _dimensions(_warehouse(spark, folder, "products"), _valid(spark, folder), ["product_dim"])[0]
 
 
 def load_country_dim(spark, folder):
-    (c,) = _tables(spark, folder, "country_dim")
-    return star.insert_countries(c, _valid(spark, folder), loading.now())
+    return _dimensions(_warehouse(spark, folder, "countries"), _valid(spark, folder), ["country_dim"])[0]
 
 
 def load_date_dim(spark, folder):
-    (d,) = _tables(spark, folder, "date_dim")
-    return star.upsert_dates(d, _valid(spark, folder), loading.now())
+    return _dimensions(_warehouse(spark, folder, "dates"), _valid(spark, folder), ["date_dim"])[0]
 
 
 def load_fact(spark, folder):
-    f, p, c, d = _tables(spark, folder, "sales_fact", "product_dim", "country_dim", "date_dim")
-    clock = loading.now()
-    valid = _valid(spark, folder)
-    p2 = star.upsert_products(p, valid, clock)
-    c2 = star.insert_countries(c, valid, clock)
-    d2 = star.upsert_dates(d, valid, clock)
-    return star.merge_facts(f, star.resolve_keys(valid, p2, c2, d2), "fact-merge-preview", clock)
+    """Merge the landing batch's valid lines into the fact and return the written fact."""
+    wh, valid = _warehouse(spark, folder, "fact"), _valid(spark, folder)
+    members = _dimensions(wh, valid, ["product_dim", "country_dim", "date_dim"])
+    merged = star.merge_facts(wh.table("sales_fact"), star.resolve_keys(valid, *members), "fact-load", loading.now())
+    return wh.write_version("sales_fact", "fact-load", merged)
 
 
 def snapshot_batch_kpis(spark, folder):
@@ -354,16 +366,8 @@ def open_run(spark, folder):
 
 def close_run(spark, folder):
     """Stage and classify the landing batch under a new run, then close it."""
-    wh = _warehouse(spark, folder, "close-run")
-    run = loading.open_run(wh, f"{folder}/invoice_lines.parquet")
-    batch_id = run.first()["batch_id"]
-    clock = loading.now()
-    raw = _read(spark, folder, "invoice_lines")
-    staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, clock))
-    loading.record_source_count(wh, batch_id, staged.count(), staged.count())
-    classified = quality.classify_staged(staged).checkpoint(eager=True)
-    wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
-    wh.write_batch("reject_history", batch_id, quality.quarantine_rows(classified, batch_id, clock))
+    wh, batch_id, staged = _staged_run(spark, folder, "close-run")
+    loading.classify_batch(wh, staged, batch_id, loading.now())
     return loading.close_run(wh, batch_id, loading.now())
 
 

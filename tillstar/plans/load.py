@@ -17,13 +17,12 @@ import datetime as _dt
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import sales
 from tillstar.operators import audit, checks, kpis, quality, star
-from tillstar.operators.keys import assign_sequence, next_key
+from tillstar.operators.keys import assign_unused, next_key
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,13 +44,11 @@ def now() -> _dt.datetime:
 
 
 def snapshot_batch(wh: Warehouse, facts: DataFrame, batch_id: str, clock) -> DataFrame:
-    """Upsert ``batch_id``'s KPI snapshot from ``facts``: its row is replaced, other batches' rows stay.
+    """Store ``batch_id``'s KPI snapshot from ``facts`` and return it as read back.
 
-    The new snapshot table is written as the batch's version and returned as read back.
+    A batch's snapshot replaces its earlier one; those of other batches stay, whatever the order.
     """
-    previous = wh.table("kpi_snapshot")
-    snapshot = previous.where(F.col("batch_id") != batch_id).unionByName(kpis.batch_kpis(facts, batch_id, clock))
-    return wh.write_version("kpi_snapshot", batch_id, snapshot.checkpoint(eager=True))
+    return wh.write_batch("kpi_snapshot", batch_id, kpis.batch_kpis(facts, batch_id, clock))
 
 
 def open_run(wh: Warehouse, source_path: str | None, clock=None, batch_id: str | None = None) -> DataFrame:
@@ -96,15 +93,11 @@ def close_run(
     state = audit.latest_state(wh.run_log(), batch_id)
     staged = wh.batch("staging", batch_id)
     valid = wh.batch("valid_lines", batch_id)
-    rejects = wh.batch("reject_history", batch_id)
+    rejects = wh.quarantine().where(F.col("batch_id") == batch_id)
     facts = facts if facts is not None else wh.table("sales_fact")
     staged_rows = staged.count() if staged is not None else 0
     valid_rows = valid.count() if valid is not None else 0
-    rej = (
-        rejects.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason") == sales.DUPLICATE).alias("d")).first()
-        if rejects is not None
-        else {"n": 0, "d": 0}
-    )
+    rej = rejects.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason") == sales.DUPLICATE).alias("d")).first()
     fact_rows = facts.where(F.col("batch_id") == batch_id).count() if facts is not None else 0
     row = audit.state_row(
         wh.spark,
@@ -158,7 +151,7 @@ def _run_counts(classified: DataFrame) -> dict:
     r = F.col("reason")
     valid = r.isNull()
     aggs = [
-        F.count(F.lit(1)).alias("source_rows"),
+        F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(r.isNotNull()).alias("rejected_rows"),
         F.count_if(r == sales.DUPLICATE).alias("duplicate_rows"),
@@ -221,8 +214,10 @@ def load_batch(
 
     ``source`` may be a callable so that reading it (a missing folder, an unreadable file) happens
     inside the run and fails it. ``stop_after`` names a step of :data:`STEPS` after which the run is
-    stopped with an error, as a crash there would. Returns the run's final log row.
+    stopped with an error, as a crash there would; ``close`` stops it just before it would succeed. Returns the run's final log row.
     """
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
     clock = clock or now()
     run = open_run(wh, source_path, clock, batch_id)
     batch_id = run.first()["batch_id"]
@@ -230,14 +225,30 @@ def load_batch(
         raw = source() if callable(source) else source
         state = run.first().asDict()
         counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state=state)
+        if stop_after == "close":
+            raise StopRequested("load stopped before its run was closed")
         return close_run(wh, batch_id, max(now(), clock), counts=counts)
     except Exception as exc:  # any failure is logged on the run, then raised again
-        row = fail_run(wh, batch_id, f"{type(exc).__name__}: {exc}"[:4000], now())
+        row = fail_run(wh, batch_id, f"{type(exc).__name__}: {exc}", now())
         if raise_errors:
             raise
         return row
 
 
+def classify_batch(wh: Warehouse, staged: DataFrame, batch_id: str, clock) -> tuple[DataFrame, DataFrame]:
+    """Classify a staged batch and store its valid lines and quarantine rows; returns all rows and the valid ones.
+
+    Both tables are replaced for the batch, so a retry repeats nothing.
+    """
+    classified = quality.classify_staged(staged).checkpoint(eager=True)
+    valid = wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
+    rejects = quality.quarantine_rows(classified, batch_id, clock).drop("reject_id")
+    history = wh.quarantine().where(F.col("batch_id") != batch_id)
+    rejects = assign_unused(rejects, "reject_id", next_key(history, "reject_id"))
+    wh.write_batch("reject_history", batch_id, rejects.select(*sales.QUARANTINE_SCHEMA.fieldNames()))
+    return classified, valid
+
+
 def publish_steps(
     wh: Warehouse,
     raw: DataFrame,
@@ -261,18 +272,11 @@ def publish_steps(
 
     state = state or audit.latest_state(wh.run_log(), batch_id) or {}
     staged = wh.write_batch("staging", batch_id, quality.stage_lines(raw, batch_id, clock))
-    classified = quality.classify_staged(staged).checkpoint(eager=True)
+    source_rows = raw.count()  # taken from the source itself, so that a row lost while staging shows
+    classified, valid = classify_batch(wh, staged, batch_id, clock)
     counts = _run_counts(classified)
-    record_source_count(wh, batch_id, counts["source_rows"], counts["source_rows"], state)
+    record_source_count(wh, batch_id, source_rows, counts["staged_rows"], state)
     step_done("stage")
-
-    valid = wh.write_batch("valid_lines", batch_id, quality.valid_lines(classified, batch_id, clock))
-    rejects = quality.quarantine_rows(classified, batch_id, clock)
-    history = wh.quarantine().where(F.col("batch_id") != batch_id)
-    rejects = assign_sequence(
-        rejects.drop("reject_id"), ["source_file", "row_seq", "reason"], "reject_id", start=next_key(history, "reject_id")
-    )
-    wh.write_batch("reject_history", batch_id, rejects.select(*sales.QUARANTINE_SCHEMA.fieldNames()))
     _require_members(counts)
     step_done("classify")
 
@@ -291,23 +295,17 @@ def publish_steps(
     current = wh.table("sales_fact", batch_id if rereads_own else base)
     merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
     facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True) if rereads_own else merged)
-    # The check and the snapshot read only this batch's facts: one scan of the new version keeps them
-    # (batch-sized, memory then local disk); a lost block is recomputed from the written version.
-    batch_facts = facts.where(F.col("batch_id") == batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact_rows = _check_batch(batch_facts, batch_id)
-        step_done("fact")
+    fact_rows = _check_batch(facts, batch_id)
+    step_done("fact")
 
-        snapshot_batch(wh, batch_facts, batch_id, clock)
-        step_done("snapshot")
-    finally:
-        batch_facts.unpersist()
+    snapshot_batch(wh, facts, batch_id, clock)
+    step_done("snapshot")
     return {
         "batch_id": batch_id,
         "started_at": state.get("started_at"),
         "source_path": state.get("source_path"),
-        "source_rows": counts["source_rows"],
-        "staged_rows": counts["source_rows"],
+        "source_rows": source_rows,
+        "staged_rows": counts["staged_rows"],
         "valid_rows": counts["valid_rows"],
         "rejected_rows": counts["rejected_rows"],
         "duplicate_rows": counts["duplicate_rows"],
@@ -331,7 +329,7 @@ def load_workbooks(wh: Warehouse, inbox: str, clock=None, batch_id: str | None =
 
     def source() -> DataFrame:
         parsed = workbooks.parse_landing_files(wh.spark.read.parquet(inbox)).checkpoint(eager=True)
-        for err in workbooks.workbook_errors(parsed).collect():
+        for err in workbooks.workbook_errors(parsed).toLocalIterator():
             log.warning("unreadable landing file %s: %s", err["path"], err["error"])
         return parsed.where(F.col("error").isNull()).drop("error")
 
