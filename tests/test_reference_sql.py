@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tillstar.operators import audit, checks, kpis, quality, star
+from tillstar.operators import audit, checks, customers, kpis, quality, star
 from tillstar.plans import jobs
 from tillstar.sources import manifest
 
@@ -56,6 +56,10 @@ CASES = {
     "reject_trend_by_run": (jobs.reject_trend_by_run, audit.REJECT_TREND_BY_RUN_SQL),
     "reject_shares": (jobs.reject_shares, audit.REJECT_SHARES_SQL),
     "reject_samples": (jobs.reject_samples, audit.REJECT_SAMPLES_SQL),
+    "withdrawn_facts": (jobs.withdrawn_facts, customers.WITHDRAWN_FACTS_SQL),
+    "match_cancellations": (jobs.match_cancellations, customers.MATCH_CANCELLATIONS_SQL),
+    "products_bought_together": (jobs.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 }
 
 

@@ -66,6 +66,13 @@ def test_read_workbooks(spark):
     assert errors == {"inbox/broken.xlsx", "inbox/other.xlsx"}
 
 
+def test_workbook_that_breaks_off_gives_no_rows(spark):
+    broken = make_workbook(ROWS + '<row r="6"><c r="A6"><v>1</v>', ["InvoiceNo", "85123A", "France", "C1"])
+    files = spark.createDataFrame([("inbox/cut.xlsx", broken)], "path string, content binary")
+    rows = workbooks.parse_landing_files(files).collect()
+    assert len(rows) == 1 and rows[0]["error"] and rows[0]["row_seq"] is None
+
+
 def test_render_number():
     assert workbooks.render_number("15.0") == "15"
     assert workbooks.render_number("0.00005") == "0.0001"

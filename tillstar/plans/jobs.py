@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import sales
-from tillstar.operators import audit, checks, kpis, quality, star
+from tillstar.operators import audit, checks, customers, kpis, quality, star
 from tillstar.plans import load as loading
 from tillstar.plans import reports, scenarios
 from tillstar.session import configure, scratch_path
@@ -543,3 +543,22 @@ def export_to_database(spark, folder):
         options,
         prefix="WH_",
     )
+
+
+# -- customers, baskets and corrected files ----------------------------------------------------
+
+
+def withdrawn_facts(spark, folder):
+    return customers.withdrawn_facts(*_tables(spark, folder, "sales_fact", "redelivered_lines"))
+
+
+def match_cancellations(spark, folder):
+    return customers.match_cancellations(*_tables(spark, folder, "sales_fact"))
+
+
+def products_bought_together(spark, folder):
+    return customers.products_bought_together(*_tables(spark, folder, "sales_fact"))
+
+
+def customer_retention(spark, folder):
+    return customers.customer_retention(*_tables(spark, folder, "sales_fact"))
