@@ -130,6 +130,17 @@ def _equal_registers(a: Column, b: Column) -> Column:
     return F.lit(REGISTERS) - F.aggregate(F.zip_with(a, b, different), F.lit(0), lambda total, x: total + x)
 
 
+def _low_bits(values: str) -> list[Column]:
+    """The lowest bit of every register, packed into longs: a short digest that one instruction compares."""
+    packed = []
+    for first in range(0, REGISTERS // 4, 16):
+        bits = F.lit(0).cast("long")
+        for i in range(16):
+            bits = bits.bitwiseOR(F.shiftleft(F.get(values, F.lit(first + i)).bitwiseAND(F.lit(0x0001000100010001)), i))
+        packed.append(bits)
+    return packed
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 75, keys: bool = False
 ) -> DataFrame:
@@ -196,17 +207,24 @@ def near_duplicates(
     labelled = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "value", "set_id", "pivot", label)
     split = labelled.groupBy("band", "value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("band", "value")
     rest = written(
-        labelled.join(split, ["band", "value"]).where("set_id <> pivot").join(candidates.select("set_id", "registers"), "set_id").drop("pivot"),
+        labelled.join(split, ["band", "value"]).where("set_id <> pivot").join(candidates.select("set_id", "registers"), "set_id")
+        .drop("pivot")
+        .withColumns({f"bits_{i}": bits for i, bits in enumerate(_low_bits("registers"))}),
         "open-buckets",
     )
     a, b = rest.alias("a"), rest.alias("b")
     same_band = F.zip_with(F.slice("a.registers", 1, BANDS), F.slice("b.registers", 1, BANDS), lambda x, y: x == y)
+    # Low bits of different registers are equal half of the time. This cheap test goes before the exact ones.
+    apart = (1 - percent / 100) / 2
+    most = int(REGISTERS * apart + (MARGIN + 1) * np.sqrt(REGISTERS * apart * (1 - apart)))
+    differing = sum((F.bit_count(F.col(f"a.bits_{i}").bitwiseXOR(F.col(f"b.bits_{i}"))) for i in range(REGISTERS // 64)), F.lit(0))
     crossing = a.join(
         b,
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.value") == F.col("b.value"))
         & (F.col("a.set_id") < F.col("b.set_id"))
         & (F.col("a.label") != F.col("b.label"))
+        & (differing <= most)
         & (F.array_position(same_band, True) == F.col("a.band") + 1)  # a pair counts in its first common band
         & (_equal_registers(F.col("a.registers"), F.col("b.registers")) >= int((percent / 100 - slack) * REGISTERS)),
     ).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
