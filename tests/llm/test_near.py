@@ -80,6 +80,18 @@ def test_estimate_follows_similarity():
         assert abs(got - common / (2000 - common)) < 0.12
 
 
+def test_parity_maps_differ_in_no_more_bits_than_the_sets_in_elements():
+    rng = np.random.default_rng(4)
+    for changed, size in ((0, 50), (1, 1), (20, 200), (900, 1000)):
+        x = rng.integers(0, 2**64, size + changed, dtype=np.uint64)
+        a, b = np.sort(x[:size]), np.sort(x[changed:])
+        maps = near.parity_maps(np.concatenate([a, b]), np.array([size, 0, size]))
+        bits = int(np.bitwise_count((maps[0] ^ maps[2]).view(np.uint64)).sum())
+        assert not maps[1].any()
+        assert bits <= 2 * changed and bits % 2 == 0
+        assert changed > 20 or bits >= 1.8 * changed
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     assert sorted(tuple(r) for r in components(edges).collect()) == [(i, 0) for i in range(1, 41)] + [(101, 100)]

@@ -30,6 +30,8 @@ REGISTERS = 512
 BANDS = 32
 #: Base and rate of the exponential scale.
 SCALE, RATE = 1.001, 20.0
+#: Longs of a parity map, and the name of each one's column. Its 2048 bits tell sets of up to some hundred shingles apart.
+PARITY = [f"parity_{i}" for i in range(32)]
 #: Standard deviations by which an estimate may fall short of the threshold before a pair is passed over.
 MARGIN = 3.0
 
@@ -62,6 +64,20 @@ def registers(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SCALE)), 0, 2**16 - 1).astype(np.uint16)
 
 
+def parity_maps(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each set, bits that tell whether an odd number of its elements falls on them.
+
+    Two maps never differ in more bits than the sets differ in elements. ``grams`` are sorted in each set, so
+    that elements of one long are neighbours.
+    """
+    maps = np.zeros((len(counts), len(PARITY)), dtype=np.uint64)
+    if len(grams):
+        place = np.repeat(np.arange(len(counts)), counts) * len(PARITY) + (grams >> np.uint64(59)).astype(np.int64)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        maps.ravel()[place[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (grams >> np.uint64(53) & np.uint64(63)), first)
+    return maps.view(np.int64)
+
+
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +108,8 @@ def _full_sets(size: int):
             for chunk in w.chunks(batch.column("text")):
                 grams, counts = shingle_sets(chunk, size)
                 yield pa.record_batch(
-                    [batch.column("set_id").slice(chunk.first, len(counts)), lists(grams.view(np.int64), counts)], names=["set_id", "shingles"]
+                    [batch.column("set_id").slice(chunk.first, len(counts)), lists(grams.view(np.int64), counts), *parity_maps(grams, counts).T.copy()],
+                    names=["set_id", "shingles", *PARITY],
                 )
 
     return find
@@ -178,7 +195,9 @@ def near_duplicates(
     candidates = sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
     wanted = candidates.select("one.*", "set_id")
     full = written(
-        only_keys(texts, wanted).join(wanted, KEY).select("set_id", "text").mapInArrow(_full_sets(shingle), "set_id binary, shingles array<long>"),
+        only_keys(texts, wanted).join(wanted, KEY).select("set_id", "text").mapInArrow(
+            _full_sets(shingle), ", ".join(["set_id binary, shingles array<long>", *(f"{c} long" for c in PARITY)])
+        ),
         "full-sets",
     )
     slack = MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
@@ -207,7 +226,8 @@ def near_duplicates(
     labelled = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "value", "set_id", "pivot", label)
     split = labelled.groupBy("band", "value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("band", "value")
     rest = written(
-        labelled.join(split, ["band", "value"]).where("set_id <> pivot").join(candidates.select("set_id", "registers"), "set_id")
+        labelled.join(split, ["band", "value"]).where("set_id <> pivot").join(candidates.select("set_id", "n", "registers"), "set_id")
+        .join(full.drop("shingles"), "set_id")
         .drop("pivot")
         .withColumns({f"bits_{i}": bits for i, bits in enumerate(_low_bits("registers"))}),
         "open-buckets",
@@ -218,6 +238,9 @@ def near_duplicates(
     apart = (1 - percent / 100) / 2
     most = int(REGISTERS * apart + (MARGIN + 1) * np.sqrt(REGISTERS * apart * (1 - apart)))
     differing = sum((F.bit_count(F.col(f"a.bits_{i}").bitwiseXOR(F.col(f"b.bits_{i}"))) for i in range(REGISTERS // 64)), F.lit(0))
+    # Exact: sets differ in at least as many shingles as their parity maps in bits.
+    n = F.col("a.n") + F.col("b.n")
+    odd = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in PARITY), F.lit(0))
     crossing = a.join(
         b,
         (F.col("a.band") == F.col("b.band"))
@@ -225,6 +248,7 @@ def near_duplicates(
         & (F.col("a.set_id") < F.col("b.set_id"))
         & (F.col("a.label") != F.col("b.label"))
         & (differing <= most)
+        & ((n - odd) * (100 + percent) >= 2 * percent * n)
         & (F.array_position(same_band, True) == F.col("a.band") + 1)  # a pair counts in its first common band
         & (_equal_registers(F.col("a.registers"), F.col("b.registers")) >= int((percent / 100 - slack) * REGISTERS)),
     ).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
