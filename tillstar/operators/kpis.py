@@ -259,7 +259,8 @@ def top_countries(facts: DataFrame, countries: DataFrame, k: int = 10) -> DataFr
 def fact_profile(facts: DataFrame) -> DataFrame:
     """Distinct invoices, products, countries and dates, and the gross ticket."""
     m = sales_measures(facts, [])
-    dims = facts.agg(
+    # Distinct combinations first: several distinct counts repeat each of their input rows.
+    dims = facts.select("product_sk", "country_sk", "date_sk").distinct().agg(
         F.count_distinct("product_sk").alias("products"),
         F.count_distinct("country_sk").alias("countries"),
         F.count_distinct("date_sk").alias("dates"),
