@@ -5,9 +5,8 @@ the hot ``DELIVERY CHARGE`` code is one row per task before the shuffle) and the
 New members get keys above the current maximum from the distributed sequence of
 :mod:`tillstar.operators.keys`, in business-key order.
 
-The fact merge only joins the facts of the batch's own landing files: the natural key includes
-``source_file``, so facts of other files can never match and pass through to the new version without a
-shuffle. The dimension keys are resolved with equi-joins on the deduplicated members (smallest key per
+The natural key of a fact includes its landing file, so the merge only needs the facts that are stored with
+the batch's own files. The dimension keys are resolved with equi-joins on the deduplicated members (smallest key per
 business key); the planner broadcasts them when their measured size allows and otherwise adaptive
 execution splits the skewed product partition.
 """
@@ -145,44 +144,27 @@ MERGED_COLUMNS = [
 ]
 
 
-def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, withdraw: bool = False) -> DataFrame:
+def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, first_key: int) -> DataFrame:
     """Merge keyed lines into the fact on the natural key; facts are never deleted.
 
     A match overwrites the merged columns and ``updated_at``; ``sale_sk`` and ``created_at`` stay.
-    Unmatched lines are inserted with unused keys above the current maximum. With ``withdraw`` (a run
-    that re-merges a growing input under one batch id) the facts that this same run inserted and that
-    are no longer among the lines are withdrawn; no other fact is ever removed.
+    Unmatched lines are inserted with unused keys from ``first_key`` on. ``facts`` holds at least all facts
+    of the lines' landing files.
     """
     ts = F.lit(clock).cast("timestamp")
-    incoming = lines.select(
-        *sales.FACT_KEY,
-        "product_sk", "country_sk", "date_sk", "customer_id", "quantity", "unit_price", "line_total",
-        "is_cancellation", "invoice_date",
-    ).withColumn("batch_id", F.lit(batch_id))
-    files = incoming.select("source_file").distinct().withColumn("_touched", F.lit(True))
-    tagged = facts.select(*sales.FACT_COLUMNS).join(files, "source_file", "left")
-    untouched = tagged.where(F.col("_touched").isNull()).select(*sales.FACT_COLUMNS)
-    touched = tagged.where(F.col("_touched").isNotNull()).select(*sales.FACT_COLUMNS)
-
+    incoming = lines.select(*sales.FACT_KEY, *[c for c in MERGED_COLUMNS if c != "batch_id"]).withColumn("batch_id", F.lit(batch_id))
     new_side = incoming.select(*sales.FACT_KEY, *[F.col(c).alias(f"_n_{c}") for c in MERGED_COLUMNS], F.lit(True).alias("_hit"))
-    merged_touched = touched.join(new_side, sales.FACT_KEY, "left")
     hit = F.col("_hit").isNotNull()
-    if withdraw:
-        own = (F.col("batch_id") == F.lit(batch_id)) & (F.col("created_at") == ts)
-        merged_touched = merged_touched.where(hit | ~own)
-    updated = merged_touched.select(
+    updated = facts.join(new_side, sales.FACT_KEY, "left").select(
         "sale_sk",
         *sales.FACT_KEY,
         *[F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in MERGED_COLUMNS],
         "created_at",
         F.when(hit, ts).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    inserts = incoming.join(touched.select(*sales.FACT_KEY), sales.FACT_KEY, "left_anti")
-    inserts = assign_unused(inserts, "sale_sk", next_key(facts, "sale_sk"))
-    inserts = inserts.withColumns({"created_at": ts, "updated_at": ts})
-    return (
-        untouched.unionByName(updated.select(*sales.FACT_COLUMNS)).unionByName(inserts.select(*sales.FACT_COLUMNS))
-    )
+    inserts = incoming.join(facts.select(*sales.FACT_KEY), sales.FACT_KEY, "left_anti")
+    inserts = assign_unused(inserts, "sale_sk", first_key).withColumns({"created_at": ts, "updated_at": ts})
+    return updated.select(*sales.FACT_COLUMNS).unionByName(inserts.select(*sales.FACT_COLUMNS))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -316,3 +298,22 @@ k AS (
 SELECT x.action, CAST(COUNT(a.action) AS BIGINT) AS lines
 FROM (VALUES ('INSERT'), ('UPDATE'), ('SAME')) x(action) LEFT JOIN a ON a.action = x.action GROUP BY x.action
 """
+
+
+def merged_files_sql(classified_sql: str) -> str:
+    """Facts, inserts, updates, units and net value of each landing file once the valid lines are merged."""
+    key = " AND ".join(f"f.{c} = v.{c}" for c in sales.FACT_KEY)
+    return f"""
+WITH v AS ({_valid_lines_sql(classified_sql)}), a AS (
+  SELECT f.source_file, 1 AS stored, v.source_file IS NOT NULL AS hit,
+    CASE WHEN v.source_file IS NULL THEN f.quantity ELSE v.quantity END AS quantity,
+    CASE WHEN v.source_file IS NULL THEN f.line_total ELSE v.line_total END AS line_total
+  FROM sales_fact f LEFT JOIN v ON {key}
+  UNION ALL
+  SELECT source_file, 0, FALSE, quantity, line_total FROM v WHERE NOT EXISTS (SELECT 1 FROM sales_fact f WHERE {key})
+)
+SELECT source_file, CAST(SUM(stored) AS BIGINT) AS facts_before, CAST(SUM(1 - stored) AS BIGINT) AS inserted,
+  CAST(COUNT(*) FILTER (WHERE hit) AS BIGINT) AS updated, CAST(COUNT(*) AS BIGINT) AS facts_after,
+  CAST(SUM(quantity) AS BIGINT) AS units_after, CAST(SUM(line_total) AS DECIMAL(24,4)) AS net_value_after
+FROM a GROUP BY source_file
+"""

@@ -340,8 +340,13 @@ def load_fact(spark, folder):
     """Merge the landing batch's valid lines into the fact and return the written fact."""
     wh, valid = _warehouse(spark, folder, "fact"), _valid(spark, folder)
     members = _dimensions(wh, valid, ["product_dim", "country_dim", "date_dim"])
-    merged = star.merge_facts(wh.table("sales_fact"), star.resolve_keys(valid, *members), "fact-load", loading.now())
-    return wh.write_version("sales_fact", "fact-load", merged)
+    loading.merge_into_fact(wh, star.resolve_keys(valid, *members), "fact-load", loading.now())
+    return wh.table("sales_fact", "fact-load")
+
+
+def fact_partition_merge(spark, folder):
+    """Load files that a store sent again, and report each file's facts before and after."""
+    return scenarios.redeliver(_warehouse(spark, folder, "redelivery"), _read(spark, folder, "redelivered_lines"))
 
 
 def snapshot_batch_kpis(spark, folder):

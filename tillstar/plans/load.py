@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstar import sales
 from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.operators.keys import assign_unused, next_key
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, fact_part
 
 log = logging.getLogger(__name__)
 
@@ -169,9 +170,47 @@ def _require_members(counts: dict) -> None:
             raise LoadError(f"NOT NULL violation on {name} at {bad['source_file']} row {bad['row_seq']}")
 
 
-def _check_batch(facts: DataFrame, batch_id: str) -> int:
+def merge_into_fact(wh: Warehouse, keyed: DataFrame, batch_id: str, clock) -> tuple[DataFrame, int]:
+    """Merge keyed lines into the published fact; returns the rows of the rewritten parts and the first new key.
+
+    Only the parts that hold the lines' landing files are read and written. Their numbers are the only
+    thing that reaches the driver.
+    """
+    base = wh.fact_parts()
+    changed = {r["part"] for r in keyed.select(fact_part(len(base)).alias("part")).distinct().collect()}
+    first_key = max((p.last_key or 0 for p in base), default=0) + 1
+    merged = star.merge_facts(wh.facts(base, changed), keyed, batch_id, clock, first_key)
+    return wh.write_facts(batch_id, merged, base, changed), first_key
+
+
+def _check_members(dimensions: dict[str, DataFrame], clock) -> None:
+    """Constraints on the dimension rows this run wrote; damage from before does not block a load."""
+    written_now = F.col("updated_at") == F.lit(clock).cast("timestamp")
+    counts = []
+    for name, (key, dim) in {
+        "product_code_unique": ("stock_code", dimensions["product_dim"]),
+        "country_unique": ("country", dimensions["country_dim"]),
+        "date_unique": ("day_date", dimensions["date_dim"]),
+    }.items():
+        added = F.count_if(written_now & (F.col("created_at") == F.col("updated_at")))
+        repeats = dim.groupBy(key).agg(F.count("*").alias("n"), added.alias("added")).where("n > 1")
+        counts.append(repeats.agg(F.coalesce(F.sum("added"), F.lit(0)).alias("violations")).select(F.lit(name).alias("name"), "violations"))
+    in_range = F.col("day").between(1, 31) & F.col("month").between(1, 12) & F.col("quarter").between(1, 4)
+    counts.append(dimensions["date_dim"].agg(F.count_if(written_now & ~in_range).alias("violations")).select(F.lit("date_ranges").alias("name"), "violations"))
+    _refuse({r["name"]: r["violations"] for r in reduce(DataFrame.unionByName, counts).collect()})
+
+
+def _refuse(found: dict[str, int]) -> None:
+    bad = {k: v for k, v in found.items() if v}
+    if bad:
+        raise LoadError("constraint violations: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items())))
+
+
+def _check_batch(facts: DataFrame, batch_id: str, first_key: int) -> int:
     """Constraints on the facts this run wrote, before anything is published; returns their number.
 
+    A natural key that earlier loads stored twice is updated twice; only new facts must not repeat one.
+
     The run resolved every dimension key itself with left joins, so a missing member shows up as a
     NULL key and the foreign-key checks reduce to the NOT NULL check. One aggregate counts the batch's
     facts and the row-level violations; one grouped count checks the natural key and the surrogate key.
@@ -190,12 +229,11 @@ def _check_batch(facts: DataFrame, batch_id: str) -> int:
         F.count_if(~F.col("is_cancellation") & (F.col("quantity") <= 0)).alias("sale_quantity_positive"),
     )
     found = rows.first().asDict()
-    for name, keys in [("fact_natural_key", sales.FACT_KEY), ("fact_pk", ["sale_sk"])]:
-        found[name] = checks.key_repeats(batch, keys).first()["rows_in_repeats"]
+    new = batch.where(F.col("sale_sk") >= first_key)
+    for name, rows, keys in [("fact_natural_key", new, sales.FACT_KEY), ("fact_pk", batch, ["sale_sk"])]:
+        found[name] = checks.key_repeats(rows, keys).first()["rows_in_repeats"]
     batch_rows = found.pop("_batch_rows")
-    bad = {k: v for k, v in found.items() if v}
-    if bad:
-        raise LoadError("constraint violations: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items())))
+    _refuse(found)
     return batch_rows
 
 
@@ -257,14 +295,13 @@ def publish_steps(
     stop_after: str | None = None,
     month_names=sales.MONTH_NAMES,
     weekday_names=sales.WEEKDAY_NAMES,
-    withdraw: bool = False,
     state: dict | None = None,
 ) -> dict:
     """Every write of one run except the run-log rows, for an open run ``batch_id``.
 
     Re-running the steps for the same batch over a larger input (a stream that keeps landing rows)
-    replaces the batch's staging, valid lines and quarantine; with ``withdraw`` the facts this run
-    inserted earlier and that are no longer valid lines are withdrawn.
+    replaces all that the batch wrote: each time the lines are merged into the published fact, which the
+    run itself hasn't changed yet.
     """
     def step_done(name: str) -> None:
         if stop_after == name:
@@ -280,22 +317,17 @@ def publish_steps(
     _require_members(counts)
     step_done("classify")
 
-    base = wh.published_batch("sales_fact")
     products = wh.write_version("product_dim", batch_id, star.upsert_products(wh.table("product_dim"), valid, clock))
     countries = wh.write_version("country_dim", batch_id, star.insert_countries(wh.table("country_dim"), valid, clock))
     dates = wh.write_version(
         "date_dim", batch_id, star.upsert_dates(wh.table("date_dim"), valid, clock, month_names, weekday_names)
     )
+    _check_members({"product_dim": products, "country_dim": countries, "date_dim": dates}, clock)
     step_done("dimensions")
 
     keyed = star.resolve_keys(valid, products, countries, dates)
-    # A run that re-merges under its own batch id reads the version it is about to replace; only then
-    # is the merge materialised first. Otherwise the merge is written once, straight to the version.
-    rereads_own = (withdraw and _has_version(wh, "sales_fact", batch_id)) or base == batch_id
-    current = wh.table("sales_fact", batch_id if rereads_own else base)
-    merged = star.merge_facts(current, keyed, batch_id, clock, withdraw=withdraw)
-    facts = wh.write_version("sales_fact", batch_id, merged.checkpoint(eager=True) if rereads_own else merged)
-    fact_rows = _check_batch(facts, batch_id)
+    facts, first_key = merge_into_fact(wh, keyed, batch_id, clock)
+    fact_rows = _check_batch(facts, batch_id, first_key)
     step_done("fact")
 
     snapshot_batch(wh, facts, batch_id, clock)
@@ -313,12 +345,6 @@ def publish_steps(
     }
 
 
-def _has_version(wh: Warehouse, name: str, batch_id: str) -> bool:
-    from tillstar.sources.warehouse import path_exists
-
-    return path_exists(wh.spark, f"{wh.root}/{name}/version={batch_id}/_SUCCESS")
-
-
 def load_workbooks(wh: Warehouse, inbox: str, clock=None, batch_id: str | None = None, raise_errors: bool = True) -> DataFrame:
     """The whole load from spreadsheet files listed in the ``inbox`` table (path, content, ...).
 

@@ -8,8 +8,12 @@ folder and a load publishes by appending one run-log row:
 ``staging/batch=<id>/``          staging rows of one batch, replaced per batch.
 ``valid_lines/batch=<id>/``      valid typed lines of one batch, replaced per batch.
 ``kpi_snapshot/batch=<id>/``     the indicators of one batch, visible once its run has succeeded.
-``<table>/version=<id>/``        a full version of ``sales_fact``, ``product_dim``, ``country_dim`` and
-                                 ``date_dim`` written by load ``<id>``.
+``<table>/version=<id>/``        a full version of ``product_dim``, ``country_dim`` or ``date_dim`` written
+                                 by load ``<id>``.
+``fact_rows/<folder>/part=<n>/`` facts. All facts of one landing file lie in one part, chosen by a hash of
+                                 the file's name; a load writes only the parts its files fall in.
+``sales_fact/version=<id>/``     the list of parts that make up the fact after load ``<id>``: for each part
+                                 the folder that holds it. Changed parts become visible together.
 
 The current version of a table is the one written by the latest SUCCESS run of the run log; versions
 of unfinished or failed runs are never read, so a failed load changes only the run log and the
@@ -17,22 +21,37 @@ quarantine. A warehouse can start from a folder of existing tables (``seed``), r
 ``<seed>/<table>.parquet``; the seed is only read, never written.
 
 This assumes a single writer per warehouse. On a catalog with a transactional table format the
-versioned tables map to ``MERGE INTO`` targets instead of full rewrites.
+versioned tables map to ``MERGE INTO`` targets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar import sales
 
 VERSIONED = ["sales_fact", "product_dim", "country_dim", "date_dim"]
 HISTORY = ["reject_history", "staging", "valid_lines", "kpi_snapshot"]
-SCHEMAS = {
-    "load_runs": sales.RUN_LOG_SCHEMA,
-    "reject_history": sales.QUARANTINE_SCHEMA,
-}
+#: Parts of a new warehouse's fact; a stored fact keeps the number it has.
+FACT_PARTS = 32
+
+
+class FactPart(NamedTuple):
+    """Where one part of the fact is stored, and its greatest ``sale_sk`` (None if it has no rows)."""
+
+    part: int
+    folder: str | None  # None: in the seed table
+    last_key: int | None
+
+
+def fact_part(parts: int) -> Column:
+    """The part of the fact that a row's landing file falls in."""
+    return F.pmod(F.xxhash64("source_file"), F.lit(parts)).cast("int")
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -154,6 +173,8 @@ class Warehouse:
         """The current version of a versioned table, or the version written by ``batch_id``."""
         if name == "kpi_snapshot":
             return self.snapshots()
+        if name == "sales_fact":
+            return self.facts(self.fact_parts(batch_id))
         version = batch_id or self.published_batch(name)
         if version is not None:
             return self.spark.read.parquet(f"{self.root}/{name}/version={version}")
@@ -162,8 +183,52 @@ class Warehouse:
             return self.spark.createDataFrame([], sales.TABLE_DDL[name])
         return seed
 
+    def fact_parts(self, batch_id: str | None = None) -> list[FactPart]:
+        """The parts of the current fact, or of the one that load ``batch_id`` wrote: one small row per part."""
+        version = batch_id or self.published_batch("sales_fact")
+        if version is not None:
+            rows = self.spark.read.parquet(f"{self.root}/sales_fact/version={version}").collect()
+            return sorted(FactPart(r["part"], r["folder"], r["last_key"]) for r in rows)
+        seed = self._seed_table("sales_fact")
+        last = seed.agg(F.max("sale_sk")).first()[0] if seed is not None else None
+        return [FactPart(n, None, last) for n in range(FACT_PARTS)]
+
+    def facts(self, parts: list[FactPart], only: set[int] | None = None) -> DataFrame:
+        """The rows of the given parts, or of those among them whose number is in ``only``; no other file is read."""
+        schema = sales.TABLE_DDL["sales_fact"]
+        wanted = [p for p in parts if only is None or p.part in only]
+        paths = [f"{self.root}/fact_rows/{p.folder}/part={p.part}" for p in wanted if p.folder and p.last_key is not None]
+        found = self.spark.read.schema(schema).parquet(*paths) if paths else None
+        in_seed = [p.part for p in wanted if p.folder is None]
+        seed = self._seed_table("sales_fact") if in_seed else None
+        if seed is not None:
+            seed = seed.select(*sales.FACT_COLUMNS)
+            if len(in_seed) < len(parts):
+                seed = seed.where(fact_part(len(parts)).isin(in_seed))
+            found = seed if found is None else found.unionByName(seed)
+        return found if found is not None else self.spark.createDataFrame([], schema)
+
     # -- writing -----------------------------------------------------------------------------
 
+    def write_facts(self, batch_id: str, rows: DataFrame, base: list[FactPart], changed: set[int]) -> DataFrame:
+        """Write the ``changed`` parts of the fact and load ``batch_id``'s list of parts; returns the written rows.
+
+        ``rows`` is the whole new content of those parts. The other parts stay in the folders that ``base``
+        names, and no folder of ``base`` is written to. Rebalancing splits a part that one large file fills.
+        """
+        taken = {p.folder for p in base}
+        folder = batch_id if batch_id not in taken else f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/fact_rows/{folder}"
+        typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(sales.TABLE_DDL["sales_fact"])]
+        placed = rows.select(*typed, fact_part(len(base)).alias("part"))
+        placed.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+        stored = self.spark.read.schema(f"{sales.TABLE_DDL['sales_fact']}, part int").parquet(path)
+        last = {r["part"]: r["last"] for r in stored.groupBy("part").agg(F.max("sale_sk").alias("last")).collect()}
+        parts = [FactPart(p.part, folder, last.get(p.part)) if p.part in changed else p for p in base]
+        listed = self.spark.createDataFrame(parts, "part int, folder string, last_key bigint")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/sales_fact/version={batch_id}")
+        return stored.drop("part")
+
     def append_run(self, row: DataFrame) -> None:
         self._published.clear()
         row.select(*sales.RUN_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(f"{self.root}/load_runs")
