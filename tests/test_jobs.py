@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tillstar import sales
 from tillstar.plans import jobs
+from tillstar.sources import workbooks
 
 
 def test_load_based_reports_survive_a_refused_load(spark, data_dir):
@@ -37,3 +38,12 @@ def test_rankings_are_dense_and_complete(spark, data_dir):
     top = jobs.top_products(spark, folder, 5).collect()
     best = prod.orderBy("rank_units", F.asc_nulls_first("description")).limit(5).collect()
     assert [tuple(r) for r in top] == [tuple(r) for r in best]
+
+
+def test_inbox_workbooks_reach_the_fact(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    run = jobs.load_from_workbooks(spark, folder).first()
+    assert run["status"] == sales.SUCCESS and run["error_message"] is None
+    rows = workbooks.read_workbooks(spark.read.parquet(f"{folder}/inbox_workbooks.parquet")).count()
+    assert run["source_rows"] == run["staged_rows"] == rows == run["valid_rows"] + run["rejected_rows"]
+    assert run["fact_rows"] == run["valid_rows"] > 0

@@ -1,8 +1,8 @@
 """Named jobs over a folder of tables.
 
 Every job takes a Spark session and the folder holding the warehouse's tables as
-``<folder>/<table>.parquet`` (the landing batch ``invoice_lines``, ``landing_files``, ``file_manifest``
-and the warehouse as earlier loads left it) and returns a DataFrame. Jobs that load write to a fresh
+``<folder>/<table>.parquet`` (the landing batch ``invoice_lines``, ``landing_files``, ``file_manifest``,
+the later inbox ``inbox_workbooks`` and the warehouse as earlier loads left it) and returns a DataFrame. Jobs that load write to a fresh
 warehouse under the session's checkpoint folder, seeded from the given tables, which are only read.
 """
 
@@ -487,7 +487,7 @@ def verify_manifest(spark, folder):
 def load_from_workbooks(spark, folder):
     """Parse every inbox workbook, then load the rows; unreadable files are reported, not loaded."""
     wh = _warehouse(spark, folder, "workbooks")
-    return loading.load_workbooks(wh, f"{folder.rstrip('/')}/landing_files.parquet", raise_errors=False)
+    return loading.load_workbooks(wh, f"{folder.rstrip('/')}/inbox_workbooks.parquet", raise_errors=False)
 
 
 # -- streams ---------------------------------------------------------------------------------
