@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.common import without_rows, written
 from tillstar.llm.decontaminate import benchmark_overlap, contaminated
 from tillstar.llm.line_rules import clean_lines
-from tillstar.llm.near import near_duplicates
+from tillstar.llm.near import without_near_duplicates
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.repeats import remove_repeats
 
@@ -32,8 +32,8 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without_rows(docs, near_duplicates(docs, keys=True).where("not kept"), "doc_id", "text")
+    """Keep one row of each group of near duplicates."""
+    return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tillstar.llm.common import written
 
 
 def test_stages(spark, tmp_path):
@@ -29,3 +30,22 @@ def test_stages(spark, tmp_path):
     assert rows[4].text.split() == texts[4][: -len(passage)].split() and rows[5].n_chars == len(rows[5].text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 1, 4, 5}
+
+
+def test_repeated_rows_and_rows_without_id(spark, tmp_path):
+    rng = random.Random(5)
+    texts = ["\n".join(" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) + "." for _ in range(10)) for _ in range(6)]
+    more = "\nOne more word here."
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (2, texts[1] + more), (3, texts[1])] + [(None, texts[2])] * 2 + [(None, texts[2] + more)]
+    rows += [(None, texts[3]), (None, texts[4]), (4, texts[4]), (4, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "some other words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, str(tmp_path)), "stage")
+        if name != "quality rules":
+            left = sorted(((r.doc_id, r.text.removesuffix(more)) for r in docs.collect()), key=str)
+            assert left == sorted([(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (4, texts[4]), (4, texts[5])], key=str)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
+    assert sorted((r.doc_id for r in packed), key=str) == [1, 2, 4, 4, None, None]

@@ -20,10 +20,11 @@ FILTER_BITS = 1 << 24
 def row_key(id_col: str, text_col: str) -> list[Column]:
     """Two never-null columns that tell rows apart, also where ids are null or repeat with other texts.
 
-    Rows equal in both id and text share a key; every operator gives such rows the same result.
+    Rows equal in both id and text share a key; every operator gives such rows the same result. Without an id
+    a second hash of the text stands for it, as one short hash can't tell a large number of texts apart.
     """
     return [
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias(KEY[0]),
+        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.col(text_col))).alias(KEY[0]),
         F.hash(F.col(text_col), F.col(id_col).isNull()).alias(KEY[1]),
     ]
 

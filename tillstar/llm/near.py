@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillstar.llm import words as w
-from tillstar.llm.common import KEY, lists, only_keys, row_key, written
+from tillstar.llm.common import KEY, key_filter, lists, may_match, only_keys, row_key, written
 from tillstar.llm.components import components
 
 #: Registers of a sketch; four 16-bit registers make one long.
@@ -168,8 +168,8 @@ def near_duplicates(
     one shingle. Null, empty and blank texts have no shingle and are linked with nothing. ``kept`` marks the
     rows that carry their component's least id, so rows repeating that id stay together. A null id is never
     the least one; documents without any id in their component are kept. Only the id and the results are
-    returned, whatever else the input has; ``keys`` adds the columns of ``row_key``. An empty table gives an
-    empty result.
+    returned, whatever else the input has; ``keys`` adds the columns of ``row_key`` and ``chosen``, which holds
+    for one key of each component, and for texts without a shingle. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -266,9 +266,38 @@ def near_duplicates(
         .select("id", *KEY, "n_shingles", "label")
     )
     rows = written(rows, "labelled")
-    least = written(rows.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id")), "least-ids")
+    least = [F.min("id").alias("component_id")]
+    if keys:
+        least.append(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", *KEY)).alias("one"))
+    least = written(rows.where("label is not null").groupBy("label").agg(*least), "least-ids")
+    chosen = F.col("label").isNull() | ((F.col("one.key_id") == F.col("key_id")) & (F.col("one.key_text") == F.col("key_text")))
     return (
         rows.join(least, "label", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
-        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), *(KEY if keys else []))
+        .select(
+            F.col("id").alias(id_col),
+            "n_shingles",
+            "component_id",
+            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+            *([*KEY, chosen.alias("chosen")] if keys else []),
+        )
+    )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All columns of ``docs``, with exactly one row of each group of near duplicates.
+
+    It has the group's least id; a null id counts only where no row has one. Repeated rows, copies under one
+    id and copies without an id are duplicates like any others. Texts without a word all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, keys=True).where("n_shingles > 0")
+    touched = written(
+        found.groupBy(*KEY).agg(F.count("*").alias("n"), F.bool_and("chosen").alias("chosen")).where("n > 1 or not chosen").drop("n"), "duplicate-rows"
     )
+    hashed = F.xxhash64(*KEY)
+    worded = F.coalesce(F.col(text_col).rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *row_key(id_col, text_col), worded.alias("worded"))
+    rows = rows.withColumn("may_go", F.col("worded") & may_match(rows, key_filter(touched, hashed), hashed))
+    # Rows that share a key are in one group, so one of them is enough whether or not the group keeps it.
+    single = rows.where("may_go").dropDuplicates(KEY).join(touched.where("not chosen"), KEY, "left_anti")
+    return rows.where("not may_go").select("doc").unionByName(single.select("doc")).select("doc.*")
