@@ -39,3 +39,13 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in got if r.lang_pred == "und"} == {3, 4, 5}
     assert {r.lang_pred for r in language.identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_and_frequent_labels_leave_places_for_others(spark):
+    english = [(f"the cat and the dog saw {i} birds with the man", "en") for i in range(300)]
+    german = [(f"der Hund und die Katze sahen {i} Vögel mit dem Mann", "de") for i in range(5)]
+    texts = spark.createDataFrame(english + german, "text string, lang string")
+    first = texts.where("lang = 'en'").orderBy(F.xxhash64("text")).first()
+    docs = texts.unionByName(spark.createDataFrame([first] * 500, texts.schema)).withColumn("doc_id", F.monotonically_increasing_id())
+    found = language.identify_languages(docs, F.lit(True), sample=20).join(docs, "doc_id")
+    assert found.where("lang_pred <> lang").count() == 0

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import words as w
@@ -19,8 +19,8 @@ from tillstar.session import configure
 
 #: Bytes read together, and units of each direction.
 WINDOW, UNITS = 64, 8
-#: Labelled texts that the network learns from at most, and bytes taken from each.
-SAMPLE, SAMPLE_BYTES = 4000, 256
+#: Texts of each label that the network learns from at most, and characters taken from each.
+SAMPLE, SAMPLE_BYTES = 1000, 256
 STEPS, BATCH, RATE = 300, 256, 0.02
 #: Bytes of text that are labelled in one go, so that the values of a step stay in the processor's cache.
 TOGETHER = 1 << 17
@@ -158,8 +158,9 @@ def identify_languages(
 ) -> DataFrame:
     """One row per document: id, lang_pred and score (the mean probability of that language over all bytes).
 
-    The network learns from at most ``sample`` rows for which ``labelled`` holds and text and label aren't
-    null, drawn by a hash of the text. Predictions see the text alone. Texts that are null or have no letter
+    The network learns from at most ``sample`` different texts of each label, drawn by a hash of the text among
+    the rows for which ``labelled`` holds and text and label aren't null. So neither copies of a text nor
+    frequent labels take the places of others. Predictions see the text alone. Texts that are null or have no letter
     get ``und`` and 0, as do all texts if there is nothing to learn from. Only the id and the results are
     returned; repeated rows get equal results and an empty table gives none.
     """
@@ -167,11 +168,14 @@ def identify_languages(
     configure(spark)
     text = F.col(text_col)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(1))) + 1
-    rows = (
+    by_label = Window.partitionBy("label").orderBy("draw", "text")
+    rows = sorted(
         docs.where(labelled & F.col(label_col).isNotNull() & text.rlike(r"\p{L}"))
         .select(F.xxhash64(text).alias("draw"), F.substring(text, start, F.lit(SAMPLE_BYTES)).alias("text"), F.col(label_col).cast("string").alias("label"))
-        .orderBy("draw", "text", "label")
-        .limit(sample)
+        .distinct()
+        .withColumn("place", F.row_number().over(by_label))
+        .where(F.col("place") <= sample)
+        .select("draw", "text", "label")
         .collect()
     )
     if not rows:
