@@ -14,6 +14,7 @@ from tillstar.llm.packing import pack_documents, plan_sequences
 def check(spark, rows):
     got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     want = []
     for key, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -43,7 +44,7 @@ def test_random_texts(spark):
 
 
 def test_odd_rows(spark):
-    check(spark, [(1, None), (1, None), (None, ""), (2, " "), (3, "a" * 20_000), (3, "other"), (4, "word " * 5000)])
+    check(spark, [(1, None), (1, None), (None, ""), (2, " "), (3, "a" * 20_000), (3, "other"), (4, "word " * 5000), (5, "one <|endoftext|> two<|endoftext|>")])
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, piece string")).count() == 0
 
 

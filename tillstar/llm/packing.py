@@ -147,7 +147,8 @@ def pack_documents(
     """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A document is its token ids and an end id. Longer ones than a sequence are cut into full pieces, of which
-    the first takes the remainder. Null and empty texts are the end id alone. Rows equal in id and text are
+    the first takes the remainder. Null and empty texts are the end id alone. The string of a special token is
+    ordinary text, so that no document can bring in a mark of its own. Rows equal in id and text are
     packed separately. ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every executor and defaults to
     the environment's ``TOKENIZER_DIR``. Only the id and the results are returned; an empty table gives none.
     """
