@@ -66,6 +66,12 @@ def test_odd_rows(spark):
     )
 
 
+def test_link_with_a_low_estimate(spark):
+    rng = random.Random(1842)  # similarity 0.75, estimated more than three standard deviations lower
+    text = [f"w{rng.randrange(10**6)}" for _ in range(164)]
+    check(spark, [(1, " ".join(text[:144])), (2, " ".join(text[20:]))])
+
+
 def test_no_rows(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string, label string, band int")).count() == 0
 

@@ -33,7 +33,7 @@ SCALE, RATE = 1.001, 20.0
 #: Longs of a parity map, and the name of each one's column. Its 2048 bits tell sets of up to some hundred shingles apart.
 PARITY = [f"parity_{i}" for i in range(32)]
 #: Standard deviations by which an estimate may fall short of the threshold before a pair is passed over.
-MARGIN = 3.0
+MARGIN = 5.0
 
 _SEEDS = w.mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
