@@ -1,6 +1,7 @@
 """The fact is stored in parts; a load reads and writes only those its landing files fall in."""
 
 import datetime as dt
+import time
 from collections import Counter
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from edge import EDGE_ROWS, edge_raw
 from tillstar import sales
 from tillstar.operators import quality, star
 from tillstar.plans import jobs, load as loading
+from tillstar.plans.scenarios import COMPARED
 from tillstar.session import scratch_path
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import landing
@@ -77,3 +79,21 @@ def test_early_copy_leaves_a_stored_fact_alone_and_a_restart_goes_on(spark, stre
     assert wh.run_log().where(F.col("source_path").startswith(source)).select("batch_id").distinct().count() == 1
     assert {r["row_seq"]: r["unit_price"] for r in wh.table("sales_fact").collect()} == before
     assert before[90] == Decimal("1.0000")
+
+
+def test_earlier_copy_in_a_later_file(spark):
+    """A line arrives, then its earlier copy in another file: the stream ends where one batch load ends."""
+    lines = [edge_raw(spark, EDGE_ROWS[:1], "z.xlsx"), edge_raw(spark, EDGE_ROWS[:1], "a.xlsx")]
+    source = scratch_path(spark, "source")
+    for i, rows in enumerate(lines):
+        rows.coalesce(1).write.parquet(f"{source}/part={i}")
+        time.sleep(1.1)  # files are read in the order of their times
+    stream, batch = (Warehouse(spark, scratch_path(spark, n)) for n in ("stream", "batch"))
+    run = landing.stream_load(stream, f"{source}/part=*/*.parquet", files_per_trigger=1).first()
+    assert (run["status"], run["valid_rows"], run["duplicate_rows"], run["fact_rows"]) == (sales.SUCCESS, 1, 1, 1)
+    assert len(list(stream.spark.read.parquet(f"{stream.root}/stream_landing").select("epoch").distinct().collect())) == 2
+    loading.load_batch(batch, lines[0].unionByName(lines[1]))
+    for table, columns in COMPARED.items():
+        if table != "valid_lines":
+            got, want = (sorted(map(str, wh.table(table).select(*columns).collect())) for wh in (stream, batch))
+            assert got == want, table

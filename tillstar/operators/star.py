@@ -30,13 +30,16 @@ def _stamp(df: DataFrame, clock) -> DataFrame:
 
 
 def product_members(valid: DataFrame) -> DataFrame:
-    """One row per stock code: the description of its latest line (invoice time, then position)."""
+    """One row per stock code: the description of its latest line (invoice time, then position).
+
+    A NULL business key is no member, here and in the other dimensions.
+    """
     order = F.struct(F.col("invoice_date"), F.col("source_file"), F.col("row_seq"))
-    return valid.groupBy("stock_code").agg(F.max_by("description", order).alias("description"))
+    return valid.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(F.max_by("description", order).alias("description"))
 
 
 def country_members(valid: DataFrame) -> DataFrame:
-    return valid.select("country").distinct()
+    return valid.select("country").where(F.col("country").isNotNull()).distinct()
 
 
 def calendar(day: Column, month_names=sales.MONTH_NAMES, weekday_names=sales.WEEKDAY_NAMES) -> dict[str, Column]:
@@ -57,7 +60,7 @@ CALENDAR_ATTRS = ["day", "month", "month_name", "quarter", "year", "weekday_name
 
 
 def date_members(valid: DataFrame, month_names=sales.MONTH_NAMES, weekday_names=sales.WEEKDAY_NAMES) -> DataFrame:
-    days = valid.select(F.col("invoice_date").cast("date").alias("day_date")).distinct()
+    days = valid.select(F.col("invoice_date").cast("date").alias("day_date")).where(F.col("day_date").isNotNull()).distinct()
     return days.withColumns(calendar(F.col("day_date"), month_names, weekday_names))
 
 
@@ -268,7 +271,8 @@ def _member_keys_sql(dim: str, key: str, sk: str, incoming: str) -> str:
     SELECT {key}, {sk} FROM {dim}
     UNION ALL
     SELECT {key}, (SELECT COALESCE(MAX({sk}), 0) FROM {dim}) + ROW_NUMBER() OVER (ORDER BY {key} ASC NULLS FIRST)
-    FROM (SELECT DISTINCT {key} FROM ({incoming}) i WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = i.{key})) n
+    FROM (SELECT DISTINCT {key} FROM ({incoming}) i
+          WHERE {key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = i.{key})) n
   ) u GROUP BY {key}
 )"""
 

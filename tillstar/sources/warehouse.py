@@ -10,8 +10,9 @@ folder and a load publishes by appending one run-log row:
 ``kpi_snapshot/batch=<id>/``     the indicators of one batch, visible once its run has succeeded.
 ``<table>/version=<id>/``        a full version of ``product_dim``, ``country_dim`` or ``date_dim`` written
                                  by load ``<id>``.
-``fact_rows/<folder>/part=<n>/`` facts. All facts of one landing file lie in one part, chosen by a hash of
-                                 the file's name; a load writes only the parts its files fall in.
+``fact_rows/load=<id>-<random>/part=<n>/``  facts. All facts of one landing file lie in one part, chosen by
+                                 a hash of the file's name; a load writes only the parts its files fall in,
+                                 each time to a new folder.
 ``sales_fact/version=<id>/``     the list of parts that make up the fact after load ``<id>``: for each part
                                  the folder that holds it. Changed parts become visible together.
 
@@ -214,10 +215,10 @@ class Warehouse:
         """Write the ``changed`` parts of the fact and load ``batch_id``'s list of parts; returns the written rows.
 
         ``rows`` is the whole new content of those parts. The other parts stay in the folders that ``base``
-        names, and no folder of ``base`` is written to. Rebalancing splits a part that one large file fills.
+        names. Each call writes to a folder of its own: a load that merges again, as a stream does, never
+        finds parts of an earlier merge there. Rebalancing splits a part that one large file fills.
         """
-        taken = {p.folder for p in base}
-        folder = batch_id if batch_id not in taken else f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        folder = f"load={batch_id}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/fact_rows/{folder}"
         typed = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(sales.TABLE_DDL["sales_fact"])]
         placed = rows.select(*typed, fact_part(len(base)).alias("part"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import logging
 import re
 import zipfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -25,6 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import sales
+from tillstar.session import written
+
+log = logging.getLogger(__name__)
 
 SHEET_NAME = "Invoice Lines"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -186,10 +190,35 @@ def parse_landing_files(files: DataFrame) -> DataFrame:
 
 
 def read_workbooks(files: DataFrame) -> DataFrame:
-    """Text rows of every readable workbook: source_file, row_seq and the eight raw fields."""
-    return parse_landing_files(files).where(F.col("error").isNull()).drop("error")
+    """Text rows of every readable workbook: source_file, row_seq and the eight raw fields.
+
+    Files that can't be read give no row and are logged with their error. Each workbook is parsed once: the
+    parsed rows are written to the checkpoint folder.
+    """
+    parsed = written(parse_landing_files(files), "workbook-rows")
+    for bad in workbook_errors(parsed).toLocalIterator():
+        log.warning("unreadable landing file %s: %s", bad["path"], bad["error"])
+    return parsed.where(F.col("error").isNull()).drop("error")
 
 
 def workbook_errors(parsed: DataFrame) -> DataFrame:
     """The files that could not be read, with their error."""
     return parsed.where(F.col("error").isNotNull()).select(F.col("source_file").alias("path"), "error")
+
+
+def _count_batches(batches):
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                rows.append((path, True, sum(1 for _ in parse_workbook(bytes(content)))))
+            except Exception:  # any damage makes the whole file unreadable, as for the reader of its rows
+                rows.append((path, False, 0))
+        yield pd.DataFrame(rows, columns=["source_file", "readable", "source_rows"])
+
+
+def count_workbook_rows(files: DataFrame) -> DataFrame:
+    """One row per file, counted from the workbook itself: whether it can be read, and its rows with a value."""
+    n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    schema = "source_file string, readable boolean, source_rows bigint"
+    return files.select("path", "content").repartition(n, "path").mapInPandas(_count_batches, schema)
