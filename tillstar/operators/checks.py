@@ -10,6 +10,8 @@ size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +148,74 @@ def constraint_violations(
     return stacked.select("constraint_name", F.col("violations").cast("bigint"))
 
 
+def _repeated(df: DataFrame, name: str, row_key: str, keys: list[str]) -> DataFrame:
+    """Rows whose key occurs in another row. A key with a NULL equals nothing."""
+    known = df.dropna(subset=keys)
+    again = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    if keys == [row_key]:
+        found = again.select(F.col(row_key).alias("row_key"), "rows")
+    else:
+        found = known.select(row_key, *keys).join(again, keys).select(F.col(row_key).alias("row_key"), F.lit(1).alias("rows"))
+    return found.select(F.lit(name).alias("constraint_name"), F.col("row_key").cast("bigint"), F.col("rows").cast("bigint"))
+
+
+def _broken(df: DataFrame, row_key: str, rules: dict[str, Column]) -> DataFrame:
+    """One row for each rule that a row breaks. A rule that a NULL leaves undecided is kept."""
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    return df.select(F.explode(names).alias("constraint_name"), F.col(row_key).cast("bigint").alias("row_key"), F.lit(1).cast("bigint").alias("rows"))
+
+
+def violating_rows(facts: DataFrame, products: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows that break a declared constraint: constraint_name, row_key (the surrogate key) and rows.
+
+    ``rows`` is above 1 only where several rows share a surrogate key. A NULL breaks ``fact_not_null`` alone.
+    Sound rows leave the executors nowhere, so the result is as small as the damage.
+    """
+    any_null = F.lit(False)
+    for c in sales.FACT_COLUMNS:
+        if c != "customer_id":
+            any_null = any_null | F.col(c).isNull()
+    rules = {
+        "fact_not_null": any_null,
+        **{f"{c}_length": F.length(c) > n for c, n in sales.MAX_LENGTHS.items()},
+        "row_seq_positive": F.col("row_seq") <= 0,
+        "price_positive": F.col("unit_price") <= 0,
+        "sale_quantity_positive": ~F.col("is_cancellation") & (F.col("quantity") <= 0),
+        "fk_product": F.col("product_sk").isNotNull() & F.col("_has_p").isNull(),
+        "fk_country": F.col("country_sk").isNotNull() & F.col("_has_c").isNull(),
+        "fk_date": F.col("date_sk").isNotNull() & F.col("_has_d").isNull(),
+    }
+    ranges = ~F.col("day").between(1, 31) | ~F.col("month").between(1, 12) | ~F.col("quarter").between(1, 4)
+    parts = [
+        _broken(_member_flags(facts, products, countries, dates), "sale_sk", rules),
+        _broken(dates, "date_sk", {"date_ranges": ranges}),
+        _repeated(facts, "fact_pk", "sale_sk", ["sale_sk"]),
+        _repeated(facts, "fact_natural_key", "sale_sk", sales.FACT_KEY),
+        _repeated(products, "product_code_unique", "product_sk", ["stock_code"]),
+        _repeated(countries, "country_unique", "country_sk", ["country"]),
+        _repeated(dates, "date_unique", "date_sk", ["day_date"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_gate(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per constraint the violations before and after a load, the new ones, and BLOCKED or OK.
+
+    Both inputs come from ``violating_rows``. A violation is new if its row was absent before or did not
+    break that constraint, so damage from earlier loads doesn't stop a sound one.
+    """
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("constraint_name").agg(F.sum("rows").alias(name))
+
+    new = after.join(before, ["constraint_name", "row_key"], "left_anti")
+    gate = before.sparkSession.createDataFrame([(name,) for name in CONSTRAINTS], "constraint_name string")
+    columns = ["violations_before", "violations_after", "new_violations"]
+    for rows, name in zip([before, after, new], columns):
+        gate = gate.join(counted(rows, name), "constraint_name", "left")
+    gate = gate.fillna(0, subset=columns)
+    return gate.withColumn("status", F.when(F.col("new_violations") > 0, "BLOCKED").otherwise("OK"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Run-level reconciliation: these read the run's own staging, valid lines and quarantine.
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tillstar import sales
 from tillstar.operators import audit, checks, customers, kpis, quality, star
 from tillstar.plans import load as loading
-from tillstar.plans import reports, scenarios
+from tillstar.plans import maintenance, reports, scenarios, summaries, views
 from tillstar.session import configure, scratch_path
-from tillstar.plans import views
 from tillstar.sources import jdbc, manifest, workbooks
 from tillstar.streaming import landing
 from tillstar.sources.warehouse import Warehouse
@@ -523,8 +522,15 @@ def stream_load_landing(spark, folder):
 
 
 def register_views(spark, folder):
-    tables = dict(zip(views.TABLES, _tables(spark, folder, *views.TABLES)))
-    return views.view_catalog(spark, views.register_views(spark, tables))
+    """Open the warehouse as earlier loads left it by SQL name, and count each relation's rows."""
+    return views.view_catalog(spark, views.register_views(_warehouse(spark, folder, "views")))
+
+
+def adhoc_sql_views(spark, folder):
+    """Load the landing batch, open the warehouse's tables and indicators by SQL name, and count their rows."""
+    wh = _warehouse(spark, folder, "sql-views")
+    loading.load_batch(wh, _read(spark, folder, "invoice_lines"), source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
+    return views.view_catalog(spark, views.register_views(wh))
 
 
 def export_to_database(spark, folder):
@@ -550,6 +556,47 @@ def export_to_database(spark, folder):
     )
 
 
+# -- upkeep of the warehouse -------------------------------------------------------------------
+
+
+def repair_warehouse(spark, folder):
+    """Mend the warehouse that earlier loads left and return its repaired fact."""
+    return maintenance.repair_warehouse(_warehouse(spark, folder, "repair"))
+
+
+def publish_gate(spark, folder):
+    """Merge the landing batch, and let it publish only if it breaks no declared constraint anew."""
+    wh = _warehouse(spark, folder, "gate")
+    source = f"{folder}/invoice_lines.parquet"
+    run = loading.load_batch(wh, _read(spark, folder, "invoice_lines"), source_path=source, raise_errors=False, gate=True)
+    return wh.batch("publish_gate", run.first()["batch_id"])
+
+
+def workbook_receipts(spark, folder):
+    """Load the later inbox and say of each workbook whether all of its rows arrived."""
+    wh = _warehouse(spark, folder, "receipts")
+    inbox = f"{folder.rstrip('/')}/inbox_workbooks.parquet"
+    run = loading.load_workbooks(wh, inbox, raise_errors=False)
+    return maintenance.workbook_receipts(wh, spark.read.parquet(inbox), run.first()["batch_id"])
+
+
+def restated_months(spark, folder):
+    """Load files that a store sent again and show which months' reported figures that changes."""
+    wh = _warehouse(spark, folder, "restated")
+    before = wh.fact_parts()
+    summaries.store_sums(wh, before)
+    loading.load_batch(wh, _read(spark, folder, "redelivered_lines"), source_path="redelivery", raise_errors=False)
+    return summaries.restated_months(wh, before, wh.fact_parts())
+
+
+def refresh_stored_summaries(spark, folder):
+    """Store the fact's summaries, load files sent again, and update the summaries from the changed parts only."""
+    wh = _warehouse(spark, folder, "summaries")
+    summaries.refresh_summaries(wh)
+    loading.load_batch(wh, _read(spark, folder, "redelivered_lines"), source_path="redelivery", raise_errors=False)
+    return summaries.refresh_summaries(wh)
+
+
 # -- customers, baskets and corrected files ----------------------------------------------------
 
 

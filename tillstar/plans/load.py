@@ -14,7 +14,6 @@ log and the quarantine.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 from tillstar import sales
 from tillstar.operators import audit, checks, kpis, quality, star
 from tillstar.operators.keys import assign_unused, next_key
+from tillstar.session import written
+from tillstar.sources import workbooks
 from tillstar.sources.warehouse import Warehouse, fact_part
 
-log = logging.getLogger(__name__)
-
 STEPS = ["stage", "classify", "dimensions", "fact", "snapshot", "close"]
 
 
@@ -206,6 +205,15 @@ def _refuse(found: dict[str, int]) -> None:
         raise LoadError("constraint violations: " + ", ".join(f"{k}={v}" for k, v in sorted(bad.items())))
 
 
+def _pass_gate(wh: Warehouse, batch_id: str) -> None:
+    """Compare the published warehouse with the one that ``batch_id`` has written, store the result, and refuse new damage."""
+    tables = ["sales_fact", "product_dim", "country_dim", "date_dim"]
+    before = written(checks.violating_rows(*[wh.table(t) for t in tables]), "violations-before")
+    after = written(checks.violating_rows(*[wh.table(t, batch_id) for t in tables]), "violations-after")
+    report = wh.write_batch("publish_gate", batch_id, checks.publish_gate(before, after).coalesce(1))
+    _refuse({r["constraint_name"]: r["new_violations"] for r in report.where("status = 'BLOCKED'").collect()})
+
+
 def _check_batch(facts: DataFrame, batch_id: str, first_key: int) -> int:
     """Constraints on the facts this run wrote, before anything is published; returns their number.
 
@@ -247,12 +255,15 @@ def load_batch(
     raise_errors: bool = True,
     month_names=sales.MONTH_NAMES,
     weekday_names=sales.WEEKDAY_NAMES,
+    gate: bool = False,
 ) -> DataFrame:
     """Run one load of ``source`` (raw lines: source_file, row_seq and the eight text fields).
 
     ``source`` may be a callable so that reading it (a missing folder, an unreadable file) happens
     inside the run and fails it. ``stop_after`` names a step of :data:`STEPS` after which the run is
-    stopped with an error, as a crash there would; ``close`` stops it just before it would succeed. Returns the run's final log row.
+    stopped with an error, as a crash there would; ``close`` stops it just before it would succeed. With
+    ``gate``, the whole warehouse is compared before and after the merge instead of checking the run's own
+    rows, and the comparison is stored as the run's ``publish_gate``. Returns the run's final log row.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
@@ -262,7 +273,7 @@ def load_batch(
     try:
         raw = source() if callable(source) else source
         state = run.first().asDict()
-        counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state=state)
+        counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state=state, gate=gate)
         if stop_after == "close":
             raise StopRequested("load stopped before its run was closed")
         return close_run(wh, batch_id, max(now(), clock), counts=counts)
@@ -296,6 +307,7 @@ def publish_steps(
     month_names=sales.MONTH_NAMES,
     weekday_names=sales.WEEKDAY_NAMES,
     state: dict | None = None,
+    gate: bool = False,
 ) -> dict:
     """Every write of one run except the run-log rows, for an open run ``batch_id``.
 
@@ -314,7 +326,8 @@ def publish_steps(
     counts = _run_counts(classified)
     record_source_count(wh, batch_id, source_rows, counts["staged_rows"], state)
     step_done("stage")
-    _require_members(counts)
+    if not gate:
+        _require_members(counts)
     step_done("classify")
 
     products = wh.write_version("product_dim", batch_id, star.upsert_products(wh.table("product_dim"), valid, clock))
@@ -322,12 +335,17 @@ def publish_steps(
     dates = wh.write_version(
         "date_dim", batch_id, star.upsert_dates(wh.table("date_dim"), valid, clock, month_names, weekday_names)
     )
-    _check_members({"product_dim": products, "country_dim": countries, "date_dim": dates}, clock)
+    if not gate:
+        _check_members({"product_dim": products, "country_dim": countries, "date_dim": dates}, clock)
     step_done("dimensions")
 
     keyed = star.resolve_keys(valid, products, countries, dates)
     facts, first_key = merge_into_fact(wh, keyed, batch_id, clock)
-    fact_rows = _check_batch(facts, batch_id, first_key)
+    if gate:
+        _pass_gate(wh, batch_id)
+        fact_rows = facts.where(F.col("batch_id") == batch_id).count()
+    else:
+        fact_rows = _check_batch(facts, batch_id, first_key)
     step_done("fact")
 
     snapshot_batch(wh, facts, batch_id, clock)
@@ -351,12 +369,7 @@ def load_workbooks(wh: Warehouse, inbox: str, clock=None, batch_id: str | None =
     Workbooks are parsed in parallel on the executors; files that are not readable workbooks add no
     rows and are logged with their error. A missing inbox fails the run.
     """
-    from tillstar.sources import workbooks
-
     def source() -> DataFrame:
-        parsed = workbooks.parse_landing_files(wh.spark.read.parquet(inbox)).checkpoint(eager=True)
-        for err in workbooks.workbook_errors(parsed).toLocalIterator():
-            log.warning("unreadable landing file %s: %s", err["path"], err["error"])
-        return parsed.where(F.col("error").isNull()).drop("error")
+        return workbooks.read_workbooks(wh.spark.read.parquet(inbox))
 
     return load_batch(wh, source, source_path=inbox, batch_id=batch_id, clock=clock, raise_errors=raise_errors)
