@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import archive, chat, decontaminate, language, line_rules, near, packing, periods, phrases, repeats, sharding
+from tillstar.llm import archive, chat, decontaminate, language, line_rules, near, packing, periods, phrases, repeats, sharding, wrappers
 from tillstar.llm import token_counts as tokens
 from tillstar.session import scratch_path
 
@@ -85,6 +85,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without what its host repeats around it."""
+    found = wrappers.extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(_table(spark, folder, "documents"))
