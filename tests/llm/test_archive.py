@@ -33,7 +33,7 @@ def test_round_trip(spark, tmp_path):
         first = min(k for k, _, h in ROWS if (h or "") == (html or ""))
         again = len(data) >= 100 and key != first
         want.append((key, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", first if again else None))
-    assert sorted(tuple(r) for r in page_records(spark, path).collect()) == sorted(want)
+    assert sorted(tuple(r)[:5] for r in page_records(spark, path).collect()) == sorted(want)
     assert spark.read.parquet(f"{path}/payloads").count() == len({(h or "") for _, _, h in ROWS})
 
     records = {r.page_id: r for r in original_records(spark, path).collect()}
@@ -58,6 +58,16 @@ def test_damaged_payload_is_noticed(spark):
         page_records(spark, damaged).collect()
 
 
+def test_missing_payload_is_noticed(spark):
+    path = scratch_path(spark, "archive")
+    archive_pages(spark.createDataFrame([(1, "u", "text"), (2, "u", "more")], "page_id long, url string, html string"), path)
+    damaged = scratch_path(spark, "archive")
+    spark.read.parquet(f"{path}/headers").write.parquet(f"{damaged}/headers")
+    spark.read.parquet(f"{path}/payloads").limit(1).write.parquet(f"{damaged}/payloads")
+    with pytest.raises(Exception, match="no stored payload"):
+        page_records(spark, damaged).collect()
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, digest string, header int"
     path = scratch_path(spark, "archive")

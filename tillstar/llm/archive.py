@@ -80,21 +80,34 @@ def read_payloads(archive_path: str, spark) -> DataFrame:
 
 
 def page_records(spark, path: str) -> DataFrame:
-    """What the archive says of every page: page_id, payload_bytes, payload_digest, record_type, refers_to.
+    """What the archive holds of every page, from its rebuilt record.
 
-    Sizes come from the verified payloads, everything else from the record headers.
+    Columns: page_id, payload_bytes, payload_digest, record_type, refers_to and record_bytes (the size of the
+    record as it stands in a WARC file).
     """
-    headers = read_headers(spark.read.parquet(f"{path}/headers").select("header"))
-    sizes = written(read_payloads(path, spark).select(F.col("digest").alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes")), "payload-sizes")
-    return headers.join(sizes, "payload_digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return original_records(spark, path).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        F.octet_length("record").cast("long").alias("record_bytes"),
+    )
 
 
 def original_records(spark, path: str) -> DataFrame:
-    """Every record with its page_id, payload and exact bytes: header block, and the payload of responses."""
+    """Every record with its exact bytes (header block, and the payload of responses), its payload and parsed header.
+
+    A record whose payload isn't stored raises an error.
+    """
     headers = read_headers(spark.read.parquet(f"{path}/headers").select("header"))
+    missing = F.raise_error(F.concat(F.lit("no stored payload for digest "), F.col("payload_digest"))).cast("binary")
+    payload = F.coalesce("payload", missing)
     block = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit("").cast("binary"))
     record = F.concat(F.col("header").cast("binary"), block, F.lit("\r\n\r\n").cast("binary"))
-    return headers.join(read_payloads(path, spark).withColumnRenamed("digest", "payload_digest"), "payload_digest").select("page_id", "payload", record.alias("record"))
+    stored = read_payloads(path, spark).withColumnRenamed("digest", "payload_digest")
+    whole = headers.join(stored, "payload_digest", "left").withColumn("payload", payload)
+    return whole.select("page_id", "payload", "payload_digest", "record_type", "refers_to", record.alias("record"))
 
 
 def export_warc(spark, path: str, target: str) -> None:
