@@ -10,6 +10,7 @@ context. The windows found this way join up to the maximal repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,24 +120,39 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .mapInArrow(_window_hashes(span), f"anchor long, window long, alone boolean, {KEY[0]} long, {KEY[1]} int, start int"),
         "windows",
     )
-    twice = compared.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
+    # Written, so that the join below can split a window that very many contexts share.
+    twice = written(compared.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window"), "repeated-windows")
     edges = compared.where("alone").join(twice, ["anchor", "window"]).select(*KEY, "start", F.lit(1).alias("windows"))
     return whole.unionByName(edges)
 
 
-def _cut(span: int):
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
+def _without(text: bytes, stays: np.ndarray) -> bytes:
+    """The text without the words that don't stay. White space goes only between two words that go."""
+    at = np.array([m.span() for m in _WORD.finditer(text)], dtype=np.int64).reshape(-1, 2)
+    change = np.diff(np.concatenate(([True], stays, [True])).astype(np.int8))
+    first, last = at[np.flatnonzero(change == -1), 0], at[np.flatnonzero(change == 1) - 1, 1]
+    return b"".join(text[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(text)]))
+
+
+def _cut(span: int, keep_spacing: bool):
     def cut(texts: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Array:
         kept, total, gone = [], [], []
         for text, start, count in zip(texts, starts, windows):
-            parts = (text.as_py() or "").encode().split()
+            whole = (text.as_py() or "").encode()
+            parts = whole.split()
             total.append(len(parts))
             if start.is_valid:
                 first, n = start.values.to_numpy(), count.values.to_numpy()
                 change = np.bincount(first, minlength=len(parts) + 1) - np.bincount(first + n + span - 1, minlength=len(parts) + 1)
                 stays = np.cumsum(change)[: len(parts)] == 0
                 parts = [parts[i] for i in np.flatnonzero(stays)]
+                if keep_spacing:
+                    whole = _without(whole, stays)
             gone.append(total[-1] - len(parts))
-            kept.append(b" ".join(parts).decode())
+            kept.append((whole if keep_spacing else b" ".join(parts)).decode())
         return pa.StructArray.from_arrays(
             [pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], names=["n_words", "n_removed", "kept_text"]
         )
@@ -144,10 +160,11 @@ def _cut(span: int):
     return F.arrow_udf(cut, "n_words long, n_removed long, kept_text string")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN, keep_spacing: bool = False) -> DataFrame:
     """Documents with n_words, n_removed and kept_text: each word inside a repeated window is removed.
 
-    All occurrences of a repeated passage go, the first one included. Kept words are joined by one space.
+    All occurrences of a repeated passage go, the first one included. Kept words are joined by one space; with
+    ``keep_spacing``, all white space around them stays as it is, line breaks and indentation included.
     Other columns stay; input columns named like the three results are replaced. Null, empty and short texts
     have no window and lose nothing (null reads as no words). Rows equal in id and text are copies of each
     other. An empty table gives an empty result. A document's runs are held together, so memory follows the
@@ -166,5 +183,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = rows.withColumn("may_repeat", may_match(rows, key_filter(spans, hashed), hashed))
     found = rows.where("may_repeat").join(spans, KEY, "left").select("doc", "text", "runs")
     clean = rows.where("not may_repeat").select("doc", "text", F.lit(None).cast(spans.schema["runs"].dataType).alias("runs"))
-    cut = _cut(span)(F.col("text"), F.col("runs.start"), F.col("runs.windows"))
+    cut = _cut(span, keep_spacing)(F.col("text"), F.col("runs.start"), F.col("runs.windows"))
     return found.unionByName(clean).select("doc", cut.alias("cut")).select("doc.*", "cut.*")
