@@ -23,7 +23,8 @@ def components(edges: DataFrame) -> DataFrame:
     while (now := _digest(stars)) != before:
         before = now
         both = stars.unionByName(stars.select(F.col("label").alias("node"), F.col("node").alias("label")))
-        least = both.groupBy("node").agg(F.min("label").alias("least")).withColumn("least", F.least("node", "least"))
+        # Written, so that the join can split a node with very many neighbours.
+        least = written(both.groupBy("node").agg(F.min("label").alias("least")).withColumn("least", F.least("node", "least")), "least-neighbours")
         large = both.where("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("least").alias("label")).distinct()
         least = large.groupBy("node").agg(F.min("label").alias("least"))
         pairs = large.join(least, "node")
