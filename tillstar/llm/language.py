@@ -21,6 +21,8 @@ from tillstar.session import configure
 WINDOW, UNITS = 64, 8
 #: Texts of each label that the network learns from at most, and characters taken from each.
 SAMPLE, SAMPLE_BYTES = 1000, 256
+#: Parts of each label's texts that are drawn from apart before the draw for the label.
+PARTS = 64
 STEPS, BATCH, RATE = 300, 256, 0.02
 #: Bytes of text that are labelled in one go, so that the values of a step stay in the processor's cache.
 TOGETHER = 1 << 17
@@ -168,16 +170,19 @@ def identify_languages(
     configure(spark)
     text = F.col(text_col)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(1))) + 1
-    by_label = Window.partitionBy("label").orderBy("draw", "text")
-    rows = sorted(
+
+    def first_of(rows: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("label", *group).orderBy("draw", "text"))
+        return rows.withColumn("place", place).where(F.col("place") <= sample).drop("place")
+
+    candidates = (
         docs.where(labelled & F.col(label_col).isNotNull() & text.rlike(r"\p{L}"))
         .select(F.xxhash64(text).alias("draw"), F.substring(text, start, F.lit(SAMPLE_BYTES)).alias("text"), F.col(label_col).cast("string").alias("label"))
         .distinct()
-        .withColumn("place", F.row_number().over(by_label))
-        .where(F.col("place") <= sample)
-        .select("draw", "text", "label")
-        .collect()
     )
+    # The last pick for a label is made among at most PARTS * sample texts, however many tasks send some.
+    parts = first_of(candidates, F.pmod(F.xxhash64("draw"), F.lit(PARTS)))
+    rows = sorted(first_of(parts).select("draw", "text", "label").collect())
     if not rows:
         return docs.select(id_col, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = spark.sparkContext.broadcast(train([r.text.encode() for r in rows], [r.label for r in rows]))
