@@ -131,8 +131,14 @@ def benchmark_overlap(
     covered = (
         hits.join(items.select(*join).distinct(), join).groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))
     )
+    # Windows of a prompt that many items share have one set of items, and a document meets each set once.
+    sets = items.groupBy(*join).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    sets = written(sets.withColumn("set_id", F.sha2(F.to_json("items"), 256)), "item-sets")
+    found = written(hits.select(*KEY, *join).join(sets.select(*join, "set_id"), join).select(*KEY, "set_id").distinct(), "document-item-sets")
     named = (
-        hits.select(*KEY, *join).distinct().join(items.distinct(), join).groupBy(*KEY).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        found.join(sets.select("set_id", "items").dropDuplicates(["set_id"]), "set_id")
+        .groupBy(*KEY)
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     )
 
     def extend(state, span):
