@@ -53,3 +53,12 @@ def test_columns(spark):
 def test_no_python_on_the_executors(spark):
     plan = clean_lines(spark.createDataFrame([("a",)], "text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_page_furniture_in_four_languages(spark):
+    """Made-up lines of page furniture among sentences."""
+    furniture = ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.", "Hier klicken!", "Política de privacidad."]
+    sentence = "One of many sound sentences that stay, number {}."
+    rows = [(i, "\n".join([sentence.format(k) for k in range(8)] + [line])) for i, line in enumerate(furniture)]
+    got = clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.clean_text for r in got} == {"\n".join(sentence.format(k) for k in range(8))}

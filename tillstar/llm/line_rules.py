@@ -18,10 +18,13 @@ SENTENCE_END = r"""[.!?:;…。！？；：][\])}"'”’»]*[\t-\r ]*$"""
 MENU_MARKS = "|»›•·→"
 #: Characters that are rare in prose.
 SYMBOLS = "#*$%&|<>"
-#: Page furniture in short lines, matched in any case.
+#: Page furniture in short lines, matched in any case: English, German, French and Spanish.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookies? (policy|settings)|accept (all )?cookies"
-    r"|enable javascript|lorem ipsum|click here|sign up|log ?in|subscribe to our newsletter|powered by)\b"
+    r"|enable javascript|lorem ipsum|click here|sign up|log ?in|subscribe to our newsletter|powered by"
+    r"|alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|cookies akzeptieren|hier klicken|newsletter abonnieren"
+    r"|tous droits réservés|conditions d'utilisation|politique de confidentialité|accepter les cookies|cliquez ici|s'inscrire"
+    r"|todos los derechos reservados|términos de uso|política de privacidad|aceptar (las )?cookies|haga clic aquí|iniciar sesión)\b"
 )
 #: Characters up to which a line with such a phrase counts as furniture.
 SHORT_LINE = 120
@@ -102,7 +105,9 @@ def clean_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     clean = F.array_join(F.filter(F.split(text, "\n"), is_prose), "\n")
-    judged = docs.withColumns({"text_counts": text_counts(F.col(text_col)), "clean_text": clean})
+    # A generated row is computed once, however often later filters and columns name its fields.
+    results = F.inline(F.array(F.struct(text_counts(F.col(text_col)).alias("text_counts"), clean.alias("clean_text"))))
+    judged = docs.select(*[c for c in docs.columns if c.lower() not in ("text_counts", "clean_text")], results)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judged.withColumns({n: F.col("text_counts")[n] for n in names}).drop("text_counts")
     left = F.length(F.regexp_replace("clean_text", f"{_SPACE}+", ""))
