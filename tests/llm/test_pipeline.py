@@ -27,7 +27,9 @@ def test_stages(spark, tmp_path):
         assert sorted(rows) == ids
         docs = spark.createDataFrame(list(rows.values()), docs.schema)
     assert rows[0].text == texts[0] and rows[1].text == copied
-    assert rows[4].text.split() == texts[4][: -len(passage)].split() and rows[5].n_chars == len(rows[5].text)
+    # Only the passage goes: line breaks around it and in the rest stay.
+    assert rows[4].text == texts[4][: -len(passage)] and rows[5].text == texts[5][len(passage) :]
+    assert rows[5].n_chars == len(rows[5].text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 1, 4, 5}
 
@@ -49,3 +51,23 @@ def test_repeated_rows_and_rows_without_id(spark, tmp_path):
             assert left == sorted([(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (4, texts[4]), (4, texts[5])], key=str)
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
     assert sorted((r.doc_id for r in packed), key=str) == [1, 2, 4, 4, None, None]
+
+
+def test_code_keeps_its_lines_and_texts_without_words_go(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(40))
+    code = "def f(x):\n    return x\n"
+    docs = spark.createDataFrame([(1, f"{code}{passage}\n\n\tend"), (2, passage), (3, passage + " "), (4, None), (5, " \n"), (6, code)], "doc_id long, text string")
+    left = dict(tuple(r) for r in corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)).collect())
+    assert left == {1: f"{code}\n\n\tend", 6: code}
+
+
+def test_no_rows_and_a_very_long_text(spark, tmp_path):
+    spark.createDataFrame([(1, "some other words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    rng = random.Random(7)
+    long = "\n".join(" ".join(f"w{rng.randrange(90000)}" for _ in range(12)) + "." for _ in range(9000))
+    spark.createDataFrame([(1, long), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/long/documents.parquet")
+    spark.read.parquet(f"{tmp_path}/benchmark.parquet").write.parquet(f"{tmp_path}/long/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/long")
+    assert packed.select("doc_id").distinct().count() == 1 and packed.count() > 100
