@@ -27,18 +27,21 @@ def _with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and failing lines of the others."""
+    """Drop documents that fail the quality rules, null and empty texts included, and failing lines of the others."""
     return _with_text(clean_lines(_wrapped(docs)).where("kept"), F.col("clean_text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near duplicates."""
+    """Keep one row of each group of near duplicates; repeated rows and rows without an id count like any others."""
     return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once; documents without any keep their text as it is."""
-    return _with_text(remove_repeats(_wrapped(docs)), F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    """Cut passages that occur more than once, and leave all other text as it is, line breaks and indentation included.
+
+    Documents that have no word left are dropped.
+    """
+    return _with_text(remove_repeats(_wrapped(docs), keep_spacing=True).where("n_words > n_removed"), F.col("kept_text"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place what is left in training sequences."""
+    """Place what is left in training sequences; long texts are cut into pieces."""
     return pack_documents(docs)
 
 
