@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum, percent
 from tillstar.functions.text import clean_text
+from tillstar.session import written
 
 
 def withdrawn_facts(facts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def products_bought_together(facts: DataFrame, min_invoices: int = 10) -> DataFr
     lines = facts.where("not is_cancellation").select("invoice_no", "stock_code").distinct()
     alone = lines.groupBy("stock_code").agg(F.count("*").alias("invoices"))
     often = alone.where(F.col("invoices") >= min_invoices)
-    basket = lines.join(often.select("stock_code"), "stock_code", "left_semi")
+    # Written, so that the join can split an invoice with very many products.
+    basket = written(lines.join(often.select("stock_code"), "stock_code", "left_semi"), "baskets")
     a, b = (basket.select("invoice_no", F.col("stock_code").alias(f"stock_code_{x}")) for x in "ab")
     pairs = (
         a.join(b, "invoice_no")

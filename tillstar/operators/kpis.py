@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum, percent, ratio_4
 from tillstar.operators.keys import assign_sequence
-from tillstar.session import checkpoint_root
+from tillstar.session import checkpoint_root, written
 
 def _sale() -> Column:
     return ~F.col("is_cancellation")
@@ -155,21 +155,26 @@ def product_ranking(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _known_customers(facts: DataFrame, key: str) -> DataFrame:
-    return (
-        facts.where(F.col("customer_id").isNotNull())
-        .select(key, "customer_id")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("known_customers"))
+def _measures_and_members(facts: DataFrame, key: str, member: str, name: str) -> DataFrame:
+    """Shared measures per ``key`` and the number of its distinct known values of ``member``.
+
+    The fact is aggregated once, to (key, member, invoice); both results come from that much smaller table.
+    """
+    grain = written(_invoice_grain(facts, [key, member]), "invoices")
+    sums = [c for c in grain.columns if c.startswith("_") and c not in ("_first", "_last")]
+    invoices = grain.groupBy(key, "invoice_no").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("_first").alias("_first"), F.max("_last").alias("_last")
     )
+    m = _measures(invoices, [key]).withColumn("net_revenue", (F.col("gross_revenue") - F.col("cancelled_value")).cast("decimal(20,4)"))
+    known = grain.where(F.col(member).isNotNull()).select(F.col(key).alias("_of"), member).distinct()
+    members = known.groupBy("_of").agg(F.count(F.lit(1)).alias(name))
+    return m.join(members, F.col(key).eqNullSafe(F.col("_of")), "left").drop("_of").fillna(0, subset=[name])
 
 
 def country_ranking(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country text: revenues, units sold, sale invoices, known customers and rank by net revenue."""
     joined = facts.join(countries.select("country_sk", "country"), "country_sk")
-    m = sales_measures(joined, ["country"])
-    m = m.join(_known_customers(joined, "country"), "country", "left").fillna(0, subset=["known_customers"])
+    m = _measures_and_members(joined, "country", "customer_id", "known_customers")
     ranked = assign_sequence(m, [F.desc("net_revenue"), F.asc("country")], "rank_revenue")
     return ranked.select(
         "country",
@@ -186,13 +191,7 @@ def country_ranking(facts: DataFrame, countries: DataFrame) -> DataFrame:
 def customer_ranking(facts: DataFrame) -> DataFrame:
     """Per identified customer: revenues, units, invoices, countries and rank by net revenue."""
     known = facts.where(F.col("customer_id").isNotNull())
-    m = _measures(
-        _invoice_grain(known, ["customer_id"]), ["customer_id"]
-    ).withColumn("net_revenue", (F.col("gross_revenue") - F.col("cancelled_value")).cast("decimal(20,4)"))
-    countries = (
-        known.select("customer_id", "country_sk").distinct().groupBy("customer_id").agg(F.count("country_sk").alias("countries"))
-    )
-    m = m.join(countries, "customer_id", "left").fillna(0, subset=["countries"])
+    m = _measures_and_members(known, "customer_id", "country_sk", "countries")
     ranked = assign_sequence(m, [F.desc("net_revenue"), F.asc("customer_id")], "rank_revenue")
     return ranked.select(
         "customer_id",
@@ -238,11 +237,10 @@ def top_products(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFram
 def top_countries(facts: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
     """The k best countries by net revenue (ties by country text)."""
     joined = facts.join(countries.select("country_sk", "country"), "country_sk")
-    m = sales_measures(joined, ["country"])
+    m = _measures_and_members(joined, "country", "customer_id", "known_customers")
     top = m.orderBy(F.desc("net_revenue"), F.asc("country")).limit(k)
-    top = top.join(_known_customers(joined.join(top.select("country"), "country", "left_semi"), "country"), "country", "left")
     w = Window.orderBy(F.desc("net_revenue"), F.asc("country"))
-    return top.fillna(0, subset=["known_customers"]).withColumn(
+    return top.withColumn(
         "rank_revenue", F.row_number().over(w).cast("bigint")
     ).select(
         "country",
