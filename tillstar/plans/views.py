@@ -43,24 +43,28 @@ def table_statements(wh: Warehouse) -> dict[str, str]:
     run_log = f"SELECT DISTINCT {run_columns} FROM {runs} WHERE status <> '{sales.RUNNING}' OR source_rows + staged_rows = 0" + seed("load_runs", run_columns)
     succeeded = f"SELECT batch_id, started_at FROM {runs} WHERE status = '{sales.SUCCESS}'"
 
-    parts = _files(f"{wh.root}/sales_fact")
-    published = f"{succeeded} AND batch_id IN (SELECT CAST(version AS STRING) FROM {parts})"
-    current = f"(SELECT max_by(batch_id, struct(started_at, batch_id)) FROM ({published}))"
     latest = f"(SELECT max_by(batch_id, struct(started_at, batch_id)) FROM ({succeeded}))"
-    no_version = f"{current} IS NULL"
+    # The load whose version is current (NULL before the first one), and its list of fact parts. Named once in
+    # each statement, so that Spark looks up their folders once.
+    parts = _files(f"{wh.root}/sales_fact")
+    current = (
+        f"v AS (SELECT CAST(version AS STRING) AS version, part, folder FROM {parts}), "
+        f"c AS (SELECT max_by(batch_id, struct(started_at, batch_id)) AS id FROM ({succeeded}) WHERE batch_id IN (SELECT version FROM v))"
+    )
+    no_version = "(SELECT id FROM c) IS NULL"
 
     def version(table: str) -> str:
         columns = _names(sales.TABLE_DDL[table])
-        own = f"SELECT {columns} FROM {_files(f'{wh.root}/{table}')} WHERE CAST(version AS STRING) = {current}"
-        return own + seed(table, columns, no_version)
+        own = f"SELECT {columns} FROM {_files(f'{wh.root}/{table}')} WHERE CAST(version AS STRING) = (SELECT id FROM c)"
+        return f"WITH {current} {own}" + seed(table, columns, no_version)
 
-    listed = f"FROM {parts} WHERE CAST(version AS STRING) = {current}"
     fact = _names(sales.TABLE_DDL["sales_fact"])
-    written = f"array_contains((SELECT collect_list(concat(folder, '/', part)) {listed}), concat('load=', `load`, '/', part))"
-    in_seed = (
-        f"{no_version} OR array_contains((SELECT collect_list(part) {listed} AND folder IS NULL), "
-        f"CAST(pmod(xxhash64(source_file), (SELECT greatest(1, count(*)) {listed})) AS INT))"
+    listed = (
+        "p AS (SELECT collect_list(concat(folder, '/', part)) AS stored, collect_list(CASE WHEN folder IS NULL THEN part END) AS in_seed, "
+        "greatest(1, count(*)) AS n FROM v WHERE version = (SELECT id FROM c))"
     )
+    written = "array_contains((SELECT stored FROM p), concat('load=', `load`, '/', part))"
+    in_seed = f"{no_version} OR array_contains((SELECT in_seed FROM p), CAST(pmod(xxhash64(source_file), (SELECT n FROM p)) AS INT))"
     rejects = ", ".join(sales.QUARANTINE_SCHEMA.fieldNames())
     snapshot = _names(sales.TABLE_DDL["kpi_snapshot"])
     return {
@@ -69,7 +73,7 @@ def table_statements(wh: Warehouse) -> dict[str, str]:
         "valid_lines": f"SELECT * EXCEPT (batch) FROM {_files(f'{wh.root}/valid_lines')} WHERE CAST(batch AS STRING) = {latest}",
         "quarantine": f"SELECT {rejects} FROM {_files(f'{wh.root}/reject_history')}" + seed("reject_history", rejects),
         **{name: version(table) for name, table in _VERSIONS.items()},
-        "fact_sales": f"SELECT {fact} FROM {_files(f'{wh.root}/fact_rows')} WHERE {written}" + seed("sales_fact", fact, in_seed),
+        "fact_sales": f"WITH {current}, {listed} SELECT {fact} FROM {_files(f'{wh.root}/fact_rows')} WHERE {written}" + seed("sales_fact", fact, in_seed),
         "kpi_snapshot": f"SELECT {snapshot} FROM {_files(f'{wh.root}/kpi_snapshot')} WHERE batch_id IN (SELECT batch_id FROM ({succeeded}))",
     }
 
