@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 from tillstar.llm.common import written
 
 _PREFIX = ["prefix", "check", "place"]
+#: What tells conversations apart: the id, or the whole row where it has none.
+_LOGGED = ["id", "alone"]
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn as text: a role line, the words, an end mark."""
-    return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>\n"))
+    r"""One turn as text: a role line, the words, an end mark.
+
+    Words can't imitate a mark: ``<|`` in them becomes ``<\|``, and one backslash more is put between the two
+    where there are some already, so the original text can be told. A role's ``|>`` gets them as well.
+    """
+    inside = lambda value: F.regexp_replace(value, r"<(\\*)\|", r"<\\$1|")
+    return F.concat(F.lit("<|"), F.regexp_replace(inside(role), r"\|(\\*)>", r"|\\$1>"), F.lit("|>\n"), inside(text), F.lit("<|end|>\n"))
 
 
 def format_conversations(
@@ -28,9 +35,9 @@ def format_conversations(
     A conversation is dropped if its turns are the first turns of a longer one, or if they equal those of one
     with a smaller id. n_snapshots counts the logged conversations with exactly the same turns, itself
     included. Turns are taken in turn order, then by role and text; repeated rows count once. A null role is
-    ``unknown``, a null text is empty, a null turn comes first, and rows with a null id are one conversation.
-    An empty table gives an empty result; other columns are ignored. A conversation is rendered into one
-    value, so memory follows the longest one.
+    ``unknown``, a null text is empty, a null turn comes first, and each row with a null id is a conversation of
+    its own, so any number of them is spread over the tasks. An empty table gives an empty result; other columns
+    are ignored. A conversation is rendered into one value, so memory follows the longest one.
     """
     rows = turns.select(
         F.col(id_col).alias("id"),
@@ -38,20 +45,22 @@ def format_conversations(
         F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).distinct()
-    ordered = Window.partitionBy("id").orderBy("turn", "role", "text")
+    rows = rows.withColumn("alone", F.when(F.col("id").isNull(), F.struct("turn", "role", "text")))
+    ordered = Window.partitionBy(*_LOGGED).orderBy("turn", "role", "text")
     placed = rows.withColumn("place", F.row_number().over(ordered))
-    so_far = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_LOGGED).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     rolling = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "place", "role", "text")).over(so_far)
-    hashed = placed.withColumns({"prefix": rolling(1), "check": rolling(2), "n_turns": F.count("*").over(Window.partitionBy("id"))})
-    prefixes = written(hashed.select("id", "n_turns", *_PREFIX), "turn-prefixes")
+    hashed = placed.withColumns({"prefix": rolling(1), "check": rolling(2), "n_turns": F.count("*").over(Window.partitionBy(*_LOGGED))})
+    prefixes = written(hashed.select(*_LOGGED, "n_turns", *_PREFIX), "turn-prefixes")
 
-    whole = prefixes.where("place = n_turns").groupBy(*_PREFIX).agg(F.min("id").alias("id"), F.count("*").alias("n_snapshots"))
+    whole = prefixes.where("place = n_turns").groupBy(*_PREFIX).agg(F.min(F.struct(F.col("id").isNull(), *_LOGGED)).alias("one"), F.count("*").alias("n_snapshots"))
     longer = prefixes.where("place < n_turns").select(*_PREFIX).distinct()
-    maximal = written(whole.join(longer, _PREFIX, "left_anti").select("id", "n_snapshots"), "maximal-conversations")
-    kept = placed.join(maximal.withColumnRenamed("id", "kept"), F.col("id").eqNullSafe(F.col("kept")))
+    maximal = written(whole.join(longer, _PREFIX, "left_anti").select("one.id", "one.alone", "n_snapshots"), "maximal-conversations")
+    chosen = maximal.alias("chosen")
+    kept = placed.alias("placed").join(chosen, [F.col(f"placed.{c}").eqNullSafe(F.col(f"chosen.{c}")) for c in _LOGGED]).select("placed.*", "n_snapshots")
     said = F.sort_array(F.collect_list(F.struct("place", render_turn(F.col("role"), F.col("text")).alias("turn"))))
     return (
-        kept.groupBy("id")
+        kept.groupBy(*_LOGGED)
         .agg(F.count("*").alias("n_turns"), F.first("n_snapshots").alias("n_snapshots"), said.alias("said"))
         .select(F.col("id").alias(id_col), "n_turns", "n_snapshots", F.array_join("said.turn", "").alias("text"))
     )
