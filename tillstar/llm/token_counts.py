@@ -3,6 +3,9 @@
 A pre-token is a word with the space before it. Distinct pre-tokens are walked in sorted order, which is a
 depth-first walk of their trie: the forward scores of a prefix are computed once and reused by every word
 below it. The score and the token count at the end of each word are kept, and documents add them up.
+
+The model is learned from the corpus in one pass over all texts: they are segmented by the order of the
+vocabulary alone, and the pieces that this gives are counted.
 """
 
 from __future__ import annotations
@@ -10,17 +13,22 @@ from __future__ import annotations
 import base64
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.words import byte_chunks
 from tillstar.session import configure
 
-#: Distinct pre-tokens whose counts a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
-#: Characters of text that are split into words together.
+#: Bytes that the distinct pre-tokens which a Python worker remembers may take, and those of each beside its text.
+REMEMBERED, ENTRY = 128 << 20, 250
+#: Bytes of text that are split into words together.
 TOGETHER = 1 << 21
 
 
@@ -32,69 +40,139 @@ def zipf_scores(path: str) -> dict[bytes, float]:
     return {piece: -math.log(r + 1) - total for piece, r in ranks.items()}
 
 
-def walk_trie(words: Iterable[bytes], scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, int, float]]:
-    """Each distinct word with the token count and log probability of its likeliest segmentation.
+def segment(words: Iterable[bytes], scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, list, list, list]]:
+    """Each distinct word with, for all its prefixes, the best log probability, its tokens and where the last one starts.
 
     Of equally likely segmentations the one with fewer tokens counts. The vocabulary holds every single byte.
+    The lists are those of the walk: they change when the next word is taken.
     """
-    best, tokens, last = [0.0], [0], b""
+    best, tokens, starts, last = [0.0], [0], [0], b""
     for word in sorted(words):
         shared = len(os.path.commonprefix((last, word)))
-        del best[shared + 1 :], tokens[shared + 1 :]
+        del best[shared + 1 :], tokens[shared + 1 :], starts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            top, count = -math.inf, 0
+            top, count, begin = -math.inf, 0, 0
             for start in range(max(0, end - longest), end):
                 score = scores.get(word[start:end])
                 if score is not None:
                     score += best[start]
                     if score > top or (score == top and tokens[start] < count):
-                        top, count = score, tokens[start] + 1
+                        top, count, begin = score, tokens[start] + 1, start
             best.append(top)
             tokens.append(count)
+            starts.append(begin)
         last = word
+        yield word, best, tokens, starts
+
+
+def walk_trie(words: Iterable[bytes], scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, int, float]]:
+    """Each distinct word with the token count and log probability of its likeliest segmentation."""
+    for word, best, tokens, _ in segment(words, scores, longest):
         yield word, tokens[-1], best[-1]
 
 
-_models: dict[str, tuple[dict, int, dict]] = {}
+def _pretokens(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Distinct pre-tokens of some texts at a time, the place of each pre-token among them, and where each text begins."""
+    texts = pc.fill_null(texts, "")
+    for first, bounds, _ in byte_chunks(texts, TOGETHER):
+        split = pc.split_pattern(texts.slice(first, len(bounds) - 1), " ")
+        begins = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))[:-1]
+        coded = split.flatten().dictionary_encode()
+        # Only the first word of a text has no space before it.
+        places = coded.indices.to_numpy().astype(np.int64) * 2 + 1
+        places[begins] -= 1
+        used, places = np.unique(places, return_inverse=True)
+        words = coded.dictionary.take(pa.array(used // 2)).cast(pa.binary()).to_pylist()
+        yield [b" " + x if spaced else x for x, spaced in zip(words, used % 2)], places, begins
+
+
+def _count_pieces(path: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = zipf_scores(path)
+        longest = max(map(len, scores))
+        seen, found, size = Counter(), Counter(), 0
+
+        def settle() -> None:
+            for word, _, _, starts in segment(seen, scores, longest):
+                end = len(word)
+                while end:
+                    found[word[starts[end] : end]] += seen[word]
+                    end = starts[end]
+            seen.clear()
+
+        for batch in batches:
+            for words, places, _ in _pretokens(batch.column(0)):
+                for word, times in zip(words, np.bincount(places).tolist()):
+                    if word not in seen:
+                        size += len(word) + ENTRY
+                    seen[word] += times
+                if size > REMEMBERED:
+                    settle()
+                    size = 0
+        settle()
+        yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["piece", "n"])
+
+    return count
+
+
+def corpus_scores(docs: DataFrame, path: str, text_col: str = "text") -> dict[bytes, float]:
+    """Log probabilities of the vocabulary's pieces by their counts over all texts.
+
+    Every piece counts once more than it was found, so that any text has a segmentation. Spark adds up the
+    counts; the driver receives one row for each piece of the vocabulary at most.
+    """
+    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(_count_pieces(path), "piece binary, n long")
+    table = counted.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(table["piece"].to_pylist(), table["n"].to_pylist()))
+    pieces = zipf_scores(path)
+    total = math.log(sum(found.values()) + len(pieces))
+    return {piece: math.log(found.get(piece, 0) + 1) - total for piece in pieces}
+
+
+#: The model that this Python worker used last: its name, and the results of the pre-tokens it remembers with their size.
+_remembered: dict[str, tuple[dict, list[int]]] = {}
 
 
-def _count(path: str):
+def _count(shared, name: str):
     def count(texts: pa.Array) -> pa.Array:
-        if path not in _models:
-            scores = zipf_scores(path)
-            _models[path] = scores, max(map(len, scores)), {}
-        scores, longest, known = _models[path]
-        pre, total, likely = [], [], []
-        at = 0
-        while at < len(texts):
-            together, size = [], 0
-            while at < len(texts) and (size < TOGETHER or not together):
-                text = texts[at].as_py() or ""
-                first, *rest = text.encode().split(b" ")
-                together.append([first, *(b" " + x for x in rest)] if text else [])
-                size += len(text)
-                at += 1
-            if len(known) > REMEMBERED:
+        scores, longest = shared.value
+        if name not in _remembered:
+            _remembered.clear()
+            _remembered[name] = {}, [0]
+        known, size = _remembered[name]
+        columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.float64)]
+        for words, places, begins in _pretokens(texts):
+            if size[0] > REMEMBERED:
                 known.clear()
-            for word, n, score in walk_trie(set().union(*together) - known.keys(), scores, longest):
+                size[0] = 0
+            for word, n, score in walk_trie([x for x in words if x not in known], scores, longest):
                 known[word] = n, score
-            for words in together:
-                found = [known[x] for x in words]
-                pre.append(len(words) - (words[:1] == [b""]))
-                total.append(sum(n for n, _ in found))
-                likely.append(math.fsum(score for _, score in found))
-        return pa.StructArray.from_arrays([pa.array(pre, pa.int64()), pa.array(total, pa.int64()), pa.array(likely, pa.float64())], names=["n_pretokens", "n_tokens", "log_probability"])
+                size[0] += len(word) + ENTRY
+            results = [known[x] for x in words]
+            full = np.array([word != b"" for word in words], np.int64)
+            tokens, likely = np.array([n for n, _ in results], np.int64), np.array([score for _, score in results])
+            for column, values in zip(columns, (full, tokens, likely)):
+                column.append(np.add.reduceat(values[places], begins))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["n_pretokens", "n_tokens", "log_probability"])
 
     return F.arrow_udf(count, "n_pretokens long, n_tokens long, log_probability double")
 
 
-def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None, scores: dict[bytes, float] | None = None
+) -> DataFrame:
     """One row per document: id, n_pretokens, n_tokens and log_probability of the likeliest segmentation.
 
-    Every byte of a text is in exactly one token. Null and empty texts have no tokens. ``tokenizer_dir``
-    holds ``byte_bpe_50k.tiktoken`` on every executor and defaults to the environment's ``TOKENIZER_DIR``.
-    Only the id and the results are returned; repeated rows get equal results and an empty table gives none.
+    ``scores`` are the log probabilities of all pieces, every single byte among them; by default they are
+    learned from ``docs`` itself (``corpus_scores``). Every byte of a text is in exactly one token. Null and
+    empty texts have no tokens. ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` on every executor and
+    defaults to the environment's ``TOKENIZER_DIR``. Only the id and the results are returned; repeated rows
+    get equal results and an empty table gives none.
     """
-    configure(docs.sparkSession)
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return docs.select(F.col(id_col), _count(path)(F.col(text_col)).alias("counts")).select(id_col, "counts.*")
+    spark = docs.sparkSession
+    configure(spark)
+    if scores is None:
+        scores = corpus_scores(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), text_col)
+    shared = spark.sparkContext.broadcast((scores, max(map(len, scores))))
+    counts = _count(shared, uuid.uuid4().hex)(F.col(text_col))
+    return docs.select(F.col(id_col), counts.alias("counts")).select(id_col, "counts.*")
