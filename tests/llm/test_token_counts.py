@@ -4,7 +4,7 @@ import math
 import os
 from collections import Counter
 
-from tillstar.llm.token_counts import corpus_scores, count_tokens, walk_trie, zipf_scores
+from tillstar.llm.token_counts import corpus_scores, count_tokens, walk_trie, with_endings, zipf_scores
 
 
 def brute_force(word, scores):
@@ -21,7 +21,7 @@ def brute_force(word, scores):
 def test_shared_prefixes():
     scores = {bytes([i]): -9.0 for i in range(256)} | {b"ab": -5.0, b"abc": -7.0, b"cd": -3.0, b"bcd": -6.0}
     words = [b"", b"a", b"ab", b"abcd", b"abcdab", b"abd", b"b", b"bcdcd", b"\xff\x00"]
-    got = {w: (s, n) for w, n, s in walk_trie(words, scores, 3)}
+    got = {w: (s, n) for w, n, s in walk_trie(words, with_endings(scores))}
     assert got == {w: brute_force(w, scores) for w in words}
 
 

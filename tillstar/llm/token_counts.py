@@ -4,8 +4,8 @@ A pre-token is a word with the space before it. Distinct pre-tokens are walked i
 depth-first walk of their trie: the forward scores of a prefix are computed once and reused by every word
 below it. The score and the token count at the end of each word are kept, and documents add them up.
 
-The model is learned from the corpus in one pass over all texts: they are segmented by the order of the
-vocabulary alone, and the pieces that this gives are counted.
+The model is learned from the corpus first: Spark counts every distinct pre-token, each is segmented by the order
+of the vocabulary alone, and the pieces that this gives count as often as their pre-token.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tillstar.session import configure
 #: Bytes that the distinct pre-tokens which a Python worker remembers may take, and those of each beside its text.
 REMEMBERED, ENTRY = 128 << 20, 250
 #: Bytes of text that are split into words together.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 23
 
 
 def zipf_scores(path: str) -> dict[bytes, float]:
@@ -40,24 +40,31 @@ def zipf_scores(path: str) -> dict[bytes, float]:
     return {piece: -math.log(r + 1) - total for piece, r in ranks.items()}
 
 
-def segment(words: Iterable[bytes], scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, list, list, list]]:
+def with_endings(scores: dict[bytes, float]) -> dict[bytes, float]:
+    """The scores, with minus infinity for endings of pieces that aren't pieces: what is absent ends no piece."""
+    endings = {piece[i:] for piece in scores for i in range(1, len(piece))}
+    return dict.fromkeys(endings, -math.inf) | scores
+
+
+def segment(words: Iterable[bytes], scores: dict[bytes, float]) -> Iterator[tuple[bytes, list, list, list]]:
     """Each distinct word with, for all its prefixes, the best log probability, its tokens and where the last one starts.
 
-    Of equally likely segmentations the one with fewer tokens counts. The vocabulary holds every single byte.
-    The lists are those of the walk: they change when the next word is taken.
+    ``scores`` come from ``with_endings`` and hold every single byte. Of equally likely segmentations the one with
+    fewer tokens counts. The lists are those of the walk: they change when the next word is taken.
     """
-    best, tokens, starts, last = [0.0], [0], [0], b""
+    best, tokens, starts, last, find = [0.0], [0], [0], b"", scores.get
     for word in sorted(words):
         shared = len(os.path.commonprefix((last, word)))
         del best[shared + 1 :], tokens[shared + 1 :], starts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             top, count, begin = -math.inf, 0, 0
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    score += best[start]
-                    if score > top or (score == top and tokens[start] < count):
-                        top, count, begin = score, tokens[start] + 1, start
+            for start in range(end - 1, -1, -1):
+                score = find(word[start:end])
+                if score is None:
+                    break
+                score += best[start]
+                if score > top or (score == top and tokens[start] < count):
+                    top, count, begin = score, tokens[start] + 1, start
             best.append(top)
             tokens.append(count)
             starts.append(begin)
@@ -65,9 +72,9 @@ def segment(words: Iterable[bytes], scores: dict[bytes, float], longest: int) ->
         yield word, best, tokens, starts
 
 
-def walk_trie(words: Iterable[bytes], scores: dict[bytes, float], longest: int) -> Iterator[tuple[bytes, int, float]]:
+def walk_trie(words: Iterable[bytes], scores: dict[bytes, float]) -> Iterator[tuple[bytes, int, float]]:
     """Each distinct word with the token count and log probability of its likeliest segmentation."""
-    for word, best, tokens, _ in segment(words, scores, longest):
+    for word, best, tokens, _ in segment(words, scores):
         yield word, tokens[-1], best[-1]
 
 
@@ -81,34 +88,34 @@ def _pretokens(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.nd
         # Only the first word of a text has no space before it.
         places = coded.indices.to_numpy().astype(np.int64) * 2 + 1
         places[begins] -= 1
-        used, places = np.unique(places, return_inverse=True)
+        used = np.zeros(2 * len(coded.dictionary), dtype=bool)
+        used[places] = True
+        places, used = (np.cumsum(used) - 1)[places], np.flatnonzero(used)
         words = coded.dictionary.take(pa.array(used // 2)).cast(pa.binary()).to_pylist()
         yield [b" " + x if spaced else x for x, spaced in zip(words, used % 2)], places, begins
 
 
 def _count_pieces(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = zipf_scores(path)
-        longest = max(map(len, scores))
-        seen, found, size = Counter(), Counter(), 0
+        scores = with_endings(zipf_scores(path))
+        found: Counter = Counter()
+        times: dict[bytes, int] = {}
 
         def settle() -> None:
-            for word, _, _, starts in segment(seen, scores, longest):
-                end = len(word)
+            for word, _, _, starts in segment(times, scores):
+                end, n = len(word), times[word]
                 while end:
-                    found[word[starts[end] : end]] += seen[word]
+                    found[word[starts[end] : end]] += n
                     end = starts[end]
-            seen.clear()
+            times.clear()
 
+        size = 0
         for batch in batches:
-            for words, places, _ in _pretokens(batch.column(0)):
-                for word, times in zip(words, np.bincount(places).tolist()):
-                    if word not in seen:
-                        size += len(word) + ENTRY
-                    seen[word] += times
-                if size > REMEMBERED:
-                    settle()
-                    size = 0
+            times.update(zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()))
+            size += batch.nbytes + ENTRY * len(batch)
+            if size > REMEMBERED:
+                settle()
+                size = 0
         settle()
         yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["piece", "n"])
 
@@ -121,7 +128,10 @@ def corpus_scores(docs: DataFrame, path: str, text_col: str = "text") -> dict[by
     Every piece counts once more than it was found, so that any text has a segmentation. Spark adds up the
     counts; the driver receives one row for each piece of the vocabulary at most.
     """
-    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(_count_pieces(path), "piece binary, n long")
+    split = docs.select(F.posexplode(F.split(text_col, " ")).alias("place", "word"))
+    word = F.when(F.col("place") == 0, F.col("word")).otherwise(F.concat(F.lit(" "), "word")).cast("binary")
+    words = split.groupBy(word.alias("word")).agg(F.count("*").alias("n"))
+    counted = words.mapInArrow(_count_pieces(path), "piece binary, n long")
     table = counted.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
     found = dict(zip(table["piece"].to_pylist(), table["n"].to_pylist()))
     pieces = zipf_scores(path)
@@ -129,23 +139,22 @@ def corpus_scores(docs: DataFrame, path: str, text_col: str = "text") -> dict[by
     return {piece: math.log(found.get(piece, 0) + 1) - total for piece in pieces}
 
 
-#: The model that this Python worker used last: its name, and the results of the pre-tokens it remembers with their size.
-_remembered: dict[str, tuple[dict, list[int]]] = {}
+#: The model that this Python worker used last, by name: scores, results of remembered pre-tokens, and their size.
+_remembered: dict[str, tuple[dict, dict, list[int]]] = {}
 
 
 def _count(shared, name: str):
     def count(texts: pa.Array) -> pa.Array:
-        scores, longest = shared.value
         if name not in _remembered:
             _remembered.clear()
-            _remembered[name] = {}, [0]
-        known, size = _remembered[name]
+            _remembered[name] = with_endings(shared.value), {}, [0]
+        scores, known, size = _remembered[name]
         columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.float64)]
         for words, places, begins in _pretokens(texts):
             if size[0] > REMEMBERED:
                 known.clear()
                 size[0] = 0
-            for word, n, score in walk_trie([x for x in words if x not in known], scores, longest):
+            for word, n, score in walk_trie([x for x in words if x not in known], scores):
                 known[word] = n, score
                 size[0] += len(word) + ENTRY
             results = [known[x] for x in words]
@@ -173,6 +182,6 @@ def count_tokens(
     configure(spark)
     if scores is None:
         scores = corpus_scores(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), text_col)
-    shared = spark.sparkContext.broadcast((scores, max(map(len, scores))))
+    shared = spark.sparkContext.broadcast(scores)
     counts = _count(shared, uuid.uuid4().hex)(F.col(text_col))
     return docs.select(F.col(id_col), counts.alias("counts")).select(id_col, "counts.*")
