@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tillstar.operators import audit, checks, customers, kpis, quality, star
+from tillstar.operators import audit, checks, customers, kpis, products, quality, star
 from tillstar.plans import jobs
 from tillstar.sources import manifest
 
@@ -60,6 +60,10 @@ CASES = {
     "match_cancellations": (jobs.match_cancellations, customers.MATCH_CANCELLATIONS_SQL),
     "products_bought_together": (jobs.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_retention": (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    "customer_scores": (jobs.customer_scores, customers.CUSTOMER_SCORES_SQL),
+    "product_description_history": (
+        jobs.product_description_history, products.description_history_sql(quality.CLASSIFIED_LINES_SQL)
+    ),
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum, percent
 from tillstar.functions.text import clean_text
+from tillstar.operators.keys import assign_sequence
 from tillstar.session import written
 
 
@@ -157,3 +158,48 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        CAST(revenue AS DECIMAL(20,4)) AS gross_revenue
 FROM active JOIN size USING (cohort_month)
 """
+
+
+def customer_scores(facts: DataFrame, grades: int = 5) -> DataFrame:
+    """Each buying customer's recency, frequency and revenue, graded from 1 to ``grades`` (best) among all customers.
+
+    A grade follows from how many customers are strictly worse. That number is the first place of the customer's
+    value when all are sorted from the worst on, so equal values get equal grades.
+    """
+    sale = ~F.col("is_cancellation")
+    value = F.when(sale, F.col("line_total")).otherwise(-F.abs("line_total"))
+    by_invoice = facts.where("customer_id is not null").groupBy("customer_id", "invoice_no").agg(
+        F.max(F.when(sale, F.to_date("invoice_date"))).alias("day"), F.sum(value).alias("revenue"), F.max(sale).alias("sold")
+    )
+    bought = by_invoice.groupBy("customer_id").agg(
+        F.max("day").alias("last_sale"), F.count_if("sold").alias("sale_invoices"), money_sum(F.col("revenue")).alias("net_revenue")
+    )
+    scored = written(bought.where("sale_invoices > 0"), "customers")
+    whole = scored.agg(F.count("*").alias("_n"), F.max("last_sale").alias("_latest"))
+    for measure, score in {"last_sale": "recency_score", "sale_invoices": "frequency_score", "net_revenue": "revenue_score"}.items():
+        placed = assign_sequence(scored.select(measure), [measure], "_worse", start=0).groupBy(measure).agg(F.min("_worse").alias(score))
+        scored = scored.join(placed, measure)
+    grade = {c: F.expr(f"int(1 + ({grades} * {c}) div _n)") for c in ("recency_score", "frequency_score", "revenue_score")}
+    return scored.crossJoin(F.broadcast(whole)).select(
+        "customer_id",
+        "last_sale",
+        F.date_diff("_latest", "last_sale").alias("recency_days"),
+        "sale_invoices",
+        "net_revenue",
+        *[g.alias(c) for c, g in grade.items()],
+    )
+
+
+CUSTOMER_SCORES_SQL = """
+WITH c AS (
+  SELECT customer_id, CAST(max(invoice_date) FILTER (WHERE NOT is_cancellation) AS DATE) AS last_sale,
+    count(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation) AS sale_invoices,
+    CAST(sum(CASE WHEN is_cancellation THEN -abs(line_total) ELSE line_total END) AS DECIMAL(20,4)) AS net_revenue
+  FROM sales_fact WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or(NOT is_cancellation)
+)
+SELECT customer_id, last_sale, CAST(max(last_sale) OVER () - last_sale AS INTEGER) AS recency_days, sale_invoices, net_revenue,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_sale) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY sale_invoices) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY net_revenue) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM c
+"""

@@ -170,6 +170,27 @@ def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, first_
     return updated.select(*sales.FACT_COLUMNS).unionByName(inserts.select(*sales.FACT_COLUMNS))
 
 
+def replace_facts(facts: DataFrame, lines: DataFrame, files: DataFrame, batch_id: str, clock, first_key: int) -> DataFrame:
+    """The fact once its rows of ``files`` (column ``source_file``) are replaced by the keyed ``lines`` of those files.
+
+    A line that was stored before keeps its ``sale_sk`` and ``created_at`` (those of the smallest key if it was
+    stored twice). Stored facts without a line are left out, even if no line of their file is valid.
+    """
+    ts = F.lit(clock).cast("timestamp")
+    old = facts.join(files, "source_file", "left_semi").groupBy(*sales.FACT_KEY).agg(F.min(F.struct("sale_sk", "created_at")).alias("_old"))
+    placed = assign_unused(lines.drop("batch_id").join(old, sales.FACT_KEY, "left"), "_new", first_key)
+    current = placed.withColumns(
+        {
+            "sale_sk": F.coalesce("_old.sale_sk", "_new"),
+            "created_at": F.coalesce("_old.created_at", ts),
+            "updated_at": ts,
+            "batch_id": F.lit(batch_id),
+        }
+    )
+    others = facts.join(files, "source_file", "left_anti")
+    return others.select(*sales.FACT_COLUMNS).unionByName(current.select(*sales.FACT_COLUMNS))
+
+
 # ---------------------------------------------------------------------------------------------
 # Previews of what a batch would change
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import sales
-from tillstar.operators import audit, checks, customers, kpis, quality, star
+from tillstar.operators import audit, checks, customers, kpis, products, quality, star
 from tillstar.plans import load as loading
-from tillstar.plans import maintenance, reports, scenarios, summaries, views
+from tillstar.plans import maintenance, reports, scenarios, summaries, undo, views
 from tillstar.session import configure, scratch_path
 from tillstar.sources import jdbc, manifest, workbooks
 from tillstar.streaming import landing
@@ -597,7 +597,22 @@ def refresh_stored_summaries(spark, folder):
     return summaries.refresh_summaries(wh)
 
 
-# -- customers, baskets and corrected files ----------------------------------------------------
+def replace_redelivered_files(spark, folder):
+    """Load files that a store sent again in place of their earlier versions, and return the fact."""
+    wh = _warehouse(spark, folder, "replacement")
+    loading.load_batch(wh, _read(spark, folder, "redelivered_lines"), source_path="redelivery", raise_errors=False, replace_files=True)
+    return wh.table("sales_fact")
+
+
+def undo_load(spark, folder):
+    """Load files sent again, then the landing batch; take the first load back and return the fact."""
+    wh = _warehouse(spark, folder, "undo")
+    wrong = loading.load_batch(wh, _read(spark, folder, "redelivered_lines"), source_path="redelivery", raise_errors=False).first()
+    loading.load_batch(wh, _read(spark, folder, "invoice_lines"), source_path=f"{folder}/invoice_lines.parquet", raise_errors=False)
+    return undo.undo_load(wh, wrong["batch_id"])
+
+
+# -- customers, products, baskets and corrected files ------------------------------------------
 
 
 def withdrawn_facts(spark, folder):
@@ -614,3 +629,15 @@ def products_bought_together(spark, folder):
 
 def customer_retention(spark, folder):
     return customers.customer_retention(*_tables(spark, folder, "sales_fact"))
+
+
+def customer_scores(spark, folder):
+    return customers.customer_scores(*_tables(spark, folder, "sales_fact"))
+
+
+def product_description_history(spark, folder):
+    return products.description_history(_valid(spark, folder))
+
+
+def demand_forecast(spark, folder):
+    return products.demand_forecast(*_tables(spark, folder, "sales_fact"))

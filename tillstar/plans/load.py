@@ -169,16 +169,24 @@ def _require_members(counts: dict) -> None:
             raise LoadError(f"NOT NULL violation on {name} at {bad['source_file']} row {bad['row_seq']}")
 
 
-def merge_into_fact(wh: Warehouse, keyed: DataFrame, batch_id: str, clock) -> tuple[DataFrame, int]:
+def merge_into_fact(
+    wh: Warehouse, keyed: DataFrame, batch_id: str, clock, replaced: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Merge keyed lines into the published fact; returns the rows of the rewritten parts and the first new key.
 
     Only the parts that hold the lines' landing files are read and written. Their numbers are the only
-    thing that reaches the driver.
+    thing that reaches the driver. With ``replaced`` (landing files), the lines take the place of all facts of
+    those files.
     """
     base = wh.fact_parts()
-    changed = {r["part"] for r in keyed.select(fact_part(len(base)).alias("part")).distinct().collect()}
+    files = keyed if replaced is None else replaced
+    changed = {r["part"] for r in files.select(fact_part(len(base)).alias("part")).distinct().collect()}
     first_key = max((p.last_key or 0 for p in base), default=0) + 1
-    merged = star.merge_facts(wh.facts(base, changed), keyed, batch_id, clock, first_key)
+    facts = wh.facts(base, changed)
+    if replaced is None:
+        merged = star.merge_facts(facts, keyed, batch_id, clock, first_key)
+    else:
+        merged = star.replace_facts(facts, keyed, replaced, batch_id, clock, first_key)
     return wh.write_facts(batch_id, merged, base, changed), first_key
 
 
@@ -256,6 +264,7 @@ def load_batch(
     month_names=sales.MONTH_NAMES,
     weekday_names=sales.WEEKDAY_NAMES,
     gate: bool = False,
+    replace_files: bool = False,
 ) -> DataFrame:
     """Run one load of ``source`` (raw lines: source_file, row_seq and the eight text fields).
 
@@ -263,7 +272,8 @@ def load_batch(
     inside the run and fails it. ``stop_after`` names a step of :data:`STEPS` after which the run is
     stopped with an error, as a crash there would; ``close`` stops it just before it would succeed. With
     ``gate``, the whole warehouse is compared before and after the merge instead of checking the run's own
-    rows, and the comparison is stored as the run's ``publish_gate``. Returns the run's final log row.
+    rows, and the comparison is stored as the run's ``publish_gate``. With ``replace_files``, each delivered
+    file replaces its earlier version: facts whose line is gone leave the fact. Returns the run's final log row.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
@@ -273,7 +283,7 @@ def load_batch(
     try:
         raw = source() if callable(source) else source
         state = run.first().asDict()
-        counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state=state, gate=gate)
+        counts = publish_steps(wh, raw, batch_id, clock, stop_after, month_names, weekday_names, state, gate, replace_files)
         if stop_after == "close":
             raise StopRequested("load stopped before its run was closed")
         return close_run(wh, batch_id, max(now(), clock), counts=counts)
@@ -308,6 +318,7 @@ def publish_steps(
     weekday_names=sales.WEEKDAY_NAMES,
     state: dict | None = None,
     gate: bool = False,
+    replace_files: bool = False,
 ) -> dict:
     """Every write of one run except the run-log rows, for an open run ``batch_id``.
 
@@ -340,7 +351,8 @@ def publish_steps(
     step_done("dimensions")
 
     keyed = star.resolve_keys(valid, products, countries, dates)
-    facts, first_key = merge_into_fact(wh, keyed, batch_id, clock)
+    replaced = wh.write_batch("replaced_files", batch_id, staged.select("source_file").distinct()) if replace_files else None
+    facts, first_key = merge_into_fact(wh, keyed, batch_id, clock, replaced)
     if gate:
         _pass_gate(wh, batch_id)
         fact_rows = facts.where(F.col("batch_id") == batch_id).count()

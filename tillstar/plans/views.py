@@ -41,7 +41,11 @@ def table_statements(wh: Warehouse) -> dict[str, str]:
     runs = _files(f"{wh.root}/load_runs")
     # A run's second RUNNING row only updates its counters.
     run_log = f"SELECT DISTINCT {run_columns} FROM {runs} WHERE status <> '{sales.RUNNING}' OR source_rows + staged_rows = 0" + seed("load_runs", run_columns)
-    succeeded = f"SELECT batch_id, started_at FROM {runs} WHERE status = '{sales.SUCCESS}'"
+    # A load that was taken back has a FAILED row after its SUCCESS row.
+    succeeded = (
+        f"SELECT batch_id, max(started_at) AS started_at FROM {runs} WHERE status <> '{sales.RUNNING}' "
+        f"GROUP BY batch_id HAVING max_by(status, coalesce(ended_at, started_at)) = '{sales.SUCCESS}'"
+    )
 
     latest = f"(SELECT max_by(batch_id, struct(started_at, batch_id)) FROM ({succeeded}))"
     # The load whose version is current (NULL before the first one), and its list of fact parts. Named once in

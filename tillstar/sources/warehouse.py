@@ -7,7 +7,8 @@ folder and a load publishes by appending one run-log row:
 ``reject_history/batch=<id>/``   quarantine rows of one batch; a retry of the batch replaces its folder.
 ``staging/batch=<id>/``          staging rows of one batch, replaced per batch.
 ``valid_lines/batch=<id>/``      valid typed lines of one batch, replaced per batch.
-``kpi_snapshot/batch=<id>/``     the indicators of one batch, visible once its run has succeeded.
+``kpi_snapshot/batch=<id>/``     the indicators of one batch, visible while its run counts as successful.
+``replaced_files/batch=<id>/``   names of the landing files whose earlier version load ``<id>`` replaced.
 ``<table>/version=<id>/``        a full version of ``product_dim``, ``country_dim`` or ``date_dim`` written
                                  by load ``<id>``.
 ``fact_rows/load=<id>-<random>/part=<n>/``  facts. All facts of one landing file lie in one part, chosen by
@@ -167,7 +168,8 @@ class Warehouse:
         stored = self.history("kpi_snapshot")
         if stored is None:
             return self.spark.createDataFrame([], sales.TABLE_DDL["kpi_snapshot"])
-        succeeded = self.run_log().where(F.col("status") == sales.SUCCESS).select("batch_id")
+        ended = self.run_log().where(F.col("status") != sales.RUNNING).groupBy("batch_id")
+        succeeded = ended.agg(F.max_by("status", F.coalesce("ended_at", "started_at")).alias("status")).where(F.col("status") == sales.SUCCESS)
         return stored.join(succeeded, "batch_id", "left_semi")
 
     def table(self, name: str, batch_id: str | None = None) -> DataFrame | None:
@@ -179,6 +181,10 @@ class Warehouse:
         version = batch_id or self.published_batch(name)
         if version is not None:
             return self.spark.read.parquet(f"{self.root}/{name}/version={version}")
+        return self.first_table(name)
+
+    def first_table(self, name: str) -> DataFrame | None:
+        """A dimension as it was before the warehouse's first load."""
         seed = self._seed_table(name)
         if seed is None and name in sales.TABLE_DDL:
             return self.spark.createDataFrame([], sales.TABLE_DDL[name])
@@ -190,6 +196,10 @@ class Warehouse:
         if version is not None:
             rows = self.spark.read.parquet(f"{self.root}/sales_fact/version={version}").collect()
             return sorted(FactPart(r["part"], r["folder"], r["last_key"]) for r in rows)
+        return self.first_parts()
+
+    def first_parts(self) -> list[FactPart]:
+        """The parts of the fact as it was before the warehouse's first load."""
         seed = self._seed_table("sales_fact")
         last = seed.agg(F.max("sale_sk")).first()[0] if seed is not None else None
         return [FactPart(n, None, last) for n in range(FACT_PARTS)]
