@@ -148,7 +148,7 @@ MERGED_COLUMNS = [
 
 
 def merge_facts(facts: DataFrame, lines: DataFrame, batch_id: str, clock, first_key: int) -> DataFrame:
-    """Merge keyed lines into the fact on the natural key; facts are never deleted.
+    """Merge keyed lines into the fact on the natural key; no fact is deleted.
 
     A match overwrites the merged columns and ``updated_at``; ``sale_sk`` and ``created_at`` stay.
     Unmatched lines are inserted with unused keys from ``first_key`` on. ``facts`` holds at least all facts
