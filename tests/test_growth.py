@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from edge import EDGE_ROWS, edge_raw
 from tillstar.operators import quality
+from tillstar.plans import load as loading
+from tillstar.plans import jobs
 from tillstar.session import scratch_path
+from tillstar.sources.warehouse import Warehouse
 
 CLOCK = dt.datetime(2024, 7, 5, 6, 0, 0)
 
@@ -25,3 +29,22 @@ def test_delivery_in_many_files_stays_where_it_is(spark):
     assert got.count() == len(EDGE_ROWS) * n
     # Every line arrives n times; one copy of each valid line stays.
     assert got.where("reason is null").count() == sum(r[9] is None for r in EDGE_ROWS)
+
+
+def test_valid_lines_are_classified_once(spark, data_dir):
+    plan = _plan(jobs._valid(spark, f"{data_dir}/sf0.001"))
+    assert "invoice_lines" not in plan and "Join" not in plan
+
+
+def test_merge_joins_only_facts_of_the_delivered_files(spark):
+    wh = Warehouse(spark, scratch_path(spark, "merge"))
+    sale = [(i, f"80{i}", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None) for i in range(1, 5)]
+    loading.load_batch(wh, edge_raw(spark, sale[:2], "a.xlsx").unionByName(edge_raw(spark, sale, "b.xlsx").where("row_seq > 2")), clock=CLOCK)
+    before = {(r["source_file"], r["row_seq"]): r for r in wh.table("sales_fact").collect()}
+    changed = [(*sale[1][:4], "7", *sale[1][5:]), (9, *sale[1][1:])]
+    run = loading.load_batch(wh, edge_raw(spark, changed, "a.xlsx").unionByName(edge_raw(spark, sale[3:], "c.xlsx").withColumn("customer_id", F.lit("5")))).first()
+    after = {(r["source_file"], r["row_seq"]): r for r in wh.table("sales_fact").collect()}
+    assert set(after) == set(before) | {("a.xlsx", 9), ("c.xlsx", 4)}
+    assert {k for k, r in after.items() if r["batch_id"] == run["batch_id"]} == {("a.xlsx", 2), ("a.xlsx", 9), ("c.xlsx", 4)}
+    assert after["a.xlsx", 2]["quantity"] == 7 and all(after[k]["sale_sk"] == r["sale_sk"] for k, r in before.items())
+    assert len({r["sale_sk"] for r in after.values()}) == len(after)
