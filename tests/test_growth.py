@@ -1,14 +1,15 @@
 """Steps whose cost must not grow faster than the tables: what they move, write and hold. All lines are made up."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from edge import EDGE_ROWS, edge_raw
 from tillstar.operators import quality
 from tillstar.plans import load as loading
-from tillstar.plans import jobs
-from tillstar.session import scratch_path
+from tillstar.plans import jobs, scenarios
+from tillstar.session import checkpoint_root, scratch_path
 from tillstar.sources.warehouse import Warehouse
 
 CLOCK = dt.datetime(2024, 7, 5, 6, 0, 0)
@@ -18,6 +19,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _rdd_files(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    return {f for folder, _, files in os.walk(root) if "/rdd-" in folder for f in files}
+
+
 def test_delivery_in_many_files_stays_where_it_is(spark):
     path = scratch_path(spark, "many-files")
     n = spark.sparkContext.defaultParallelism
@@ -48,3 +54,11 @@ def test_merge_joins_only_facts_of_the_delivered_files(spark):
     assert {k for k, r in after.items() if r["batch_id"] == run["batch_id"]} == {("a.xlsx", 2), ("a.xlsx", 9), ("c.xlsx", 4)}
     assert after["a.xlsx", 2]["quantity"] == 7 and all(after[k]["sale_sk"] == r["sale_sk"] for k, r in before.items())
     assert len({r["sale_sk"] for r in after.values()}) == len(after)
+
+
+def test_surplus_counts_repeats_and_nulls(spark):
+    schema = "x string, y string"
+    a = spark.createDataFrame([("1", None), ("1", None), ("2", "z")], schema)
+    b = spark.createDataFrame([("1", None), (None, "1"), ("2", "z")], schema)
+    assert scenarios._surplus(a, b, ["x", "y"]) == (1, 1)
+    assert scenarios._surplus(a, a, ["x", "y"]) == (0, 0)
