@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from edge import EDGE_ROWS, edge_raw
-from tillstar.operators import quality
+from tillstar.operators import customers, quality
 from tillstar.plans import load as loading
 from tillstar.plans import jobs, scenarios
 from tillstar.session import checkpoint_root, scratch_path
@@ -62,3 +62,12 @@ def test_surplus_counts_repeats_and_nulls(spark):
     b = spark.createDataFrame([("1", None), (None, "1"), ("2", "z")], schema)
     assert scenarios._surplus(a, b, ["x", "y"]) == (1, 1)
     assert scenarios._surplus(a, a, ["x", "y"]) == (0, 0)
+
+
+def test_pairs_are_counted_in_many_tasks(spark, monkeypatch):
+    rows = [(str(i), f"p{j}", False) for i in range(10) for j in range(8)]
+    facts = spark.createDataFrame(rows, "invoice_no string, stock_code string, is_cancellation boolean")
+    monkeypatch.setattr(customers, "PAIRS_PER_TASK", 10)
+    got = customers.products_bought_together(facts)
+    assert "REPARTITION_BY_NUM" in _plan(got) and ", 29)" in _plan(got)
+    assert {r["invoices_both"] for r in got.collect()} == {10} and got.count() == 28

@@ -73,17 +73,24 @@ QUALIFY row_number() OVER (PARTITION BY c.sale_sk ORDER BY s.invoice_date DESC N
 """
 
 
+#: Pairs of products that one task counts, at most some 300 MB of them.
+PAIRS_PER_TASK = 2_000_000
+
+
 def products_bought_together(facts: DataFrame, min_invoices: int = 10) -> DataFrame:
     """Pairs of products on at least ``min_invoices`` common invoices, with support, confidence and lift.
 
     Only products that reach that number alone can be in a pair, so the others leave before invoices are
-    joined with themselves. Pairs are counted map-side first.
+    joined with themselves. Pairs are counted map-side first. An invoice has far more pairs than lines, so the
+    number of pairs, not the size of the lines, decides over how many tasks the invoices are spread.
     """
     lines = facts.where("not is_cancellation").select("invoice_no", "stock_code").distinct()
     alone = lines.groupBy("stock_code").agg(F.count("*").alias("invoices"))
     often = alone.where(F.col("invoices") >= min_invoices)
-    # Written, so that the join can split an invoice with very many products.
     basket = written(lines.join(often.select("stock_code"), "stock_code", "left_semi"), "baskets")
+    n = F.col("count")
+    expected = basket.groupBy("invoice_no").count().agg(F.sum(n * (n - 1) / 2).alias("pairs")).first()["pairs"] or 0
+    basket = basket.repartition(1 + int(expected // PAIRS_PER_TASK), "invoice_no")
     a, b = (basket.select("invoice_no", F.col("stock_code").alias(f"stock_code_{x}")) for x in "ab")
     pairs = (
         a.join(b, "invoice_no")
