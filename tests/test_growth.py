@@ -56,6 +56,14 @@ def test_merge_joins_only_facts_of_the_delivered_files(spark):
     assert len({r["sale_sk"] for r in after.values()}) == len(after)
 
 
+def test_loads_and_reloads_keep_no_uncompressed_copies(spark):
+    before = _rdd_files(spark)
+    got = scenarios.reload_same_source(Warehouse(spark, scratch_path(spark, "reload")), edge_raw(spark)).first()
+    assert got["fact_rows_first"] == got["fact_rows_second"] == got["facts_b2"] > 0
+    assert got["changed_keys"] == 0 and got["success_runs"] == 2
+    assert _rdd_files(spark) == before
+
+
 def test_surplus_counts_repeats_and_nulls(spark):
     schema = "x string, y string"
     a = spark.createDataFrame([("1", None), ("1", None), ("2", "z")], schema)
