@@ -9,7 +9,7 @@ from edge import EDGE_ROWS, edge_raw
 from tillstar.operators import customers, quality
 from tillstar.plans import load as loading
 from tillstar.plans import jobs, scenarios
-from tillstar.session import checkpoint_root, scratch_path
+from tillstar.session import checkpoint_root, scratch_path, written
 from tillstar.sources.warehouse import Warehouse
 
 CLOCK = dt.datetime(2024, 7, 5, 6, 0, 0)
@@ -37,6 +37,22 @@ def test_delivery_in_many_files_stays_where_it_is(spark):
     assert got.where("reason is null").count() == sum(r[9] is None for r in EDGE_ROWS)
 
 
+def test_only_possible_copies_move_to_find_duplicates(spark):
+    lines = [(i, f"80{i}", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None) for i in range(1, 501)]
+    again = [(1000 + i, *lines[i][1:]) for i in range(5)]
+    staged = written(quality.stage_lines(edge_raw(spark, lines + again), "b", CLOCK), "staged")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the repeated lines were too many for a broadcast
+    try:
+        copies, others = quality.split_copies(staged)
+        assert "Exchange hashpartitioning" not in _plan(others)
+        assert copies.count() < 20 and copies.count() + others.count() == 505
+        reasons = {r["row_seq"]: r["reason"] for r in quality.classify_staged(staged).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(reasons) == 505 and {k for k, r in reasons.items() if r} == {r[0] for r in again}
+
+
 def test_valid_lines_are_classified_once(spark, data_dir):
     plan = _plan(jobs._valid(spark, f"{data_dir}/sf0.001"))
     assert "invoice_lines" not in plan and "Join" not in plan
