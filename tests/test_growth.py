@@ -6,7 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from edge import EDGE_ROWS, edge_raw
-from tillstar.operators import customers, quality
+from tillstar import sales
+from tillstar.operators import checks, customers, quality
 from tillstar.plans import load as loading
 from tillstar.plans import jobs, scenarios, undo
 from tillstar.session import checkpoint_root, scratch_path, written
@@ -53,6 +54,23 @@ def test_only_possible_copies_move_to_find_duplicates(spark):
     assert len(reasons) == 505 and {k for k, r in reasons.items() if r} == {r[0] for r in again}
 
 
+def test_possible_repeats_hold_every_repeated_key(spark):
+    rows = [(f"9{i}", "A", "a.xlsx", i) for i in range(500)] + [("90", "A", "a.xlsx", 0)] + 2 * [(None, "A", "a.xlsx", 7)]
+    facts = spark.createDataFrame(rows, "invoice_no string, stock_code string, source_file string, row_seq bigint")
+    some = quality.possible_repeats(facts, sales.FACT_KEY)
+    assert some.count() < 20 and some.columns == facts.columns
+    found = checks.key_repeats(some, sales.FACT_KEY).first()
+    assert found == checks.key_repeats(facts, sales.FACT_KEY).first() and found["rows_in_repeats"] == 4
+
+
+def test_scorecard_moves_only_possible_repeats(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    raw, runs, rejects, *stored = jobs._tables(spark, folder, "invoice_lines", "load_runs", "reject_history", "sales_fact", "product_dim", "country_dim", "date_dim")
+    staged = quality.stage_lines(raw, "b", CLOCK)
+    # Repeated fingerprints and repeated natural keys.
+    assert _plan(checks.scorecard(runs.limit(1), staged, staged, rejects, *stored)).count("getbit(") >= 2
+
+
 def test_undo_leaves_parts_alone_that_the_load_did_not_write(spark):
     wh = Warehouse(spark, scratch_path(spark, "undo-parts"))
     sale = [(2, "801", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None)]
