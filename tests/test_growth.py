@@ -71,6 +71,11 @@ def test_scorecard_moves_only_possible_repeats(spark, data_dir):
     assert _plan(checks.scorecard(runs.limit(1), staged, staged, rejects, *stored)).count("getbit(") >= 2
 
 
+def test_publish_gate_moves_only_possible_repeats(spark, data_dir):
+    stored = jobs._tables(spark, f"{data_dir}/sf0.001", "sales_fact", "product_dim", "country_dim", "date_dim")
+    assert "getbit(" in _plan(checks.violating_rows(*stored))
+
+
 def test_undo_leaves_parts_alone_that_the_load_did_not_write(spark):
     wh = Warehouse(spark, scratch_path(spark, "undo-parts"))
     sale = [(2, "801", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None)]
