@@ -106,6 +106,21 @@ def test_merge_joins_only_facts_of_the_delivered_files(spark):
     assert len({r["sale_sk"] for r in after.values()}) == len(after)
 
 
+def test_many_facts_are_written_where_they_are(spark, monkeypatch):
+    wh = Warehouse(spark, scratch_path(spark, "many-facts"))
+    lines = [(i, f"80{i}", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None) for i in range(1, 41)]
+    loading.load_batch(wh, edge_raw(spark, lines, "a.xlsx"), clock=CLOCK)
+    base = wh.fact_parts()
+    changed = {p.part for p in base if p.last_key}
+    facts = wh.table("sales_fact")
+    few = wh.write_facts("few", facts.repartition(4), base, changed)
+    monkeypatch.setattr("tillstar.sources.warehouse.GATHERED_ROWS", 39, raising=False)
+    many = wh.write_facts("many", facts.repartition(4), base, changed)
+    assert len(changed) == len(few.inputFiles()) == 1 and len(many.inputFiles()) == 4
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) == sorted(map(str, facts.collect()))
+    assert [p.last_key for p in wh.fact_parts("many")] == [p.last_key for p in base]
+
+
 def test_loads_and_reloads_keep_no_uncompressed_copies(spark):
     before = _rdd_files(spark)
     got = scenarios.reload_same_source(Warehouse(spark, scratch_path(spark, "reload")), edge_raw(spark)).first()
