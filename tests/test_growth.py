@@ -38,6 +38,14 @@ def test_delivery_in_many_files_stays_where_it_is(spark):
     assert got.where("reason is null").count() == sum(r[9] is None for r in EDGE_ROWS)
 
 
+def test_delivery_in_half_as_many_files_as_cores_stays_where_it_is(spark):
+    path = scratch_path(spark, "some-files")
+    n = (spark.sparkContext.defaultParallelism + 1) // 2
+    edge_raw(spark, EDGE_ROWS * n).repartition(n).write.parquet(path)
+    some = quality.stage_lines(spark.read.parquet(path), "b", CLOCK)
+    assert "Exchange" not in _plan(some) and some.count() == len(EDGE_ROWS) * n
+
+
 def test_only_possible_copies_move_to_find_duplicates(spark):
     lines = [(i, f"80{i}", "A", "MUG", "1", "2011-01-04 09:30:00", "2", "101", "Spain", None) for i in range(1, 501)]
     again = [(1000 + i, *lines[i][1:]) for i in range(5)]
